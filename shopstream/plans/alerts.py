@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import alerts, logs
-from shopstream.plans.logs import parsed_logs
+from shopstream.plans.logs import PARSED_LOGS_SQL, parsed_logs
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +28,40 @@ def alerts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only alert log: every alerting device-window, not reduced per minute."""
     return coupon_alerts(spark, data_dir).select("mid", "ts", "uids", "itemIds", "events")
+
+
+# DuckDB statements that state what the alert plans return, over the input tables
+# registered as views under their own names, with the default parameters.
+
+PROFILE_CTE = "WITH " + PARSED_LOGS_SQL + """,
+ev AS (
+  SELECT DISTINCT log_seq, json_extract_string(body, '$.mid') AS mid, json_extract_string(body, '$.uid') AS uid,
+         json_extract_string(body, '$.eventId') AS eventId, json_extract_string(body, '$.itemId') AS itemId, ts
+  FROM classified WHERE topic = 'event_topic' AND reason IS NULL
+),
+win AS (SELECT *, unnest(generate_series(ts // 6000 - 49, ts // 6000)) AS k FROM ev),
+prof AS (
+  SELECT mid, k,
+    make_timestamp(k * 6000 * 1000) AS window_start,
+    make_timestamp((k * 6000 + 300000) * 1000) AS window_end,
+    coalesce(list_sort(list_distinct(list(uid) FILTER (WHERE eventId = 'coupon' AND uid IS NOT NULL))), []) AS uids,
+    coalesce(list_sort(list_distinct(list(itemId) FILTER (WHERE eventId = 'coupon' AND itemId IS NOT NULL))), []) AS itemIds,
+    coalesce(list(eventId ORDER BY ts, eventId) FILTER (WHERE eventId IS NOT NULL), []) AS events,
+    coalesce(bool_or(eventId = 'clickItem'), false) AS clicked,
+    k * 6000 + 300000 AS ts
+  FROM win GROUP BY mid, k
+),
+alerting AS (SELECT * FROM prof WHERE len(uids) >= 4 AND NOT clicked)"""
+
+DEVICE_WINDOW_PROFILE_SQL = PROFILE_CTE + """
+SELECT mid, window_start, window_end, uids, itemIds, events, clicked FROM prof"""
+
+COUPON_ALERTS_SQL = PROFILE_CTE + """
+SELECT mid, window_end, uids, itemIds, events, ts FROM alerting"""
+
+ALERTS_PER_MINUTE_SQL = PROFILE_CTE + """
+SELECT mid || ':' || CAST(ts // 60000 AS VARCHAR) AS id, mid, uids, itemIds, events, ts FROM alerting
+QUALIFY row_number() OVER (PARTITION BY mid, ts // 60000 ORDER BY ts DESC) = 1"""
+
+ALERT_LOG_SQL = PROFILE_CTE + """
+SELECT mid, ts, uids, itemIds, events FROM alerting"""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from shopstream.functions.dates import check_date, previous_day, strict_date
 from shopstream.operators import activity, logs, orders
 from shopstream.plans import defaults
-from shopstream.plans.logs import parsed_logs
-from shopstream.plans.orders import order_table
+from shopstream.plans.logs import STARTUPS_SQL, parsed_logs
+from shopstream.plans.orders import HEADERS_SQL, order_table
 from shopstream.sources import tables
 from shopstream.storage import run_folder
 
@@ -116,18 +116,25 @@ def write_by_day(df: DataFrame, path: str) -> None:
        .partitionBy("day").parquet(path))
 
 
+def read_by_day(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a per-day table back with the writer's schema, so ``day`` stays text."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def daily_metrics_backfill(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Recompute the headline figures of every day, write them partitioned by day, and
     return the written table."""
     path = out_path or run_folder(spark, "daily_metrics")
-    write_by_day(daily_metrics(spark, data_dir), path)
-    return spark.read.parquet(path).select("day", "dau", "new_mid", "order_amount", "orders")
+    df = daily_metrics(spark, data_dir)
+    write_by_day(df, path)
+    return read_by_day(spark, path, df)
 
 
 def hourly_metrics_backfill(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     path = out_path or run_folder(spark, "hourly_metrics")
-    write_by_day(hourly_metrics(spark, data_dir), path)
-    return spark.read.parquet(path).select("day", "hour", "dau_first", "order_amount")
+    df = hourly_metrics(spark, data_dir)
+    write_by_day(df, path)
+    return read_by_day(spark, path, df)
 
 
 def _requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
@@ -170,3 +177,50 @@ def dashboard_requests_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         "req_id", F.lit("error").alias("day_label"), F.lit(None).cast("string").alias("hour"),
         F.lit(None).cast(VALUE).alias("value"))
     return answered.unionByName(errors)
+
+
+# DuckDB statements that state what the dashboard plans return, over the input tables
+# registered as views under their own names, with the default parameters.
+
+_METRICS_CTE = "WITH " + STARTUPS_SQL + "," + HEADERS_SQL + """,
+dev_day AS (SELECT logDate AS day, mid, min(ts) AS first_ts FROM startups GROUP BY ALL),
+act AS (SELECT day, count(*) AS dau FROM dev_day GROUP BY day),
+first_day AS (SELECT mid, strftime(make_timestamp(min(first_ts) * 1000), '%Y-%m-%d') AS day FROM dev_day GROUP BY mid),
+new AS (SELECT day, count(*) AS new_mid FROM first_day GROUP BY day),
+rev AS (SELECT create_date AS day, sum(total_amount) AS order_amount, count(*) AS orders
+        FROM order_table WHERE create_date IS NOT NULL GROUP BY ALL),
+days AS (SELECT day FROM act UNION SELECT day FROM rev),
+daily AS (
+  SELECT d.day, CAST(coalesce(dau, 0) AS BIGINT) AS dau, CAST(coalesce(new_mid, 0) AS BIGINT) AS new_mid,
+         CAST(coalesce(order_amount, 0) AS DECIMAL(38,2)) AS order_amount,
+         CAST(coalesce(orders, 0) AS BIGINT) AS orders
+  FROM days d LEFT JOIN act USING (day) LEFT JOIN new USING (day) LEFT JOIN rev USING (day)
+),
+hourly_dau AS (SELECT day, strftime(make_timestamp(first_ts * 1000), '%H') AS hour, count(*) AS dau_first
+               FROM dev_day GROUP BY ALL),
+hourly_rev AS (SELECT create_date AS day, create_hour AS hour, sum(total_amount) AS order_amount
+               FROM order_table GROUP BY ALL),
+hourly AS (
+  SELECT day, hour, CAST(coalesce(dau_first, 0) AS BIGINT) AS dau_first,
+         CAST(coalesce(order_amount, 0) AS DECIMAL(38,2)) AS order_amount
+  FROM hourly_dau FULL OUTER JOIN hourly_rev USING (day, hour)
+  WHERE day IS NOT NULL AND hour IS NOT NULL
+)"""
+
+DAILY_METRICS_BACKFILL_SQL = _METRICS_CTE + """
+SELECT * FROM daily"""
+
+HOURLY_METRICS_BACKFILL_SQL = _METRICS_CTE + """
+SELECT * FROM hourly"""
+
+DAILY_TOTALS_SQL = _METRICS_CTE + """,
+one AS (SELECT * FROM daily WHERE day = '2026-05-07' UNION ALL
+        SELECT '2026-05-07', 0, 0, 0, 0 WHERE NOT EXISTS (SELECT 1 FROM daily WHERE day = '2026-05-07'))
+SELECT 1 AS seq, 'dau' AS id, 'Daily active devices' AS name, CAST(dau AS VARCHAR) AS value FROM one
+UNION ALL SELECT 2, 'new_mid', 'New devices', CAST(new_mid AS VARCHAR) FROM one
+UNION ALL SELECT 3, 'order_amount', 'Order amount', CAST(order_amount AS VARCHAR) FROM one"""
+
+HOURLY_VS_YESTERDAY_SQL = _METRICS_CTE + """
+SELECT CASE day WHEN '2026-05-07' THEN 'today' ELSE 'yesterday' END AS day_label, hour,
+       CAST(dau_first AS DECIMAL(38,2)) AS value
+FROM hourly_dau WHERE day IN ('2026-05-07', '2026-05-06')"""

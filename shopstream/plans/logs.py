@@ -77,3 +77,84 @@ def new_devices(spark: SparkSession, data_dir: str, date: str = defaults.DAY) ->
 
 def dau_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.dau_approx(logs.startup_rows(parsed_logs(spark, data_dir)))
+
+
+# DuckDB statements that state what the log plans return, over the input tables
+# registered as views under their own names, with the default parameters.
+
+PARSED_LOGS_SQL = """
+parsed AS (
+  SELECT log_seq, body,
+         CAST(epoch_us(recv_ts) // 1000 AS BIGINT) AS ts,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS jtype,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.mid') END AS midtype,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.mid') END AS mid_text
+  FROM app_logs
+),
+classified AS (
+  SELECT *,
+    CASE WHEN jtype = 'OBJECT' THEN
+      CASE WHEN contains(body, '"startup"') THEN 'startup_topic' ELSE 'event_topic' END END AS topic,
+    CASE WHEN jtype IS DISTINCT FROM 'OBJECT' THEN 'unparseable'
+         WHEN midtype IS DISTINCT FROM 'VARCHAR' OR length(mid_text) = 0 THEN 'missing_mid' END AS reason,
+    strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS logDate,
+    strftime(make_timestamp(ts * 1000), '%H') AS logHour
+  FROM parsed
+)"""
+
+STARTUPS_SQL = PARSED_LOGS_SQL + """,
+startups AS (
+  SELECT DISTINCT log_seq,
+    json_extract_string(body, '$.mid') AS mid, json_extract_string(body, '$.uid') AS uid,
+    json_extract_string(body, '$.appId') AS appId, json_extract_string(body, '$.area') AS area,
+    json_extract_string(body, '$.os') AS os, json_extract_string(body, '$.channel') AS channel,
+    json_extract_string(body, '$.logType') AS logType, json_extract_string(body, '$.version') AS version,
+    ts, logDate, logHour
+  FROM classified WHERE topic = 'startup_topic' AND reason IS NULL
+)"""
+
+ROUTE_LOGS_SQL = "WITH " + PARSED_LOGS_SQL + """
+SELECT DISTINCT log_seq, topic FROM classified WHERE topic IS NOT NULL"""
+
+LOG_REJECTS_SQL = "WITH " + PARSED_LOGS_SQL + """
+SELECT DISTINCT log_seq, reason, body FROM classified WHERE reason IS NOT NULL"""
+
+STARTUP_LOGS_SQL = "WITH " + STARTUPS_SQL + """
+SELECT * FROM startups"""
+
+EVENT_LOGS_SQL = "WITH " + PARSED_LOGS_SQL + """
+SELECT DISTINCT log_seq,
+  json_extract_string(body, '$.mid') AS mid, json_extract_string(body, '$.uid') AS uid,
+  json_extract_string(body, '$.appId') AS appId, json_extract_string(body, '$.area') AS area,
+  json_extract_string(body, '$.os') AS os, json_extract_string(body, '$.logType') AS logType,
+  json_extract_string(body, '$.eventId') AS eventId, json_extract_string(body, '$.pageId') AS pageId,
+  json_extract_string(body, '$.nextPageId') AS nextPageId, json_extract_string(body, '$.itemId') AS itemId,
+  ts, logDate, logHour
+FROM classified WHERE topic = 'event_topic' AND reason IS NULL"""
+
+FIRST_STARTUPS_SQL = "WITH " + STARTUPS_SQL + """
+SELECT mid, logDate, uid, appId, area, os, channel, logType, version, ts, logHour, log_seq
+FROM startups
+QUALIFY row_number() OVER (PARTITION BY mid, logDate ORDER BY ts, log_seq) = 1"""
+
+UNSEEN_DEVICES_SQL = "WITH " + STARTUPS_SQL + """,
+seen AS (SELECT DISTINCT logDate, mid FROM startups WHERE ts < 1778198400000)
+SELECT s.log_seq, s.mid, s.uid, s.ts, s.logDate, s.logHour
+FROM startups s ANTI JOIN seen USING (logDate, mid)
+WHERE s.ts >= 1778198400000"""
+
+DAU_TOTAL_SQL = "WITH " + STARTUPS_SQL + """
+SELECT '2026-05-07' AS date, CAST(count(DISTINCT mid) AS BIGINT) AS dau
+FROM startups WHERE logDate = '2026-05-07'"""
+
+DAU_HOURLY_SQL = "WITH " + STARTUPS_SQL + """,
+firsts AS (
+  SELECT logHour FROM startups WHERE logDate = '2026-05-07'
+  QUALIFY row_number() OVER (PARTITION BY mid ORDER BY ts, log_seq) = 1
+)
+SELECT logHour, CAST(count(*) AS BIGINT) AS count FROM firsts GROUP BY logHour"""
+
+NEW_DEVICES_SQL = "WITH " + STARTUPS_SQL + """,
+first_day AS (SELECT mid, min(logDate) AS d FROM startups GROUP BY mid)
+SELECT '2026-05-07' AS date, CAST(count(*) FILTER (WHERE d = '2026-05-07') AS BIGINT) AS new_mid
+FROM first_day"""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shopstream.functions.dates import strict_date
 from shopstream.operators import joins, orders, sales, search, users
 from shopstream.plans import defaults
-from shopstream.plans.orders import clean_orders, order_headers, order_lines, order_table
+from shopstream.plans.orders import (
+    HEADERS_SQL, LINES_SQL, clean_orders, order_headers, order_lines, order_table,
+)
 from shopstream.sources import tables
 from shopstream.storage import ensure_checkpoint_dir, run_folder
 
@@ -164,3 +166,132 @@ def sale_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.array().cast("array<bigint>")).alias("age_bands"),
         F.when(is_valid, F.coalesce("detail_ids", empty_ids)).otherwise(empty_ids).alias("detail_ids"),
     )
+
+
+# DuckDB statements that state what the sale plans return, over the input tables
+# registered as views under their own names, with the default parameters.
+
+def tokens_sql(expr: str) -> str:
+    """DuckDB form of the token rule: each Han character alone, runs of other letters
+    and digits, after lower-casing."""
+    return (f"coalesce(regexp_extract_all(regexp_replace(lower({expr}), '(\\p{{Han}})', ' \\1 ', 'g'), "
+            f"'[\\p{{L}}\\p{{N}}]+'), [])")
+
+
+def strict_date_sql(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND strftime(try_strptime({expr}, '%Y-%m-%d'), '%Y-%m-%d') = {expr} "
+            f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END")
+
+
+SALE_DETAIL_CTE = HEADERS_SQL + "," + LINES_SQL.replace("\nentries AS (", "\nentries_l AS (").replace(
+    "FROM entries\n", "FROM entries_l\n") + """,
+users AS (SELECT *, CAST(id AS VARCHAR) AS user_id FROM user_info),
+pairs AS (
+  SELECT o.id AS order_id, l.id AS order_detail_id, o.arrival_ts AS order_arrival_ts,
+         l.arrival_ts AS line_arrival_ts, o.user_id, o.order_status, o.create_time,
+         l.sku_id, l.sku_name, l.order_price
+  FROM order_table o JOIN latest_lines l ON l.order_id = o.id
+  WHERE abs(epoch_us(l.arrival_ts) - epoch_us(o.arrival_ts)) <= 1800000000
+),
+sale AS (
+  SELECT p.order_detail_id, p.order_id, p.order_status, p.create_time, p.user_id, p.sku_id,
+         u.gender AS user_gender,
+         CAST(trunc(date_diff('day', """ + strict_date_sql("u.birthday") + """, DATE '2026-05-15') / 365.0) AS INTEGER) AS user_age,
+         u.user_level,
+         CASE WHEN regexp_full_match(p.order_price, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(p.order_price AS DOUBLE) END AS sku_price,
+         p.sku_name,
+         CASE WHEN length(p.create_time) >= 10 THEN substr(p.create_time, 1, 10) END AS dt,
+         u.birthday
+  FROM pairs p JOIN users u ON p.user_id = u.user_id
+),
+matches AS (
+  SELECT * EXCLUDE (birthday) FROM sale
+  WHERE dt = '2026-05-07' AND len(list_intersect(""" + tokens_sql("sku_name") + ", " + tokens_sql("'lumo'") + """)) > 0
+)"""
+
+USER_AGES_SQL = """
+SELECT id, birthday,
+  CAST(trunc(date_diff('day', """ + strict_date_sql("birthday") + """, DATE '2026-05-15') / 365.0) AS INTEGER) AS age
+FROM user_info"""
+
+USER_DIMENSION_SCAN_SQL = """
+SELECT id, CAST(id AS VARCHAR) AS user_id, login_name, nick_name, name, phone_num, email, user_level,
+       birthday, gender, create_time
+FROM user_info"""
+
+ORDER_LINE_FULL_JOIN_SQL = "WITH " + SALE_DETAIL_CTE + """,
+o AS (SELECT id FROM order_table)
+SELECT coalesce(o.id, l.order_id) AS order_id, l.id AS order_detail_id,
+  CASE WHEN o.id IS NOT NULL AND l.id IS NOT NULL THEN 'both'
+       WHEN o.id IS NOT NULL THEN 'order_only' ELSE 'line_only' END AS match
+FROM o FULL OUTER JOIN latest_lines l ON o.id = l.order_id"""
+
+ORDER_LINE_INTERVAL_JOIN_SQL = "WITH " + SALE_DETAIL_CTE + """
+SELECT order_id, order_detail_id, order_arrival_ts, line_arrival_ts FROM pairs"""
+
+ENRICH_USERS_SQL = "WITH " + SALE_DETAIL_CTE + """
+SELECT order_id, order_detail_id, user_id, user_gender, user_level, birthday FROM sale"""
+
+SALE_DETAIL_SQL = "WITH " + SALE_DETAIL_CTE + """
+SELECT * EXCLUDE (birthday) FROM sale"""
+
+_JOIN_SIDES = "WITH " + HEADERS_SQL + """,
+small AS (SELECT CAST(id AS VARCHAR) AS user_id, user_level FROM user_info),
+large AS (SELECT user_id, id AS order_id FROM order_table)"""
+
+BROADCAST_INNER_JOIN_SQL = _JOIN_SIDES + """
+SELECT s.user_id, s.user_level, l.order_id FROM small s JOIN large l ON s.user_id = l.user_id"""
+
+BROADCAST_LEFT_JOIN_SQL = _JOIN_SIDES + """
+SELECT s.user_id, s.user_level, l.order_id FROM small s LEFT JOIN large l ON s.user_id = l.user_id"""
+
+BROADCAST_RIGHT_JOIN_SQL = _JOIN_SIDES + """
+SELECT l.user_id, s.user_level, l.order_id FROM small s RIGHT JOIN large l ON s.user_id = l.user_id"""
+
+KEYWORD_SEARCH_SQL = "WITH " + SALE_DETAIL_CTE + """
+SELECT * FROM matches"""
+
+SEARCH_TOTAL_SQL = "WITH " + SALE_DETAIL_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS total FROM matches"""
+
+GENDER_SPLIT_SQL = "WITH " + SALE_DETAIL_CTE + """
+SELECT user_gender AS name, CAST(count(*) AS BIGINT) AS value FROM matches
+WHERE user_gender IS NOT NULL GROUP BY user_gender ORDER BY value DESC, name LIMIT 2"""
+
+TERMS_FACET_SQL = "WITH " + SALE_DETAIL_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_gender) AS INTEGER) AS rank,
+       user_gender AS value, CAST(count(*) AS BIGINT) AS count
+FROM matches WHERE user_gender IS NOT NULL GROUP BY user_gender
+ORDER BY rank LIMIT 5"""
+
+AGE_BANDS_SQL = "WITH " + SALE_DETAIL_CTE + """
+SELECT * FROM (VALUES
+  (1, 'under 20', (SELECT CAST(count(*) AS BIGINT) FROM matches WHERE user_age < 20)),
+  (2, '20 to 29', (SELECT CAST(count(*) AS BIGINT) FROM matches WHERE user_age >= 20 AND user_age < 30)),
+  (3, '30 and over', (SELECT CAST(count(*) AS BIGINT) FROM matches WHERE user_age >= 30))
+) AS t(seq, name, value)"""
+
+SEARCH_RANKED_SQL = "WITH " + SALE_DETAIL_CTE + """,
+coll AS (SELECT order_id, order_detail_id, sku_name, """ + tokens_sql("sku_name") + """ AS toks
+         FROM sale WHERE dt = '2026-05-07'),
+stats AS (SELECT count(*) AS n_rows, avg(len(toks)) AS avgdl FROM coll),
+kw AS (SELECT DISTINCT unnest(""" + tokens_sql("'lumo'") + """) AS t),
+tf AS (SELECT order_id, order_detail_id, dl, t, count(*) AS f
+       FROM (SELECT order_id, order_detail_id, len(toks) AS dl, unnest(toks) AS t FROM coll) JOIN kw USING (t)
+       GROUP BY ALL),
+dfreq AS (SELECT t, count(*) AS n_with_t FROM tf GROUP BY t),
+scored AS (
+  SELECT order_id, order_detail_id,
+    sum(ln(1 + (n_rows - n_with_t + 0.5) / (n_with_t + 0.5)) * f * 2.2
+        / (f + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+  FROM tf JOIN dfreq USING (t) CROSS JOIN stats GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, order_id, order_detail_id) AS BIGINT) AS rank,
+       score, order_id, order_detail_id, sku_name
+FROM scored JOIN coll USING (order_id, order_detail_id)"""
+
+SEARCH_PAGE_SQL = SEARCH_RANKED_SQL.replace(
+    "SELECT CAST(row_number() OVER", "SELECT * FROM (SELECT CAST(row_number() OVER", 1) + """) r
+JOIN (SELECT * EXCLUDE (birthday, sku_name) FROM sale WHERE dt = '2026-05-07') s USING (order_id, order_detail_id)
+WHERE rank > 0 AND rank <= 10"""

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
-APP_LOGS = StructType.fromDDL(
-    "log_seq BIGINT, collector STRING, recv_ts TIMESTAMP, body STRING"
+from pyspark.sql.types import (
+    ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-_IMAGE = "ARRAY<STRUCT<name: STRING, value: STRING>>"
-DB_CHANGES = StructType.fromDDL(
-    "change_seq BIGINT, exec_ts TIMESTAMP, arrival_ts TIMESTAMP, database STRING, "
-    "table_name STRING, entry_type STRING, event_type STRING, "
-    f"row_changes ARRAY<STRUCT<before: {_IMAGE}, after: {_IMAGE}>>"
+
+def _struct(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+S, L, I, T = StringType(), LongType(), IntegerType(), TimestampType()
+
+APP_LOGS = _struct(("log_seq", L), ("collector", S), ("recv_ts", T), ("body", S))
+
+IMAGE = ArrayType(_struct(("name", S), ("value", S)))
+DB_CHANGES = _struct(
+    ("change_seq", L), ("exec_ts", T), ("arrival_ts", T), ("database", S), ("table_name", S),
+    ("entry_type", S), ("event_type", S),
+    ("row_changes", ArrayType(_struct(("before", IMAGE), ("after", IMAGE)))),
 )
 
-USER_INFO = StructType.fromDDL(
-    "id BIGINT, login_name STRING, nick_name STRING, name STRING, phone_num STRING, "
-    "email STRING, user_level STRING, birthday STRING, gender STRING, create_time TIMESTAMP"
+USER_INFO = _struct(
+    ("id", L), ("login_name", S), ("nick_name", S), ("name", S), ("phone_num", S), ("email", S),
+    ("user_level", S), ("birthday", S), ("gender", S), ("create_time", T),
 )
 
-DASH_REQUESTS = StructType.fromDDL(
-    "req_id BIGINT, req_ts TIMESTAMP, endpoint STRING, date_param STRING, metric_id STRING, "
-    "keyword STRING, startpage INT, size INT"
+DASH_REQUESTS = _struct(
+    ("req_id", L), ("req_ts", T), ("endpoint", S), ("date_param", S), ("metric_id", S),
+    ("keyword", S), ("startpage", I), ("size", I),
 )
 
 # Fields of a start-up message, read by exact key name.
