@@ -91,14 +91,15 @@ def flatten_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def order_change_messages(changes: DataFrame) -> DataFrame:
+def order_change_messages(changes: DataFrame, dedup: bool = True) -> DataFrame:
     """``(topic, change_seq, row_index, arrival_ts, value)``: one flat JSON message per
-    row inserted into the order or order-line table."""
-    return (
+    row inserted into the order or order-line table.  Streams pass ``dedup=False`` and
+    drop redelivered entries before this step, under a watermark."""
+    rows = (
         changed_rows(order_insert_entries(changes), "topic", "arrival_ts")
         .select("topic", "change_seq", "row_index", "arrival_ts", image_json(F.col("after")).alias("value"))
-        .dropDuplicates(["change_seq", "row_index"])
     )
+    return rows.dropDuplicates(["change_seq", "row_index"]) if dedup else rows
 
 
 def route_user_changes(changes: DataFrame) -> DataFrame:

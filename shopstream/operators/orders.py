@@ -41,31 +41,27 @@ def inserted_rows(changes: DataFrame, table: str) -> DataFrame:
     )
 
 
-def order_headers(changes: DataFrame) -> DataFrame:
+def order_headers(changes: DataFrame, dedup: bool = True) -> DataFrame:
     """Typed inserted orders; ``total_amount`` is a decimal, null for text that is not a
-    plain decimal number.  The other 17 columns are copied as text."""
+    plain decimal number.  The other 17 columns are copied as text.  With
+    ``dedup=False`` redelivered copies stay (for sinks that resolve them by key)."""
     img = F.col("image")
     cols = []
     for name in ORDER_COLUMNS:
         value = image_value(img, name)
         cols.append((plain_decimal(value, AMOUNT) if name == "total_amount" else value).alias(name))
-    return (
-        inserted_rows(changes, ORDER_TABLE)
-        .select("change_seq", "row_index", "arrival_ts", *cols)
-        .dropDuplicates(["change_seq", "row_index"])
-    )
+    rows = inserted_rows(changes, ORDER_TABLE).select("change_seq", "row_index", "arrival_ts", *cols)
+    return rows.dropDuplicates(["change_seq", "row_index"]) if dedup else rows
 
 
-def order_lines(changes: DataFrame) -> DataFrame:
+def order_lines(changes: DataFrame, dedup: bool = True) -> DataFrame:
     """Typed inserted order lines; every column stays text.  Lines have no time of
     their own: ``arrival_ts`` is that of their change entry."""
     img = F.col("image")
-    return (
-        inserted_rows(changes, ORDER_LINE_TABLE)
-        .select("change_seq", "row_index", "arrival_ts",
-                *[image_value(img, n).alias(n) for n in schemas.ORDER_LINE_COLUMNS])
-        .dropDuplicates(["change_seq", "row_index"])
-    )
+    rows = inserted_rows(changes, ORDER_LINE_TABLE).select(
+        "change_seq", "row_index", "arrival_ts",
+        *[image_value(img, n).alias(n) for n in schemas.ORDER_LINE_COLUMNS])
+    return rows.dropDuplicates(["change_seq", "row_index"]) if dedup else rows
 
 
 def clean_orders(headers: DataFrame) -> DataFrame:

@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 
-def _struct(*fields: tuple[str, object]) -> StructType:
+def struct_of(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
 S, L, I, T = StringType(), LongType(), IntegerType(), TimestampType()
+B = BooleanType()
+STRINGS = ArrayType(StringType())
 
-APP_LOGS = _struct(("log_seq", L), ("collector", S), ("recv_ts", T), ("body", S))
+APP_LOGS = struct_of(("log_seq", L), ("collector", S), ("recv_ts", T), ("body", S))
 
-IMAGE = ArrayType(_struct(("name", S), ("value", S)))
-DB_CHANGES = _struct(
+IMAGE = ArrayType(struct_of(("name", S), ("value", S)))
+DB_CHANGES = struct_of(
     ("change_seq", L), ("exec_ts", T), ("arrival_ts", T), ("database", S), ("table_name", S),
     ("entry_type", S), ("event_type", S),
-    ("row_changes", ArrayType(_struct(("before", IMAGE), ("after", IMAGE)))),
+    ("row_changes", ArrayType(struct_of(("before", IMAGE), ("after", IMAGE)))),
 )
 
-USER_INFO = _struct(
+USER_INFO = struct_of(
     ("id", L), ("login_name", S), ("nick_name", S), ("name", S), ("phone_num", S), ("email", S),
     ("user_level", S), ("birthday", S), ("gender", S), ("create_time", T),
 )
 
-DASH_REQUESTS = _struct(
+DASH_REQUESTS = struct_of(
     ("req_id", L), ("req_ts", T), ("endpoint", S), ("date_param", S), ("metric_id", S),
     ("keyword", S), ("startpage", I), ("size", I),
 )
