@@ -195,7 +195,7 @@ def sale_keyed_table(root: str) -> KeyedTable:
 
 def start_sale_detail_stream(change_stream: DataFrame, read_users: Callable[[], DataFrame], root: str,
                              trigger: str = DEFAULT_TRIGGER, ttl_seconds: int = sales.DEFAULT_TTL_SECONDS,
-                             lateness: str = "10 minutes", as_of: str = users.DEFAULT_AS_OF) -> StreamingQuery:
+                             lateness: str = "1 hour", as_of: str = users.DEFAULT_AS_OF) -> StreamingQuery:
     """Sale-detail job: a stream-stream inner join of order and line inserts whose change
     entries arrive at most ``ttl_seconds`` apart, either side first.  Spark keeps join
     state on both sides and evicts it once the watermark passes the interval, so
