@@ -6,17 +6,31 @@ A body is parsed once with ``try_parse_json``; anything that is not valid JSON
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OBJECT_MAP = "map<string,variant>"
 
 
+# JSON white space, which may precede the opening brace of an object.
+JSON_WHITESPACE = " \t\r\n"
+
+
 def parse_json_object(body: Column) -> Column:
     """VARIANT of ``body`` when it is a JSON object, else null (arrays, scalars,
-    JSON null and unparseable text all give null)."""
-    v = F.try_parse_json(body)
-    return F.when(v.try_cast(OBJECT_MAP).isNotNull(), v)
+    JSON null and unparseable text all give null).  Valid JSON is an object exactly
+    when its first non-blank character is ``{``, so the text is parsed only once."""
+    looks_like_object = F.ltrim(body, F.lit(JSON_WHITESPACE)).startswith("{")
+    return F.when(looks_like_object, F.try_parse_json(body))
+
+
+def parsed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as column ``name`` through a one-row generator.
+
+    The optimizer inlines a projected expression into every filter pushed below the
+    projection; for a JSON parse that means parsing each body once per predicate.  A
+    generated column is a real column, so filters above it reuse the parsed value."""
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
 
 def field_text(obj: Column, key: str) -> Column:

@@ -8,9 +8,10 @@ event lies in 50 windows.
 Rather than copy every event into its 50 windows, events are first aggregated into
 6-second panes per device (map-side partial aggregation, so a busy kiosk device
 costs one partial row per task and pane).  A window is then the union of its 50
-panes.  Alert evidence is built only for windows that pass the cheap tests (account
-count and click veto), so vetoed windows of a very busy device never materialise
-their event lists.
+panes, and windows are keyed by ``(device, window)``, so even the busiest device's
+windows spread over all tasks.  Alert evidence is built only for windows that pass
+the cheap tests (account count and click veto), so vetoed windows of a very busy
+device never materialise their event lists.
 """
 
 from __future__ import annotations
@@ -32,20 +33,16 @@ def _panes_per_window(window_ms: int, slide_ms: int) -> int:
     return window_ms // slide_ms
 
 
-def pane_summary(events: DataFrame, slide_ms: int = SLIDE_MS, evidence: bool = True) -> DataFrame:
+def pane_summary(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Per ``(mid, pane)``: coupon accounts, coupon items, the events (as
     ``(ts, eventId, log_seq)`` so redelivered copies collapse) and a click flag."""
     is_coupon = F.col("eventId") == COUPON
     aggs = [
         F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
         F.coalesce(F.bool_or(F.col("eventId") == CLICK), F.lit(False)).alias("clicked"),
+        F.collect_set(F.when(is_coupon, F.col("itemId"))).alias("items"),
+        F.collect_set(F.when(F.col("eventId").isNotNull(), F.struct("ts", "eventId", "log_seq"))).alias("evs"),
     ]
-    if evidence:
-        aggs += [
-            F.collect_set(F.when(is_coupon, F.col("itemId"))).alias("items"),
-            F.collect_set(F.when(F.col("eventId").isNotNull(),
-                                 F.struct("ts", "eventId", "log_seq"))).alias("evs"),
-        ]
     return events.where(F.col("mid").isNotNull()).groupBy(
         "mid", F.floor(F.col("ts") / F.lit(slide_ms)).alias("pane")
     ).agg(*aggs)
@@ -86,14 +83,28 @@ def device_window_profile(events: DataFrame, window_ms: int = WINDOW_MS, slide_m
 def coupon_alerts(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
                   window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Windows with at least ``min_accounts`` coupon accounts and no click, with their
-    evidence and ``ts``, the window end in epoch milliseconds."""
+    evidence and ``ts``, the window end in epoch milliseconds.
+
+    Events are read and aggregated into panes once; every later step reads the pane
+    aggregation's shuffle output, which Spark reuses:
+
+    1. candidates: each pane's coupon accounts are copied into its 50 windows and
+       counted per window, a plain hash aggregation with a map-side step;
+    2. veto: each candidate window is checked against the panes it covers that hold a
+       click;
+    3. evidence: only panes of surviving windows are merged into window profiles.
+    """
     n = _panes_per_window(window_ms, slide_ms)
     panes = pane_summary(events, slide_ms)
-    cheap = _to_windows(panes.select("mid", "pane", "uids", "clicked"), n).groupBy("mid", "k").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("n_accounts"),
-        F.bool_or("clicked").alias("clicked"),
-    )
-    alerting = cheap.where((F.col("n_accounts") >= min_accounts) & ~F.col("clicked")).select("mid", "k")
+    claims = panes.where(F.size("uids") > 0).select("mid", "pane", F.explode("uids").alias("uid"))
+    candidates = _to_windows(claims, n).groupBy("mid", "k").agg(
+        F.count_distinct("uid").alias("n_accounts")
+    ).where(F.col("n_accounts") >= min_accounts).select("mid", "k")
+    covered = candidates.select(
+        "mid", "k", F.explode(F.sequence(F.col("k"), F.col("k") + (n - 1))).alias("pane"))
+    click_panes = panes.where(F.col("clicked")).select("mid", "pane")
+    vetoed = covered.join(click_panes, ["mid", "pane"], "left_semi").select("mid", "k").distinct()
+    alerting = candidates.join(vetoed, ["mid", "k"], "left_anti")
     # Only panes of alerting windows carry their evidence arrays any further.
     needed = alerting.select("mid", "k", F.explode(F.sequence(F.col("k"), F.col("k") + (n - 1))).alias("pane"))
     windows = needed.join(panes, ["mid", "pane"])

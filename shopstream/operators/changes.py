@@ -4,7 +4,8 @@ Each entry carries ``change_seq`` (its log position), commit and arrival times,
 database, table, entry and event types, and ``row_changes``: one element per
 changed row with its before and after images.  Redelivered entries repeat the whole
 row with the same ``change_seq``.  Filters on the entry columns come first so that
-they reach the Parquet scan; per-``change_seq`` dedup runs on what survives them.
+they reach the Parquet scan.  Redelivered copies are identical rows, so outputs drop
+them with a ``distinct`` (a hash aggregation) of what survives the filters.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def change_log_scan(changes: DataFrame, database: str = SHOP_DATABASE) -> DataFr
             "change_seq", "exec_ts", "arrival_ts", "table_name", "event_type",
             count_rows(F.col("row_changes")).cast("int").alias("n_rows"),
         )
-        .dropDuplicates(["change_seq"])
+        .distinct()
     )
 
 
@@ -67,7 +68,7 @@ def route_order_inserts(changes: DataFrame) -> DataFrame:
         order_insert_entries(changes)
         .select("change_seq", "table_name", "topic",
                 count_rows(F.col("row_changes")).cast("int").alias("n_rows"))
-        .dropDuplicates(["change_seq"])
+        .distinct()
     )
 
 
@@ -87,7 +88,7 @@ def flatten_changes(changes: DataFrame) -> DataFrame:
         changed_rows(row_entries(changes, None), "database", "table_name", "event_type")
         .select("change_seq", "row_index", "database", "table_name", "event_type",
                 image_json(F.col("after")).alias("value"))
-        .dropDuplicates(["change_seq", "row_index"])
+        .distinct()
     )
 
 
@@ -99,7 +100,7 @@ def order_change_messages(changes: DataFrame, dedup: bool = True) -> DataFrame:
         changed_rows(order_insert_entries(changes), "topic", "arrival_ts")
         .select("topic", "change_seq", "row_index", "arrival_ts", image_json(F.col("after")).alias("value"))
     )
-    return rows.dropDuplicates(["change_seq", "row_index"]) if dedup else rows
+    return rows.distinct() if dedup else rows
 
 
 def route_user_changes(changes: DataFrame) -> DataFrame:
@@ -114,5 +115,5 @@ def route_user_changes(changes: DataFrame) -> DataFrame:
         changed_rows(entries, "event_type")
         .select(F.lit(schemas.USER_TOPIC).alias("topic"), "change_seq", "row_index", "event_type",
                 image_json(F.col("after")).alias("value"))
-        .dropDuplicates(["change_seq", "row_index"])
+        .distinct()
     )

@@ -2,9 +2,10 @@
 
 Input rows are ``(log_seq, collector, recv_ts, body)``.  The intake is at least
 once: a redelivered message repeats the whole row with the same ``log_seq``.  Each
-row-level output therefore keeps one row per distinct ``log_seq``; the dedup runs
-after the body has been reduced to narrow typed columns, so the shuffle carries
-little data.  Aggregating operators downstream are insensitive to copies and skip
+row-level output therefore keeps one row per distinct ``log_seq``.  Copies are
+identical whole rows, so the dedup is a ``distinct`` of the output columns: a hash
+aggregation with a map-side step, run after the body has been reduced to narrow
+typed columns.  Aggregating operators downstream are insensitive to copies and skip
 the dedup altogether.
 """
 
@@ -32,9 +33,9 @@ def parse_logs(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     (null for unparseable bodies), ``reason`` (null for accepted messages) and
     ``logDate``/``logHour`` of ``ts`` in ``tz``.
     """
-    obj = js.parse_json_object(F.col("body"))
-    df = raw.select(
-        "log_seq", "recv_ts", "body", obj.alias("obj"), epoch_millis(F.col("recv_ts")).alias("ts")
+    df = js.parsed_once(
+        raw.select("log_seq", "recv_ts", "body", epoch_millis(F.col("recv_ts")).alias("ts")),
+        "obj", js.parse_json_object(F.col("body")),
     )
     startup_text = F.coalesce(F.col("body").contains(STARTUP_MARKER), F.lit(False))
     return df.select(
@@ -56,14 +57,14 @@ def stamp_logs(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where(F.col("obj").isNotNull())
         .select("log_seq", "ts", js.with_field(F.col("obj"), "ts", F.col("ts")).alias("value"))
-        .dropDuplicates(["log_seq"])
+        .distinct()
     )
 
 
 def route_logs(parsed: DataFrame) -> DataFrame:
     """``(log_seq, topic)`` for every JSON-object body, by the substring rule: a body
     containing ``"startup"`` anywhere goes to start-ups, everything else to events."""
-    return parsed.where(F.col("topic").isNotNull()).select("log_seq", "topic").dropDuplicates(["log_seq"])
+    return parsed.where(F.col("topic").isNotNull()).select("log_seq", "topic").distinct()
 
 
 def log_rejects(parsed: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def log_rejects(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where(F.col("reason").isNotNull())
         .select("log_seq", "reason", "body")
-        .dropDuplicates(["log_seq"])
+        .distinct()
     )
 
 
@@ -85,7 +86,7 @@ def archive_lines(parsed: DataFrame) -> DataFrame:
             "log_seq",
             js.with_field(F.col("obj"), "ts", F.col("ts")).alias("line"),
         )
-        .dropDuplicates(["log_seq"])
+        .distinct()
     )
 
 
@@ -110,9 +111,9 @@ def event_rows(parsed: DataFrame) -> DataFrame:
 
 def startup_logs(parsed: DataFrame) -> DataFrame:
     """Typed start-up rows, one per distinct ``log_seq``."""
-    return startup_rows(parsed).dropDuplicates(["log_seq"])
+    return startup_rows(parsed).distinct()
 
 
 def event_logs(parsed: DataFrame) -> DataFrame:
     """Typed event rows, one per distinct ``log_seq``; numeric ids become text."""
-    return event_rows(parsed).dropDuplicates(["log_seq"])
+    return event_rows(parsed).distinct()

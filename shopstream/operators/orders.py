@@ -51,7 +51,7 @@ def order_headers(changes: DataFrame, dedup: bool = True) -> DataFrame:
         value = image_value(img, name)
         cols.append((plain_decimal(value, AMOUNT) if name == "total_amount" else value).alias(name))
     rows = inserted_rows(changes, ORDER_TABLE).select("change_seq", "row_index", "arrival_ts", *cols)
-    return rows.dropDuplicates(["change_seq", "row_index"]) if dedup else rows
+    return rows.distinct() if dedup else rows
 
 
 def order_lines(changes: DataFrame, dedup: bool = True) -> DataFrame:
@@ -61,7 +61,7 @@ def order_lines(changes: DataFrame, dedup: bool = True) -> DataFrame:
     rows = inserted_rows(changes, ORDER_LINE_TABLE).select(
         "change_seq", "row_index", "arrival_ts",
         *[image_value(img, n).alias(n) for n in schemas.ORDER_LINE_COLUMNS])
-    return rows.dropDuplicates(["change_seq", "row_index"]) if dedup else rows
+    return rows.distinct() if dedup else rows
 
 
 def clean_orders(headers: DataFrame) -> DataFrame:

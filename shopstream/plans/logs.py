@@ -21,7 +21,7 @@ def parsed_logs(spark: SparkSession, data_dir: str, tz: str = defaults.TZ, day:
     raw = tables.app_logs(spark, data_dir)
     if day is not None:
         raw = raw.where(recv_range_for_day(F.col("recv_ts"), day, tz, last_day))
-    return logs.parse_logs(raw, tz)
+    return logs.parse_logs(tables.balanced(raw), tz)
 
 
 def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
