@@ -90,6 +90,46 @@ def bm25_scores(sales: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
+def keyword_token_list(spark: SparkSession, keyword: str) -> list[str]:
+    """Tokens of one keyword parameter, computed by Spark with the same rule as the
+    product names (a single tiny value, not data)."""
+    return list(spark.range(1).select(keyword_tokens(F.lit(keyword).cast("string"))).first()[0] or [])
+
+
+def bm25_single(spark: SparkSession, day_rows: DataFrame, keyword: str) -> DataFrame:
+    """The day's rows matching one keyword, each with its BM25 ``score``.
+
+    With the keyword's few tokens known, term frequencies are per-row array
+    expressions, and the collection statistics (row count, mean length, rows per
+    token) are one global aggregation joined back as a single row: no explode and no
+    shuffle of the rows themselves."""
+    kw = keyword_token_list(spark, keyword)
+    toks = tokens(F.col("sku_name"))
+    coll = day_rows.withColumn("_toks", toks)
+    if not kw:
+        return coll.where(F.lit(False)).drop("_toks").withColumn("score", F.lit(0.0))
+    stats = coll.agg(
+        F.count("*").alias("_n_rows"), F.avg(F.size("_toks")).alias("_avgdl"),
+        *[F.count_if(F.array_contains("_toks", t)).alias(f"_n{i}") for i, t in enumerate(kw)],
+    )
+    matches = coll.where(F.arrays_overlap("_toks", F.array(*[F.lit(t) for t in kw])))
+    j = matches.crossJoin(F.broadcast(stats))
+    norm = K1 * (1 - B + B * F.size("_toks") / F.col("_avgdl"))
+    terms = []
+    def occurrences(term: str) -> F.Column:
+        return F.size(F.filter("_toks", lambda x: x == F.lit(term)))
+
+    for i, t in enumerate(kw):
+        f = occurrences(t)
+        n = F.col(f"_n{i}")
+        idf = F.log(1 + (F.col("_n_rows") - n + 0.5) / (n + 0.5))
+        terms.append(F.when(f > 0, idf * f * (K1 + 1) / (f + norm)).otherwise(F.lit(0.0)))
+    score = terms[0]
+    for t in terms[1:]:
+        score = score + t
+    return j.select(*day_rows.columns, score.alias("score"))
+
+
 def rank_scored(scored: DataFrame, group: tuple[str, ...] = ("qkey",)) -> DataFrame:
     """Add ``rank`` (1, 2, 3 ... without ties) within each search, by rounded score
     descending, then order id and line id."""
@@ -102,12 +142,9 @@ def rank_scored(scored: DataFrame, group: tuple[str, ...] = ("qkey",)) -> DataFr
 
 def search_ranked(spark: SparkSession, sales: DataFrame, date: str, keyword: str) -> DataFrame:
     """``(rank, score, order_id, order_detail_id, sku_name)`` of a day's matches."""
-    scored = bm25_scores(sales, single_search(spark, date, keyword))
-    ranked = rank_scored(scored)
-    names = sales.where(F.col("dt") == date).select(*ROW_KEY, "sku_name")
-    return ranked.join(names, list(ROW_KEY)).select(
-        F.col("rank").cast("bigint"), "score", *ROW_KEY, "sku_name"
-    )
+    check_date(date)
+    scored = bm25_single(spark, sales.where(F.col("dt") == date).select(*ROW_KEY, "sku_name"), keyword)
+    return rank_scored(scored, ()).select(F.col("rank").cast("bigint"), "score", *ROW_KEY, "sku_name")
 
 
 def check_page(page: int, size: int) -> None:
@@ -124,11 +161,11 @@ def search_page(spark: SparkSession, sales: DataFrame, date: str, keyword: str,
                 page: int, size: int) -> DataFrame:
     """Rows ranked ``(page-1)*size < rank <= page*size`` with their sale-detail columns."""
     check_page(page, size)
-    ranked = rank_scored(bm25_scores(sales, single_search(spark, date, keyword)))
+    check_date(date)
+    ranked = rank_scored(bm25_single(spark, sales.where(F.col("dt") == date), keyword), ())
     lo, hi = page_bounds(F.lit(page), F.lit(size))
-    window = ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi)).select(*ROW_KEY, "rank")
     return (
-        window.join(sales.where(F.col("dt") == date), list(ROW_KEY))
+        ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi))
         .select(F.col("rank").cast("bigint"), "order_detail_id", "order_id", "order_status",
                 "create_time", "user_id", "sku_id", "user_gender", "user_age", "user_level",
                 "sku_price", "sku_name", "dt")

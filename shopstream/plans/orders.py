@@ -42,8 +42,15 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table, one cleaned order per id (what the order stream stores)."""
-    return orders.order_table(clean_orders(spark, data_dir))
+    """The order table, one cleaned order per id (what the order stream stores).  The
+    latest-per-id step collapses redelivered copies too, so no separate dedup runs."""
+    headers = orders.order_headers(tables.db_changes(spark, data_dir), dedup=False)
+    return orders.order_table(orders.clean_orders(headers))
+
+
+def latest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines, one per line id, copies collapsed by the latest-per-id step."""
+    return orders.latest_per_key(orders.order_lines(tables.db_changes(spark, data_dir), dedup=False), ["id"])
 
 
 def order_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +66,7 @@ def revenue_hourly(spark: SparkSession, data_dir: str, date: str = defaults.DAY)
 
 
 def sku_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = orders.latest_per_key(order_lines(spark, data_dir), ["id"])
-    return search.sku_tokens(lines)
+    return search.sku_tokens(latest_lines(spark, data_dir))
 
 
 # DuckDB statements that state what the change-stream plans return, over the input

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.dates import strict_date
 from shopstream.operators import joins, orders, sales, search, users
 from shopstream.plans import defaults
-from shopstream.plans.orders import (
-    HEADERS_SQL, LINES_SQL, clean_orders, order_headers, order_lines, order_table,
-)
+from shopstream.plans.orders import HEADERS_SQL, LINES_SQL, latest_lines, order_table
 from shopstream.sources import tables
 from shopstream.storage import ensure_checkpoint_dir, run_folder
 
@@ -32,30 +30,26 @@ def user_dimension_merge(spark: SparkSession, data_dir: str, out_path: str | Non
 
 
 def order_line_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.order_line_full_join(
-        sales.latest_orders(order_headers(spark, data_dir)), sales.latest_lines(order_lines(spark, data_dir)))
+    return sales.order_line_full_join(order_table(spark, data_dir), latest_lines(spark, data_dir))
 
 
 def order_line_interval_join(spark: SparkSession, data_dir: str,
                              ttl_seconds: int = sales.DEFAULT_TTL_SECONDS) -> DataFrame:
-    pairs = sales.order_line_interval_join(
-        sales.latest_orders(order_headers(spark, data_dir)), sales.latest_lines(order_lines(spark, data_dir)),
-        ttl_seconds)
+    pairs = sales.order_line_interval_join(order_table(spark, data_dir), latest_lines(spark, data_dir), ttl_seconds)
     return pairs.select("order_id", "order_detail_id", "order_arrival_ts", "line_arrival_ts")
 
 
 def enrich_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = sales.order_line_interval_join(
-        sales.latest_orders(order_headers(spark, data_dir)), sales.latest_lines(order_lines(spark, data_dir)))
+    pairs = sales.order_line_interval_join(order_table(spark, data_dir), latest_lines(spark, data_dir))
     return sales.enrich_users(pairs, user_dimension_scan(spark, data_dir)).select(
         "order_id", "order_detail_id", "user_id", "user_gender", "user_level", "birthday")
 
 
 def sale_detail(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
-    """The wide sale-detail rows over the whole change stream."""
-    return sales.build_sale_detail(
-        clean_orders(spark, data_dir), order_lines(spark, data_dir),
-        user_dimension_scan(spark, data_dir), as_of=as_of)
+    """The wide sale-detail rows over the whole change stream: orders and lines, each
+    the latest insert per id, joined by arrival interval and enriched with users."""
+    pairs = sales.order_line_interval_join(order_table(spark, data_dir), latest_lines(spark, data_dir))
+    return sales.sale_detail(sales.enrich_users(pairs, user_dimension_scan(spark, data_dir)), as_of)
 
 
 def _join_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -89,16 +83,28 @@ def search_total(spark: SparkSession, data_dir: str, date: str = defaults.DAY,
     return search.search_total(keyword_search(spark, data_dir, date, keyword))
 
 
+def day_sales(spark: SparkSession, data_dir: str, days: DataFrame | str) -> DataFrame:
+    """Sale rows of one day (or of the days in a one-column ``dt`` frame), written once
+    to the checkpoint directory: ranking reads them several times (term statistics,
+    scores, page rows), and reading one day back is far cheaper than rebuilding the
+    sale details for every read."""
+    ensure_checkpoint_dir(spark)
+    sd = sale_detail(spark, data_dir)
+    sd = sd.where(F.col("dt") == days) if isinstance(days, str) else sd.join(days, "dt", "left_semi")
+    return sd.checkpoint(eager=True)
+
+
 def search_ranked(spark: SparkSession, data_dir: str, date: str = defaults.DAY,
                   keyword: str = defaults.KEYWORD) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return search.search_ranked(spark, sale_detail(spark, data_dir), date, keyword)
+    search.single_search(spark, date, keyword)
+    return search.search_ranked(spark, day_sales(spark, data_dir, date), date, keyword)
 
 
 def search_page(spark: SparkSession, data_dir: str, date: str = defaults.DAY, keyword: str = defaults.KEYWORD,
                 page: int = defaults.PAGE, size: int = defaults.PAGE_SIZE) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return search.search_page(spark, sale_detail(spark, data_dir), date, keyword, page, size)
+    search.check_page(page, size)
+    search.single_search(spark, date, keyword)
+    return search.search_page(spark, day_sales(spark, data_dir, date), date, keyword, page, size)
 
 
 def terms_facet(spark: SparkSession, data_dir: str, date: str = defaults.DAY, keyword: str = defaults.KEYWORD,
@@ -130,7 +136,7 @@ def sale_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = F.col("dt").isNotNull() & (F.col("page") >= 1) & (F.col("size") >= 1)
     searches = req.where(valid).select("dt", "keyword", "page", "size").distinct().withColumn(
         "qkey", F.xxhash64("dt", "keyword", "page", "size"))
-    sd = sale_detail(spark, data_dir)
+    sd = day_sales(spark, data_dir, searches.select("dt").distinct())
     scored = search.bm25_scores(sd, searches.select("qkey", "dt", "keyword"))
     matched = scored.join(
         sd.select(*search.ROW_KEY, "user_gender", "user_age"), list(search.ROW_KEY))
