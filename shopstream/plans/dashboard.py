@@ -15,6 +15,7 @@ from shopstream.operators import activity, logs, orders
 from shopstream.plans import defaults
 from shopstream.plans.logs import STARTUPS_SQL, parsed_logs
 from shopstream.plans.orders import HEADERS_SQL, order_table
+from shopstream.plans.sales import strict_date_sql
 from shopstream.sources import tables
 from shopstream.storage import run_folder
 
@@ -224,3 +225,39 @@ HOURLY_VS_YESTERDAY_SQL = _METRICS_CTE + """
 SELECT CASE day WHEN '2026-05-07' THEN 'today' ELSE 'yesterday' END AS day_label, hour,
        CAST(dau_first AS DECIMAL(38,2)) AS value
 FROM hourly_dau WHERE day IN ('2026-05-07', '2026-05-06')"""
+
+_REQUEST_CTE = _METRICS_CTE + """,
+req_total AS (
+  SELECT req_id, """ + strict_date_sql("date_param") + """ AS d
+  FROM dash_requests WHERE endpoint = 'realtime-total'
+),
+req_hour AS (
+  SELECT req_id, metric_id, """ + strict_date_sql("date_param") + """ AS d
+  FROM dash_requests WHERE endpoint = 'realtime-hour'
+),
+series AS (
+  SELECT 'dau' AS metric, day, hour, CAST(dau_first AS DECIMAL(38,2)) AS value FROM hourly_dau
+  UNION ALL
+  SELECT 'order_amount', day, hour, CAST(coalesce(order_amount, 0) AS DECIMAL(38,2)) FROM hourly_rev
+  WHERE day IS NOT NULL
+)"""
+
+DASHBOARD_REQUESTS_TOTALS_SQL = _REQUEST_CTE + """,
+valid AS (SELECT r.req_id, coalesce(dd.dau, 0) AS dau, coalesce(dd.new_mid, 0) AS new_mid,
+                 CAST(coalesce(dd.order_amount, 0) AS DECIMAL(38,2)) AS order_amount
+          FROM req_total r LEFT JOIN daily dd ON dd.day = strftime(r.d, '%Y-%m-%d') WHERE r.d IS NOT NULL)
+SELECT req_id, 1 AS seq, 'dau' AS id, CAST(dau AS VARCHAR) AS value FROM valid
+UNION ALL SELECT req_id, 2, 'new_mid', CAST(new_mid AS VARCHAR) FROM valid
+UNION ALL SELECT req_id, 3, 'order_amount', CAST(order_amount AS VARCHAR) FROM valid
+UNION ALL SELECT req_id, 0, 'error', NULL FROM req_total WHERE d IS NULL"""
+
+DASHBOARD_REQUESTS_HOURLY_SQL = _REQUEST_CTE + """,
+valid AS (SELECT req_id, metric_id AS metric, d FROM req_hour
+          WHERE d IS NOT NULL AND metric_id IN ('dau', 'order_amount'))
+SELECT v.req_id, x.day_label, s.hour, s.value
+FROM valid v
+CROSS JOIN (VALUES ('today', 0), ('yesterday', 1)) AS x(day_label, back)
+JOIN series s ON s.metric = v.metric AND s.day = strftime(v.d - CAST(x.back AS INTEGER), '%Y-%m-%d')
+UNION ALL
+SELECT req_id, 'error', NULL, NULL FROM req_hour
+WHERE d IS NULL OR metric_id IS NULL OR metric_id NOT IN ('dau', 'order_amount')"""

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import activity, changes, logs, orders, sales
 from shopstream.plans import defaults
-from shopstream.plans.alerts import coupon_alerts
+from shopstream.plans.alerts import ALERT_LOG_SQL, ALERTS_PER_MINUTE_SQL, coupon_alerts
+from shopstream.plans.logs import FIRST_STARTUPS_SQL
+from shopstream.plans.orders import HEADERS_SQL
+from shopstream.plans.sales import SALE_DETAIL_CTE
 from shopstream.sources import tables
 from shopstream.storage import run_folder
 from shopstream.streaming import jobs
@@ -139,3 +142,25 @@ def batch_preview(spark: SparkSession, data_dir: str, root: str | None = None, n
     like = changes.order_change_messages(tables.db_changes(spark, data_dir))
     return jobs.preview_table(spark, root, like.schema)
 
+
+
+# DuckDB statements that state the final tables of the streaming jobs, over the input
+# tables registered as views under their own names: each equals its batch result.
+
+TOPIC_READ_SQL = """
+SELECT log_seq, recv_ts, body AS value FROM app_logs"""
+
+DAU_STREAM_SQL = FIRST_STARTUPS_SQL
+
+ORDER_STREAM_SQL = "WITH " + HEADERS_SQL + """
+SELECT * EXCLUDE (change_seq, row_index, arrival_ts) FROM order_table"""
+
+FACT_UPSERT_SQL = "WITH " + HEADERS_SQL + """
+SELECT id, create_date, create_hour, user_id, total_amount, change_seq FROM order_table"""
+
+SALE_DETAIL_STREAM_SQL = "WITH " + SALE_DETAIL_CTE + """
+SELECT order_id || '_' || order_detail_id AS id, * EXCLUDE (birthday) FROM sale"""
+
+COUPON_ALERT_STREAM_SQL = ALERTS_PER_MINUTE_SQL
+
+DOCUMENT_APPEND_SQL = ALERT_LOG_SQL

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from shopstream.plans import alerts, dashboard, logs, orders, sales
+from shopstream.plans import alerts, dashboard, logs, orders, sales, streams
 
 from oracle import diff, duckdb_rows
 
@@ -51,6 +51,15 @@ CASES = {
     "coupon_alerts": (alerts.coupon_alerts, alerts.COUPON_ALERTS_SQL),
     "alerts_per_minute": (alerts.alerts_per_minute, alerts.ALERTS_PER_MINUTE_SQL),
     "alert_log": (alerts.alert_log, alerts.ALERT_LOG_SQL),
+    "dashboard_requests_totals": (dashboard.dashboard_requests_totals, dashboard.DASHBOARD_REQUESTS_TOTALS_SQL),
+    "dashboard_requests_hourly": (dashboard.dashboard_requests_hourly, dashboard.DASHBOARD_REQUESTS_HOURLY_SQL),
+    "topic_read": (streams.topic_read, streams.TOPIC_READ_SQL),
+    "dau_stream": (streams.dau_stream, streams.DAU_STREAM_SQL),
+    "order_stream": (streams.order_stream, streams.ORDER_STREAM_SQL),
+    "fact_upsert": (streams.fact_upsert, streams.FACT_UPSERT_SQL),
+    "sale_detail_stream": (streams.sale_detail_stream, streams.SALE_DETAIL_STREAM_SQL),
+    "coupon_alert_stream": (streams.coupon_alert_stream, streams.COUPON_ALERT_STREAM_SQL),
+    "document_append": (streams.document_append, streams.DOCUMENT_APPEND_SQL),
 }
 
 
