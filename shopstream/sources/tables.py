@@ -104,3 +104,25 @@ def topic_stream(
         .load()
         .selectExpr("CAST(value AS STRING) AS value", "timestamp AS arrival_ts", "topic")
     )
+
+
+def user_table_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str = "user_info",
+    num_partitions: int = 64,
+    lower_id: int | None = None,
+    upper_id: int | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read the whole user table over JDBC, split into ``num_partitions`` id ranges so
+    that executors read it in parallel instead of one connection pulling every row.
+    Without bounds the whole table is read by one task.  The result has the columns of
+    ``schemas.USER_INFO``."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if lower_id is not None and upper_id is not None:
+        reader = (reader.option("partitionColumn", "id").option("lowerBound", lower_id)
+                  .option("upperBound", upper_id).option("numPartitions", num_partitions))
+    return reader.load().select(*[f.name for f in schemas.USER_INFO.fields])

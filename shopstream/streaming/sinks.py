@@ -99,3 +99,11 @@ def write_text_batch(df: DataFrame, path: str, partition_by: str, batch_id: int)
 def preview(df: DataFrame, n: int = 1000) -> None:
     """Print the first ``n`` rows of a micro-batch for inspection."""
     df.show(n, truncate=False)
+
+
+def publish_to_kafka(df: DataFrame, bootstrap_servers: str) -> None:
+    """Publish rows ``(topic, value)`` to their topics, without keys, in one batch write.
+    Needs Spark's Kafka connector on the cluster; inside ``foreachBatch`` this is the
+    topic sink of the collector and change-reader jobs."""
+    (df.select("topic", F.col("value").cast("string").alias("value"))
+       .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())

@@ -1,4 +1,4 @@
-"""Builders of small input frames for tests."""
+"""Builders of small input frames for tests.  Every row they build is made up."""
 
 from __future__ import annotations
 

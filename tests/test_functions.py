@@ -40,7 +40,7 @@ def test_plain_decimal(spark):
 def test_age_in_365_day_years(spark):
     got = one_col(spark, ["2000-07-20", "2000-07-21", "0000-00-00", "1990/5/3", "2001-02-30", None,
                           "2021-07-15", "2022-07-16"], lambda c: age_in_365_day_years(c, "2020-07-15"))
-    # A birthday after the reference day gives a negative age, truncated toward zero.
+    # A birthday after the as-of day gives a negative age, truncated toward zero.
     assert got == [20, 19, None, None, None, None, -1, -2]
 
 

@@ -131,3 +131,15 @@ def test_fact_upsert_and_alert_log(spark, sf_small):
     log = streams.document_append(spark, sf_small, tempfile.mkdtemp(prefix="alog-"))
     assert log.count() == alerts.coupon_alerts(
         logs.event_rows(logs.parse_logs(tables.app_logs(spark, sf_small)))).count()
+
+
+def test_compaction_keeps_the_latest_rows(spark):
+    root = tempfile.mkdtemp(prefix="compact-")
+    table = KeyedTable(os.path.join(root, "t"), ("id",), (F.col("v").desc(),), "day")
+    schema = spark.createDataFrame([], "id string, v int, day string").schema
+    for batch, rows in enumerate([[("a", 1, "d1")], [("a", 3, "d1"), ("b", 2, "d2")], [("a", 2, "d1")]]):
+        table.write_batch(spark.createDataFrame(rows, schema), batch)
+    compacted = table.compact(spark, schema, os.path.join(root, "t2"))
+    got = sorted((r.id, r.v, r.day) for r in compacted.read(spark, schema).collect())
+    assert got == [("a", 3, "d1"), ("b", 2, "d2")]
+    assert spark.read.schema(schema).parquet(compacted.path).count() == 2
