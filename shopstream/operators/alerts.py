@@ -85,8 +85,9 @@ def coupon_alerts(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
     """Windows with at least ``min_accounts`` coupon accounts and no click, with their
     evidence and ``ts``, the window end in epoch milliseconds.
 
-    Events are read and aggregated into panes once; every later step reads the pane
-    aggregation's shuffle output, which Spark reuses:
+    Events are read and aggregated into panes once, and the panes are checkpointed to
+    the session's checkpoint directory: each later step needs different pane columns,
+    and without the checkpoint every step would read and parse the logs again.
 
     1. candidates: each pane's coupon accounts are copied into its 50 windows and
        counted per window, a plain hash aggregation with a map-side step;
@@ -95,7 +96,7 @@ def coupon_alerts(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
     3. evidence: only panes of surviving windows are merged into window profiles.
     """
     n = _panes_per_window(window_ms, slide_ms)
-    panes = pane_summary(events, slide_ms)
+    panes = pane_summary(events, slide_ms).checkpoint(eager=True)
     claims = panes.where(F.size("uids") > 0).select("mid", "pane", F.explode("uids").alias("uid"))
     candidates = _to_windows(claims, n).groupBy("mid", "k").agg(
         F.count_distinct("uid").alias("n_accounts")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import alerts, logs
 from shopstream.plans.logs import PARSED_LOGS_SQL, parsed_logs
+from shopstream.storage import ensure_checkpoint_dir
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,7 @@ def device_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coupon_alerts(spark: SparkSession, data_dir: str, min_accounts: int = alerts.MIN_ACCOUNTS) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return alerts.coupon_alerts(_events(spark, data_dir), min_accounts)
 
 
