@@ -33,10 +33,14 @@ def first_startups(startups: DataFrame) -> DataFrame:
     )
 
 
-def unseen_devices(startups: DataFrame, cutoff_ms: int) -> DataFrame:
+def unseen_devices(startups: DataFrame, cutoff_ms: int, earlier: DataFrame | None = None) -> DataFrame:
     """Start-ups received at or after ``cutoff_ms`` whose ``(logDate, mid)`` was not seen
-    in start-ups received before it; several of one device and day all remain."""
-    seen = startups.where(F.col("ts") < cutoff_ms).select("logDate", "mid").distinct()
+    in start-ups received before it; several of one device and day all remain.
+
+    ``earlier`` may supply the start-ups received before the cutoff separately (each
+    side then reads only its own time range); by default both come from ``startups``."""
+    earlier = startups if earlier is None else earlier
+    seen = earlier.where(F.col("ts") < cutoff_ms).select("logDate", "mid").distinct()
     fresh = startups.where(F.col("ts") >= cutoff_ms)
     return fresh.join(seen, ["logDate", "mid"], "left_anti").select(
         "log_seq", "mid", "uid", "ts", "logDate", "logHour"

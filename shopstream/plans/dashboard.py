@@ -40,10 +40,13 @@ def _headline_rows(dau: F.Column, new_mid: F.Column, amount: F.Column) -> F.Colu
 def daily_totals(spark: SparkSession, data_dir: str, date: str = defaults.DAY) -> DataFrame:
     """``(seq, id, name, value)``: DAU, new devices and order amount of ``date``."""
     check_date(date)
-    dau = activity.dau_total(logs.startup_rows(parsed_logs(spark, data_dir, day=date)), date)
-    new = activity.new_devices(logs.startup_rows(parsed_logs(spark, data_dir)), date)
+    # New devices need every device's whole history, so the logs are read once in full
+    # and both device figures come from the same per-(day, device) aggregation.
+    act = activity.daily_activity(_startups(spark, data_dir)).where(F.col("day") == date)
+    dau_new = act.agg(F.coalesce(F.sum("dau"), F.lit(0)).alias("dau"),
+                      F.coalesce(F.sum("new_mid"), F.lit(0)).alias("new_mid"))
     amount = orders.revenue_total(order_table(spark, data_dir), date)
-    one = dau.join(new, "date").join(amount, "date")
+    one = dau_new.crossJoin(amount)
     return one.select(F.inline(_headline_rows(F.col("dau"), F.col("new_mid"), F.col("order_amount"))))
 
 

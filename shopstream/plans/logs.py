@@ -58,8 +58,16 @@ def first_startups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_devices(spark: SparkSession, data_dir: str, cutoff: str = defaults.UNSEEN_CUTOFF) -> DataFrame:
-    cutoff_ms = int(_dt.datetime.fromisoformat(cutoff).replace(tzinfo=_dt.timezone.utc).timestamp() * 1000)
-    return activity.unseen_devices(logs.startup_logs(parsed_logs(spark, data_dir)), cutoff_ms)
+    """Incremental DAU load: start-ups received from ``cutoff`` (UTC) on, minus devices
+    already seen that day.  The cutoff becomes a ``recv_ts`` range on each side, so the
+    two scans read only their own time ranges."""
+    instant = _dt.datetime.fromisoformat(cutoff).replace(tzinfo=_dt.timezone.utc)
+    cutoff_ms = int(instant.timestamp() * 1000)
+    raw = tables.app_logs(spark, data_dir)
+    cut = F.lit(instant).cast("timestamp")
+    fresh = logs.startup_logs(logs.parse_logs(tables.balanced(raw.where(F.col("recv_ts") >= cut))))
+    earlier = logs.startup_rows(logs.parse_logs(tables.balanced(raw.where(F.col("recv_ts") < cut))))
+    return activity.unseen_devices(fresh, cutoff_ms, earlier)
 
 
 def dau_total(spark: SparkSession, data_dir: str, date: str = defaults.DAY) -> DataFrame:
