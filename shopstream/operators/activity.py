@@ -108,3 +108,15 @@ def hourly_activity(startups: DataFrame, tz: str = "UTC") -> DataFrame:
     return per_day.groupBy(
         F.col("logDate").alias("day"), hour_of(F.col("first_ts"), tz).alias("hour")
     ).agg(F.count("*").alias("dau_first"))
+
+
+SLICES = ("channel", "version", "area", "os", "appId")
+
+
+def dau_by(firsts: DataFrame, dimension: str = "channel") -> DataFrame:
+    """``(logDate, <dimension>, dau)``: active devices per day split by an attribute of
+    the device's first start-up that day (channel, version, area, os or app).  Each
+    device counts once per day, under the value of its first start-up."""
+    if dimension not in SLICES:
+        raise ValueError(f"dimension must be one of {SLICES}")
+    return firsts.groupBy("logDate", dimension).agg(F.count("*").alias("dau"))

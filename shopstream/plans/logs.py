@@ -83,6 +83,11 @@ def new_devices(spark: SparkSession, data_dir: str, date: str = defaults.DAY) ->
     return activity.new_devices(logs.startup_rows(parsed_logs(spark, data_dir)), date)
 
 
+def dau_by_channel(spark: SparkSession, data_dir: str, dimension: str = "channel") -> DataFrame:
+    """Daily active devices per channel (or another start-up attribute)."""
+    return activity.dau_by(first_startups(spark, data_dir), dimension)
+
+
 def dau_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.dau_approx(logs.startup_rows(parsed_logs(spark, data_dir)))
 
@@ -166,3 +171,9 @@ NEW_DEVICES_SQL = "WITH " + STARTUPS_SQL + """,
 first_day AS (SELECT mid, min(logDate) AS d FROM startups GROUP BY mid)
 SELECT '2026-05-07' AS date, CAST(count(*) FILTER (WHERE d = '2026-05-07') AS BIGINT) AS new_mid
 FROM first_day"""
+
+DAU_BY_CHANNEL_SQL = "WITH " + STARTUPS_SQL + """,
+firsts AS (
+  SELECT * FROM startups QUALIFY row_number() OVER (PARTITION BY mid, logDate ORDER BY ts, log_seq) = 1
+)
+SELECT logDate, channel, CAST(count(*) AS BIGINT) AS dau FROM firsts GROUP BY logDate, channel"""
