@@ -169,3 +169,34 @@ SELECT id AS order_detail_id,
   coalesce(regexp_extract_all(regexp_replace(lower(sku_name), '(\\p{Han})', ' \\1 ', 'g'),
                               '[\\p{L}\\p{N}]+'), []) AS tokens
 FROM latest_lines"""
+
+# A flat JSON object of an after image: one key per name (the later pair wins), every
+# value as JSON text or null.
+_IMAGE_JSON_SQL = ("to_json(map_from_entries(list_filter(rc.after, lambda x, i: x.name IS NOT NULL AND "
+                   "NOT list_contains(list_transform(rc.after[i + 1:], lambda y: y.name), x.name))))")
+
+_ALL_ROWS_SQL = ENTRIES_SQL + """,
+all_rows AS (
+  SELECT change_seq, arrival_ts, database, table_name, event_type, unnest(row_changes) AS rc,
+         unnest(generate_series(0, len(row_changes) - 1)) AS row_index
+  FROM entries WHERE entry_type = 'ROWDATA' AND len(row_changes) > 0
+)"""
+
+FLATTEN_CHANGES_SQL = "WITH " + _ALL_ROWS_SQL + """
+SELECT change_seq, CAST(row_index AS INTEGER) AS row_index, database, table_name, event_type,
+       """ + _IMAGE_JSON_SQL + """ AS value
+FROM all_rows WHERE rc.after IS NOT NULL"""
+
+ROUTE_USER_CHANGES_SQL = "WITH " + _ALL_ROWS_SQL + """
+SELECT 'topic_user_info' AS topic, change_seq, CAST(row_index AS INTEGER) AS row_index, event_type,
+       """ + _IMAGE_JSON_SQL + """ AS value
+FROM all_rows
+WHERE database = 'shop_rt' AND table_name = 'user_info' AND event_type IN ('INSERT', 'UPDATE')
+  AND rc.after IS NOT NULL"""
+
+ORDER_CHANGE_CAPTURE_SQL = "WITH " + _ALL_ROWS_SQL + """
+SELECT CASE table_name WHEN 'order_info' THEN 'topic_order_info' ELSE 'topic_order_detail' END AS topic,
+       change_seq, CAST(row_index AS INTEGER) AS row_index, arrival_ts, """ + _IMAGE_JSON_SQL + """ AS value
+FROM all_rows
+WHERE database = 'shop_rt' AND event_type = 'INSERT' AND table_name IN ('order_info', 'order_detail')
+  AND rc.after IS NOT NULL"""

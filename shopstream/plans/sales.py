@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.dates import strict_date
 from shopstream.operators import joins, orders, sales, search, users
 from shopstream.plans import defaults
-from shopstream.plans.orders import HEADERS_SQL, LINES_SQL, latest_lines, order_table
+from shopstream.plans.orders import ENTRIES_SQL, HEADERS_SQL, LINES_SQL, latest_lines, order_table
 from shopstream.sources import tables
 from shopstream.storage import ensure_checkpoint_dir, run_folder
 
@@ -301,3 +301,45 @@ SEARCH_PAGE_SQL = SEARCH_RANKED_SQL.replace(
     "SELECT CAST(row_number() OVER", "SELECT * FROM (SELECT CAST(row_number() OVER", 1) + """) r
 JOIN (SELECT * EXCLUDE (birthday, sku_name) FROM sale WHERE dt = '2026-05-07') s USING (order_id, order_detail_id)
 WHERE rank > 0 AND rank <= 10"""
+
+_USER_COLS = ("login_name", "nick_name", "name", "phone_num", "email", "user_level", "birthday", "gender")
+
+USER_DIMENSION_MERGE_SQL = "WITH " + ENTRIES_SQL + """,
+imgs AS (
+  SELECT change_seq, row_index, kind, rc,
+         TRY_CAST(coalesce(list_filter(rc.after, lambda x: x.name = 'id')[-1].value,
+                           list_filter(rc.before, lambda x: x.name = 'id')[-1].value) AS BIGINT) AS id
+  FROM (
+    SELECT change_seq, event_type AS kind, unnest(row_changes) AS rc,
+           unnest(generate_series(0, len(row_changes) - 1)) AS row_index
+    FROM entries
+    WHERE database = 'shop_rt' AND entry_type = 'ROWDATA' AND table_name = 'user_info'
+      AND event_type IN ('INSERT', 'UPDATE', 'DELETE') AND len(row_changes) > 0
+  )
+),
+per_id AS (
+  SELECT id,
+    max(CASE WHEN kind = 'DELETE' THEN change_seq * 1000000 + row_index END) AS last_delete,
+    max(CASE WHEN kind = 'INSERT' THEN change_seq * 1000000 + row_index END) AS last_insert
+  FROM imgs WHERE id IS NOT NULL GROUP BY id
+),
+pairs AS (
+  SELECT i.id, i.change_seq * 1000000 + i.row_index AS pos, unnest(i.rc.after) AS kv
+  FROM imgs i WHERE i.id IS NOT NULL AND i.kind <> 'DELETE'
+),
+after_delete AS (
+  SELECT p.id, p.pos, p.kv.name AS col, p.kv.value AS v
+  FROM pairs p JOIN per_id d USING (id)
+  WHERE d.last_delete IS NULL OR p.pos > d.last_delete
+),
+latest AS (
+  SELECT id, """ + ",\n         ".join(
+    f"bool_or(col = '{c}') AS has_{c}, arg_max(v, pos) FILTER (WHERE col = '{c}') AS v_{c}" for c in _USER_COLS) + """
+  FROM after_delete GROUP BY id
+),
+ids AS (SELECT id FROM user_info UNION SELECT id FROM per_id)
+SELECT ids.id, """ + ",\n       ".join(
+    f"CASE WHEN coalesce(l.has_{c}, false) THEN l.v_{c} WHEN d.last_delete IS NULL THEN u.{c} END AS {c}"
+    for c in _USER_COLS) + """
+FROM ids LEFT JOIN user_info u USING (id) LEFT JOIN per_id d USING (id) LEFT JOIN latest l USING (id)
+WHERE d.last_delete IS NULL OR (d.last_insert IS NOT NULL AND d.last_insert > d.last_delete)"""

@@ -22,6 +22,10 @@ CASES = {
     "dau_by_channel": (logs.dau_by_channel, logs.DAU_BY_CHANNEL_SQL),
     "change_log_scan": (orders.change_log_scan, orders.CHANGE_LOG_SCAN_SQL),
     "route_order_inserts": (orders.route_order_inserts, orders.ROUTE_ORDER_INSERTS_SQL),
+    "flatten_changes": (orders.flatten_changes, orders.FLATTEN_CHANGES_SQL),
+    "route_user_changes": (orders.route_user_changes, orders.ROUTE_USER_CHANGES_SQL),
+    "order_change_capture": (streams.order_change_capture, orders.ORDER_CHANGE_CAPTURE_SQL),
+    "user_dimension_merge": (sales.user_dimension_merge, sales.USER_DIMENSION_MERGE_SQL),
     "order_headers": (orders.order_headers, orders.ORDER_HEADERS_SQL),
     "order_lines": (orders.order_lines, orders.ORDER_LINES_SQL),
     "clean_orders": (orders.clean_orders, orders.CLEAN_ORDERS_SQL),
