@@ -79,8 +79,8 @@ def enrich_users(pairs: DataFrame, users: DataFrame) -> DataFrame:
     return pairs.join(u, pairs["user_id"] == u["_uid"], "inner").drop("_uid")
 
 
-def sale_detail(enriched: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The wide sale-detail row of each enriched pair."""
+def sale_detail(enriched: DataFrame, as_of: str = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The wide sale-detail row of each enriched pair, plus the columns in ``keep``."""
     return enriched.select(
         "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
         "user_gender",
@@ -89,6 +89,7 @@ def sale_detail(enriched: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         plain_decimal(F.col("order_price"), "double").alias("sku_price"),
         "sku_name",
         slice_text(F.col("create_time"), 1, 10).alias("dt"),
+        *keep,
     )
 
 

@@ -218,14 +218,11 @@ def start_sale_detail_stream(change_stream: DataFrame, read_users: Callable[[],
     table = sale_keyed_table(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is used once, so the stateful join runs once per batch.
         dim = users.user_dimension(read_users())
-        rows = sales.enrich_users(batch, dim)
-        detail = sales.sale_detail(rows, as_of).withColumns({
-            "id": F.concat_ws("_", "order_id", "order_detail_id"),
-        })
-        keys = rows.select("order_id", "order_detail_id", "o_seq", "o_idx", "l_seq", "l_idx")
-        table.write_batch(detail.join(keys, ["order_id", "order_detail_id"]).dropDuplicates(
-            ["order_id", "order_detail_id", "o_seq", "o_idx", "l_seq", "l_idx"]), batch_id)
+        detail = sales.sale_detail(sales.enrich_users(batch, dim), as_of,
+                                   keep=("o_seq", "o_idx", "l_seq", "l_idx"))
+        table.write_batch(detail.withColumn("id", F.concat_ws("_", "order_id", "order_detail_id")), batch_id)
 
     return _start(pairs, root, "sale_detail_stream", process, trigger)
 
