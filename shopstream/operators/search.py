@@ -72,10 +72,12 @@ def bm25_scores(sales: DataFrame, searches: DataFrame) -> DataFrame:
     ).withColumn("dl", F.size("toks"))
     stats = coll.groupBy("dt").agg(F.count("*").alias("n_rows"), F.avg("dl").alias("avgdl"))
     wanted = q_terms.select("dt", "t").distinct()
+    # One row per row and distinct wanted token; the term frequency is counted inside
+    # the row's own token array, so no aggregation is needed for it.
     row_terms = (
-        coll.select("dt", *ROW_KEY, "dl", F.explode("toks").alias("t"))
+        coll.select("dt", *ROW_KEY, "dl", "toks", F.explode(F.array_distinct("toks")).alias("t"))
         .join(wanted, ["dt", "t"], "left_semi")
-        .groupBy("dt", *ROW_KEY, "dl", "t").agg(F.count("*").alias("f"))
+        .select("dt", *ROW_KEY, "dl", "t", F.size(F.filter("toks", lambda x: x == F.col("t"))).alias("f"))
     )
     doc_freq = row_terms.groupBy("dt", "t").agg(F.count("*").alias("n_with_t"))
     idf = F.log(1 + (F.col("n_rows") - F.col("n_with_t") + 0.5) / (F.col("n_with_t") + 0.5))
