@@ -36,7 +36,7 @@ def hour_of(ms: Column, tz: str = "UTC") -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
-def day_bounds_utc_micros(date: str, tz: str = "UTC", slack_hours: int = 14) -> tuple[str, str]:
+def day_bounds_utc(date: str, tz: str = "UTC", slack_hours: int = 14) -> tuple[str, str]:
     """A UTC timestamp range, as SQL literals, that surely contains every instant whose
     day in ``tz`` is ``date``.  Used to turn a day predicate into a range predicate on the
     stored timestamp, which Parquet can prune by row-group statistics."""
@@ -53,6 +53,6 @@ def recv_range_for_day(ts: Column, date: str, tz: str = "UTC", last_date: str |
         lo = F.expr(f"timestamp'{date} 00:00:00 UTC'")
         hi = F.expr(f"timestamp'{last_date} 00:00:00 UTC' + INTERVAL 1 DAY")
     else:
-        lo = F.expr(day_bounds_utc_micros(date, tz)[0])
-        hi = F.expr(day_bounds_utc_micros(last_date, tz)[1])
+        lo = F.expr(day_bounds_utc(date, tz)[0])
+        hi = F.expr(day_bounds_utc(last_date, tz)[1])
     return (ts >= lo) & (ts < hi)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.dates import strict_date
-from shopstream.operators import joins, orders, sales, search, users
+from shopstream.operators import joins, sales, search, users
 from shopstream.plans import defaults
 from shopstream.plans.orders import ENTRIES_SQL, HEADERS_SQL, LINES_SQL, latest_lines, order_table
 from shopstream.sources import tables

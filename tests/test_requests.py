@@ -1,6 +1,5 @@
 """Request-log plans answer each request as the single-request reports would."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F

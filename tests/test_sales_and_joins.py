@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from shopstream.operators import joins, orders, sales, users
 
