@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shopstream.functions.dates import check_date
 from shopstream.functions.text import tokens
@@ -216,3 +217,34 @@ def age_bands(matches: DataFrame) -> DataFrame:
         for seq, name in AGE_BANDS
     ])
     return counts.select(F.inline(bands)).select(F.col("seq").cast("int"), "name", F.col("value").cast("bigint"))
+
+
+GENDER_TITLE = "User gender"
+AGE_TITLE = "User age"
+
+
+def sale_report(spark: SparkSession, sales: DataFrame, date: str, keyword: str, page: int, size: int) -> DataFrame:
+    """One-row report of a search: ``total`` matches, ``stats`` (the gender chart and the
+    age-band chart, each a title with ``(name, value)`` options) and ``detail``, the
+    requested page of sale rows in rank order.  Every part is an aggregate of at most
+    one row, or ``size`` rows for the page, so combining them is bounded."""
+    check_page(page, size)
+    matches = keyword_search(sales, date, keyword)
+    total = search_total(matches)
+    gender = gender_split(matches).agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("value")).alias("_k"), F.col("name"), F.col("value")))).alias("_g")).select(
+        F.transform("_g", lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value"))).alias("g"))
+    ages = age_bands(matches).agg(F.sort_array(F.collect_list(F.struct("seq", "name", "value"))).alias("_a")).select(
+        F.transform("_a", lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value"))).alias("a"))
+    rows = search_page(spark, sales, date, keyword, page, size)
+    detail = rows.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("_d")).select(
+        F.transform("_d", lambda x: x.dropFields("rank")).alias("detail"))
+    return total.crossJoin(gender).crossJoin(ages).crossJoin(detail).select(
+        "total",
+        F.array(
+            F.struct(F.lit(GENDER_TITLE).alias("title"), F.coalesce("g", F.array().cast(
+                "array<struct<name:string,value:bigint>>")).alias("options")),
+            F.struct(F.lit(AGE_TITLE).alias("title"), F.col("a").alias("options")),
+        ).alias("stats"),
+        F.coalesce("detail", F.array().cast(ArrayType(rows.drop("rank").schema))).alias("detail"),
+    )

@@ -122,6 +122,14 @@ def age_bands(spark: SparkSession, data_dir: str, date: str = defaults.DAY,
     return search.age_bands(keyword_search(spark, data_dir, date, keyword))
 
 
+def sale_report(spark: SparkSession, data_dir: str, date: str = defaults.DAY, keyword: str = defaults.KEYWORD,
+                page: int = defaults.PAGE, size: int = defaults.PAGE_SIZE) -> DataFrame:
+    """The search report of one request: total, gender and age charts, one page."""
+    search.check_page(page, size)
+    search.single_search(spark, date, keyword)
+    return search.sale_report(spark, day_sales(spark, data_dir, date), date, keyword, page, size)
+
+
 def sale_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged sale_detail request: match count, gender and age charts, and
     the ids of the requested page.

@@ -86,3 +86,17 @@ def test_rank_rows_splits_a_hot_group(spark):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         expected.update({r[2]: i + 1 for i, r in enumerate(mine)})
     assert {r.id: r["rank"] for r in ranked} == expected
+
+
+def test_sale_report_combines_its_parts(spark):
+    sd = sales_frame(spark, [f"lumo item{i % 3}" for i in range(12)] + ["other"])
+    r = search.sale_report(spark, sd, "2026-05-07", "lumo", 2, 5).first()
+    assert r.total == 12
+    gender, ages = r.stats
+    assert gender.title == "User gender" and sorted(map(tuple, gender.options)) == [("F", 6), ("M", 6)]
+    assert [tuple(o) for o in ages.options] == [("under 20", 5), ("20 to 29", 7), ("30 and over", 0)]
+    page = search.search_page(spark, sd, "2026-05-07", "lumo", 2, 5).collect()
+    assert [d.order_detail_id for d in r.detail] == [p.order_detail_id for p in page]
+    assert "rank" not in r.detail[0].asDict()
+    empty = search.sale_report(spark, sd, "2026-05-07", "nothing", 1, 5).first()
+    assert empty.total == 0 and empty.detail == [] and empty.stats[0].options == []
