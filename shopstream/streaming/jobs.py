@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from shopstream.functions import json as js
 from shopstream.functions.time import day_of
 from shopstream.schemas import B, I, L, S, STRINGS, T, struct_of
+from shopstream.sources import tables
 from shopstream.operators import activity, alerts, changes, logs, orders, sales, users
 from shopstream.streaming.sinks import AppendLog, KeyedTable, preview, write_text_batch
 
@@ -77,7 +78,7 @@ def start_log_collect_route(log_stream: DataFrame, root: str, trigger: str = DEF
     rejects = AppendLog(os.path.join(root, "rejects"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = logs.parse_logs(batch).persist()
+        parsed = logs.parse_logs(tables.balanced(batch)).persist()
         stamped = parsed.where(F.col("obj").isNotNull()).select(
             "log_seq", "topic", day_of(F.col("ts")).alias("dt"),
             js.with_field(F.col("obj"), "ts", F.col("ts")).alias("value"),
@@ -128,7 +129,7 @@ def start_dau_stream(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TR
     table = dau_keyed_table(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = activity.first_startups(logs.startup_rows(logs.parse_logs(batch, tz)))
+        firsts = activity.first_startups(logs.startup_rows(logs.parse_logs(tables.balanced(batch), tz)))
         table.write_batch(firsts, batch_id)
 
     return _start(log_stream, root, "dau_stream", process, trigger)
@@ -148,13 +149,13 @@ def order_keyed_table(root: str) -> KeyedTable:
 def start_order_stream(change_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Order job: inserted orders, cleaned and masked, upserted by id into the order table
     partitioned by creation day; the latest insert of an id wins, updates are ignored."""
-    rows = orders.clean_orders(orders.order_headers(change_stream, dedup=False)).where(F.col("id").isNotNull())
     table = order_keyed_table(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
+        headers = orders.order_headers(tables.balanced(batch), dedup=False)
+        table.write_batch(orders.clean_orders(headers).where(F.col("id").isNotNull()), batch_id)
 
-    return _start(rows, root, "order_stream", process, trigger)
+    return _start(change_stream, root, "order_stream", process, trigger)
 
 
 def order_stream_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
