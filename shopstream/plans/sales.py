@@ -351,3 +351,57 @@ SELECT ids.id, """ + ",\n       ".join(
     for c in _USER_COLS) + """
 FROM ids LEFT JOIN user_info u USING (id) LEFT JOIN per_id d USING (id) LEFT JOIN latest l USING (id)
 WHERE d.last_delete IS NULL OR (d.last_insert IS NOT NULL AND d.last_insert > d.last_delete)"""
+
+
+SALE_REPORT_REQUESTS_SQL = "WITH " + SALE_DETAIL_CTE + """,
+req AS (
+  SELECT req_id, """ + strict_date_sql("date_param") + """ AS d, keyword, startpage AS page, size
+  FROM dash_requests WHERE endpoint = 'sale_detail'
+),
+valid AS (
+  SELECT req_id, strftime(d, '%Y-%m-%d') AS dt, keyword, page, size FROM req
+  WHERE d IS NOT NULL AND page >= 1 AND size >= 1
+),
+qk AS (SELECT *, row_number() OVER () AS qkey FROM (SELECT DISTINCT dt, keyword, page, size FROM valid)),
+kw AS (SELECT DISTINCT qkey, dt, unnest(""" + tokens_sql("keyword") + """) AS t FROM qk),
+coll AS (SELECT dt, order_id, order_detail_id, user_gender, user_age, """ + tokens_sql("sku_name") + """ AS toks
+         FROM sale WHERE dt IN (SELECT dt FROM qk)),
+stats AS (SELECT dt, count(*) AS n_rows, avg(len(toks)) AS avgdl FROM coll GROUP BY dt),
+rt AS (SELECT dt, order_id, order_detail_id, dl, t, count(*) AS f
+       FROM (SELECT dt, order_id, order_detail_id, len(toks) AS dl, unnest(toks) AS t FROM coll) GROUP BY ALL),
+dfreq AS (SELECT dt, t, count(*) AS n_with_t FROM rt GROUP BY dt, t),
+scored AS (
+  SELECT kw.qkey, rt.order_id, rt.order_detail_id,
+    sum(ln(1 + (n_rows - n_with_t + 0.5) / (n_with_t + 0.5)) * f * 2.2
+        / (f + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+  FROM kw JOIN rt USING (dt, t) JOIN dfreq USING (dt, t) JOIN stats USING (dt) GROUP BY ALL
+),
+m AS (SELECT s.*, c.user_gender, c.user_age FROM scored s JOIN coll c USING (order_id, order_detail_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY qkey ORDER BY round(score, 6) DESC, order_id, order_detail_id)
+                     AS rank FROM m),
+tot AS (SELECT qkey, count(*) AS total, count(*) FILTER (WHERE user_age < 20) AS b1,
+               count(*) FILTER (WHERE user_age >= 20 AND user_age < 30) AS b2,
+               count(*) FILTER (WHERE user_age >= 30) AS b3 FROM m GROUP BY qkey),
+g AS (SELECT * FROM (SELECT qkey, user_gender AS name, count(*) AS value FROM m
+                     WHERE user_gender IS NOT NULL GROUP BY qkey, user_gender)
+      QUALIFY row_number() OVER (PARTITION BY qkey ORDER BY value DESC, name) <= 2),
+gl AS (SELECT qkey, list({'name': name, 'value': CAST(value AS BIGINT)} ORDER BY value DESC, name) AS gender
+       FROM g GROUP BY qkey),
+pg AS (SELECT r.qkey, list({'order_id': r.order_id, 'order_detail_id': r.order_detail_id} ORDER BY r.rank) AS ids
+       FROM ranked r JOIN qk USING (qkey) WHERE r.rank > (qk.page - 1) * qk.size AND r.rank <= qk.page * qk.size
+       GROUP BY r.qkey)
+SELECT r.req_id,
+  CASE WHEN v.req_id IS NOT NULL THEN CAST(coalesce(tot.total, 0) AS BIGINT) END AS total,
+  CASE WHEN v.req_id IS NOT NULL AND gl.gender IS NOT NULL THEN gl.gender
+       ELSE CAST([] AS STRUCT(name VARCHAR, value BIGINT)[]) END AS gender,
+  CASE WHEN v.req_id IS NOT NULL THEN [CAST(coalesce(tot.b1, 0) AS BIGINT), CAST(coalesce(tot.b2, 0) AS BIGINT),
+                                       CAST(coalesce(tot.b3, 0) AS BIGINT)]
+       ELSE CAST([] AS BIGINT[]) END AS age_bands,
+  CASE WHEN v.req_id IS NOT NULL AND pg.ids IS NOT NULL THEN pg.ids
+       ELSE CAST([] AS STRUCT(order_id VARCHAR, order_detail_id VARCHAR)[]) END AS detail_ids
+FROM req r
+LEFT JOIN valid v USING (req_id)
+LEFT JOIN qk ON qk.dt = v.dt AND qk.keyword IS NOT DISTINCT FROM v.keyword AND qk.page = v.page AND qk.size = v.size
+LEFT JOIN tot ON tot.qkey = qk.qkey
+LEFT JOIN gl ON gl.qkey = qk.qkey
+LEFT JOIN pg ON pg.qkey = qk.qkey"""

@@ -52,6 +52,7 @@ CASES = {
     "terms_facet": (sales.terms_facet, sales.TERMS_FACET_SQL),
     "gender_split": (sales.gender_split, sales.GENDER_SPLIT_SQL),
     "age_bands": (sales.age_bands, sales.AGE_BANDS_SQL),
+    "sale_report_requests": (sales.sale_report_requests, sales.SALE_REPORT_REQUESTS_SQL),
     "device_window_profile": (alerts.device_window_profile, alerts.DEVICE_WINDOW_PROFILE_SQL),
     "coupon_alerts": (alerts.coupon_alerts, alerts.COUPON_ALERTS_SQL),
     "alerts_per_minute": (alerts.alerts_per_minute, alerts.ALERTS_PER_MINUTE_SQL),
