@@ -1,6 +1,7 @@
 """Streaming jobs: over several micro-batches they end where the batch plans are, and a
 restart or a replayed batch changes nothing."""
 
+import json
 import os
 import tempfile
 import time
@@ -105,8 +106,12 @@ def test_log_collect_route_equals_batch(spark, split_dir):
     routed = jobs.routed_logs_table(spark, root)
     assert routed.count() == routed.select("log_seq").distinct().count()
     assert multiset(routed.select("log_seq", "topic").collect()) == multiset(logs.route_logs(parsed).collect())
+    stamped = {r.log_seq: json.loads(r.value) for r in logs.stamp_logs(parsed).collect()}
+    assert {r.log_seq: json.loads(r.value) for r in routed.collect()} == stamped
     archived = jobs.archive_table(spark, root)
     assert archived.count() == logs.archive_lines(parsed).count()
+    assert sorted(json.dumps(json.loads(r.line), sort_keys=True) for r in archived.collect()) == \
+        sorted(json.dumps(v, sort_keys=True) for v in stamped.values())
     rejects = jobs.rejects_table(spark, root)
     assert {r.reason for r in rejects.collect()} <= {"unparseable"}
 
