@@ -22,7 +22,7 @@ from shopstream.functions.time import day_of
 from shopstream.schemas import B, I, L, S, STRINGS, T, struct_of
 from shopstream.sources import tables
 from shopstream.operators import activity, alerts, changes, logs, orders, sales, users
-from shopstream.streaming.sinks import AppendLog, KeyedTable, preview, write_text_batch
+from shopstream.streaming.sinks import AppendLog, KeyedTable, preview, read_parquet_or_empty, write_text_batch
 
 DEFAULT_TRIGGER = "3 seconds"
 AVAILABLE_NOW = "available_now"
@@ -59,7 +59,7 @@ def start_topic_read(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TR
 
 
 def topic_read_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(MESSAGES).parquet(os.path.join(root, "messages"))
+    return read_parquet_or_empty(spark, MESSAGES, os.path.join(root, "messages"))
 
 
 ROUTED = struct_of(("log_seq", L), ("dt", S), ("value", S), ("topic", S))
@@ -97,7 +97,7 @@ def start_log_collect_route(log_stream: DataFrame, root: str, trigger: str = DEF
 
 def routed_logs_table(spark: SparkSession, root: str) -> DataFrame:
     """``(log_seq, topic, dt, value)`` of everything published to the two topics."""
-    return spark.read.schema(ROUTED).parquet(os.path.join(root, "topics")).select("log_seq", "topic", "dt", "value")
+    return read_parquet_or_empty(spark, ROUTED, os.path.join(root, "topics")).select("log_seq", "topic", "dt", "value")
 
 
 def archive_table(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +183,7 @@ def start_order_change_capture(change_stream: DataFrame, root: str, trigger: str
 
 
 def order_messages_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(MESSAGES_OUT).parquet(os.path.join(root, "topics")).select(
+    return read_parquet_or_empty(spark, MESSAGES_OUT, os.path.join(root, "topics")).select(
         "topic", "change_seq", "row_index", "arrival_ts", "value")
 
 

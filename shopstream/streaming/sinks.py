@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -22,6 +23,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COL = "batch_id"
 
 
+def read_parquet_or_empty(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Read a sink's Parquet folder with its declared schema; a sink that no batch has
+    written yet (an empty input) reads as an empty table."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).format(fmt).save(path))
@@ -54,7 +66,7 @@ class KeyedTable:
     def read(self, spark: SparkSession, schema: StructType, where: Column | None = None) -> DataFrame:
         """Latest row per key.  ``schema`` is the written schema (batch id excluded)."""
         full = StructType(schema.fields + [_batch_field()])
-        rows = spark.read.schema(full).parquet(self.path)
+        rows = read_parquet_or_empty(spark, full, self.path)
         w = Window.partitionBy(*self.keys).orderBy(*self.order)
         latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
         if where is not None:
@@ -86,7 +98,7 @@ class AppendLog:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         full = StructType(schema.fields + [_batch_field()])
-        return spark.read.schema(full).parquet(self.path).drop(BATCH_COL)
+        return read_parquet_or_empty(spark, full, self.path).drop(BATCH_COL)
 
 
 def write_text_batch(df: DataFrame, path: str, partition_by: str, batch_id: int) -> None:

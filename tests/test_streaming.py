@@ -148,3 +148,13 @@ def test_compaction_keeps_the_latest_rows(spark):
     got = sorted((r.id, r.v, r.day) for r in compacted.read(spark, schema).collect())
     assert got == [("a", 3, "d1"), ("b", 2, "d2")]
     assert spark.read.schema(schema).parquet(compacted.path).count() == 2
+
+
+def test_jobs_on_an_empty_stream(spark):
+    empty = tempfile.mkdtemp(prefix="empty-")
+    root = tempfile.mkdtemp(prefix="empty-dau-")
+    stream = spark.readStream.schema(tables.TABLE_SCHEMAS["app_logs"]).parquet(empty)
+    run(jobs.start_dau_stream, stream, root)
+    like = activity.first_startups(logs.startup_rows(logs.parse_logs(
+        spark.createDataFrame([], tables.TABLE_SCHEMAS["app_logs"]))))
+    assert jobs.dau_table(spark, root, like.schema).count() == 0
