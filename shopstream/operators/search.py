@@ -1,10 +1,11 @@
 """Keyword search over sale details: tokens, matching, BM25 ranking, paging, facets.
 
-Matching and scoring are set-based so that many searches run as one job: a search
-is a row ``(qkey, dt, keyword)``; its distinct keyword tokens are exploded and
-joined to the exploded tokens of that day's sale rows.  Term statistics (rows per
-token, rows and mean length per day) are aggregations, computed once per day and
-token however many searches share them.
+Many searches (a request log) run as one set-based job: a search is a row
+``(qkey, dt, keyword)``; its distinct keyword tokens are exploded and joined to the
+distinct tokens of that day's sale rows.  Term statistics (rows per token, rows and
+mean length per day) are aggregations, computed once per day and token however many
+searches share them.  A single search, whose few tokens are known, scores rows with
+per-token column expressions and one global aggregation instead (``bm25_single``).
 
 Scoring is BM25 (Robertson and Zaragoza, 2009) with k1 = 1.2 and b = 0.75 and
 idf = ln(1 + (N - n + 0.5) / (n + 0.5)), N and the mean length taken over the

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.dates import strict_date
+from shopstream.functions.dates import check_date, strict_date
 from shopstream.operators import joins, sales, search, users
 from shopstream.plans import defaults
 from shopstream.plans.orders import ENTRIES_SQL, HEADERS_SQL, LINES_SQL, latest_lines, order_table
@@ -96,14 +96,14 @@ def day_sales(spark: SparkSession, data_dir: str, days: DataFrame | str) -> Data
 
 def search_ranked(spark: SparkSession, data_dir: str, date: str = defaults.DAY,
                   keyword: str = defaults.KEYWORD) -> DataFrame:
-    search.single_search(spark, date, keyword)
+    check_date(date)
     return search.search_ranked(spark, day_sales(spark, data_dir, date), date, keyword)
 
 
 def search_page(spark: SparkSession, data_dir: str, date: str = defaults.DAY, keyword: str = defaults.KEYWORD,
                 page: int = defaults.PAGE, size: int = defaults.PAGE_SIZE) -> DataFrame:
     search.check_page(page, size)
-    search.single_search(spark, date, keyword)
+    check_date(date)
     return search.search_page(spark, day_sales(spark, data_dir, date), date, keyword, page, size)
 
 
@@ -126,7 +126,7 @@ def sale_report(spark: SparkSession, data_dir: str, date: str = defaults.DAY, ke
                 page: int = defaults.PAGE, size: int = defaults.PAGE_SIZE) -> DataFrame:
     """The search report of one request: total, gender and age charts, one page."""
     search.check_page(page, size)
-    search.single_search(spark, date, keyword)
+    check_date(date)
     return search.sale_report(spark, day_sales(spark, data_dir, date), date, keyword, page, size)
 
 
