@@ -158,3 +158,18 @@ def test_jobs_on_an_empty_stream(spark):
     like = activity.first_startups(logs.startup_rows(logs.parse_logs(
         spark.createDataFrame([], tables.TABLE_SCHEMAS["app_logs"]))))
     assert jobs.dau_table(spark, root, like.schema).count() == 0
+
+
+def test_topic_read_and_collector_resume_without_repeats(spark, split_dir):
+    root = tempfile.mkdtemp(prefix="topic-")
+    for _ in range(2):
+        run(jobs.start_topic_read, tables.stream_input(spark, split_dir, "app_logs", max_files_per_trigger=1), root)
+    messages = jobs.topic_read_table(spark, root)
+    raw = tables.app_logs(spark, split_dir)
+    assert multiset(messages.collect()) == multiset(raw.select("log_seq", "recv_ts", F.col("body").alias("value")).collect())
+    root2 = tempfile.mkdtemp(prefix="collect2-")
+    for _ in range(2):
+        run(jobs.start_log_collect_route,
+            tables.stream_input(spark, split_dir, "app_logs", max_files_per_trigger=1), root2)
+    routed = jobs.routed_logs_table(spark, root2)
+    assert routed.count() == routed.select("log_seq").distinct().count()
