@@ -160,8 +160,19 @@ def sale_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                              "value"))).alias("_g"))
     gender = gender.select("qkey", F.transform("_g", lambda x: F.struct(x["name"].alias("name"),
                                                                          x["value"].alias("value"))).alias("gender"))
-    # Requested page: ranks are numbered without sending a whole search to one task.
-    ranked = search.rank_scored(scored).join(searches.select("qkey", "page", "size"), "qkey")
+    # Requested page.  When the deepest page end of all searches is within the top-k
+    # bound, each search keeps only that many best rows (Spark cuts every group to that
+    # limit in each task before the shuffle); otherwise ranks are numbered without
+    # sending a whole search to one task.
+    deepest = searches.agg(F.max(F.col("page") * F.col("size"))).first()[0] or 0
+    if deepest <= search.TOP_K_BOUND:
+        order = [F.round("score", search.SCORE_DECIMALS).desc(), F.col("order_id").asc(),
+                 F.col("order_detail_id").asc()]
+        ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("qkey").orderBy(*order)))
+        ranked = ranked.where(F.col("rank") <= int(deepest))
+    else:
+        ranked = search.rank_scored(scored)
+    ranked = ranked.join(searches.select("qkey", "page", "size"), "qkey")
     lo, hi = search.page_bounds(F.col("page"), F.col("size"))
     page = ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi)).groupBy("qkey").agg(
         F.sort_array(F.collect_list(F.struct("rank", *search.ROW_KEY))).alias("_p"))
