@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopstream.functions.dates import check_date
+
 MILLIS_PER_DAY = 86_400_000
 MILLIS_PER_HOUR = 3_600_000
 
@@ -47,8 +49,10 @@ def day_bounds_utc(date: str, tz: str = "UTC", slack_hours: int = 14) -> tuple[s
 
 def recv_range_for_day(ts: Column, date: str, tz: str = "UTC", last_date: str | None = None) -> Column:
     """Range predicate on a TIMESTAMP column covering the local days ``date`` ..
-    ``last_date`` (inclusive; default ``date``) in ``tz``."""
-    last_date = last_date or date
+    ``last_date`` (inclusive; default ``date``) in ``tz``.  Dates must be
+    ``yyyy-MM-dd`` calendar days; anything else raises ``ValueError``."""
+    last_date = check_date(last_date or date)
+    check_date(date)
     if tz.upper() == "UTC":
         lo = F.expr(f"timestamp'{date} 00:00:00 UTC'")
         hi = F.expr(f"timestamp'{last_date} 00:00:00 UTC' + INTERVAL 1 DAY")
