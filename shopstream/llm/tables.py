@@ -1,0 +1,15 @@
+"""Tables that jobs write between their steps, in the session's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shopstream.storage import run_folder
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.  Later steps
+    then neither repeat the work nor depend on files of an executor that may be lost."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
