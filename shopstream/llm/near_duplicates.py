@@ -1,20 +1,18 @@
 """Near-duplicate documents: a Hamming join of MinHash signatures, confirmed on full sets.
 
-A document's set holds its distinct word shingles.  Its signature holds, for each of 80 hash
+A document's set holds its distinct word shingles.  Its signature holds, for each of 98 hash
 functions, 16 bits of the smallest hash.  Two sets of Jaccard similarity s differ in about
-(1 - s) * 80 symbols, so pairs of interest lie within a bounded signature distance.
+(1 - s) * 98 symbols, so pairs of interest lie within a bounded signature distance.
 
-The signature is cut into 16 chunks of 5 symbols.  By the pigeonhole principle a pair that
-differs in at most 31 symbols has a chunk with at most one differing symbol.  Leaving out each
-symbol of a chunk in turn enumerates those errors: such a pair shares at least one of the 80
-keys.  At similarity 0.8 a pair exceeds that distance with a probability below 1 in 10,000.
+The signature is cut into 14 chunks of 7 symbols.  By the pigeonhole principle a pair that
+differs in at most 27 symbols has a chunk with at most one differing symbol.  Leaving out each
+symbol of a chunk in turn enumerates those errors: such a pair shares at least one of the 98
+keys.  Pairs further apart mostly do so too: at similarity 0.8, all but 6 in a million share one.
 
 Only links that can join two groups are tested, so a group of near copies costs a number of
-tests in proportion to its size:
-
-1. Documents with equal sets become one class.
-2. Each class is tested against the first class of every key it has.
-3. Classes that share a key but are in different groups after that are tested with each other.
+tests in proportion to its size.  Documents with equal sets become one class.  Classes are
+tested against the first class of one of their keys, then against the first class of each key
+that still spans several groups, and at last all classes of such keys with each other.
 """
 
 from __future__ import annotations
@@ -23,22 +21,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import text
 from .components import components
 from .tables import kept
 
-CHUNKS, SYMBOLS = 16, 5
+CHUNKS, SYMBOLS = 14, 7
 LENGTH = CHUNKS * SYMBOLS
-MAX_DISTANCE = 2 * CHUNKS - 1
+#: Pairs further apart aren't compared in full; at similarity 0.8 that is more than 4 deviations off.
+MAX_DISTANCE = 38
 
 _codes = np.random.default_rng(11)
 _FACTORS = (_codes.integers(0, 1 << 31, (LENGTH, 1), dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
 _SHIFTS = _codes.integers(0, 1 << 32, (LENGTH, 1), dtype=np.uint32)
 _KEY_CODES = _codes.integers(0, 1 << 63, (CHUNKS, SYMBOLS), dtype=np.uint64)
-_OTHERS = np.array([[j for j in range(SYMBOLS) if j != left_out] for left_out in range(SYMBOLS)])
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -73,11 +71,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def signature_keys(signatures: np.ndarray) -> np.ndarray:
     """The keys of each signature: every chunk with each of its symbols left out in turn."""
-    chunks = signatures.reshape(-1, CHUNKS, SYMBOLS).astype(np.uint64)
-    keys = np.zeros((len(chunks), CHUNKS, SYMBOLS), np.uint64)
-    for place in range(SYMBOLS - 1):
-        keys |= chunks[:, :, _OTHERS[:, place]] << np.uint64(16 * place)
-    return text.mix(keys ^ _KEY_CODES).reshape(len(chunks), LENGTH)
+    parts = text.mix(signatures.reshape(-1, CHUNKS, SYMBOLS).astype(np.uint64) ^ _KEY_CODES)
+    return text.mix(parts.sum(axis=2, keepdims=True, dtype=np.uint64) - parts + _KEY_CODES).reshape(len(parts), LENGTH)
 
 
 def _prints(size: int):
@@ -121,6 +116,11 @@ def _sets(size: int):
     return run
 
 
+def _close(a: str, b: str) -> Column:
+    """Whether two signature columns are close enough for a full comparison."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x != y), lambda x: x)) <= MAX_DISTANCE
+
+
 def _confirmed(pairs: DataFrame, prints: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose signatures are close enough and whose full sets are similar."""
     signatures = prints.select("id", "signature", "n_shingles")
@@ -129,7 +129,7 @@ def _confirmed(pairs: DataFrame, prints: DataFrame, texts: DataFrame, size: int,
         pairs.join(side(signatures.withColumnRenamed("id", "a"), "a"), "a")
         .join(side(signatures.withColumnRenamed("id", "b"), "b"), "b")
         .where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-        .where(F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x != y), lambda x: x)) <= MAX_DISTANCE)
+        .where(_close("signature_a", "signature_b"))
         .select("a", "b")
     )
     near = kept(near, "near_pairs")
@@ -144,6 +144,20 @@ def _confirmed(pairs: DataFrame, prints: DataFrame, texts: DataFrame, size: int,
     )
 
 
+def _open_pairs(members: DataFrame, groups: DataFrame, single: DataFrame, with_first: bool, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that share a key, are in different groups, and could be similar by their sizes:
+    each class with the first of the key, or with all."""
+    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
+    classes = grouped.join(mixed, "key").join(single.select("id", "n_shingles"), "id")
+    others = classes.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"))
+    if with_first:
+        others = others.join(members.select("key", F.col("first").alias("b")).distinct(), ["key", "b"], "left_semi")
+    similar = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent
+    apart = (F.col("component") != F.col("component_b")) if with_first else (F.col("component") < F.col("component_b"))
+    return classes.join(others, (classes["key"] == others["key"]) & apart & similar).select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -170,24 +184,16 @@ def near_duplicate_groups(
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = kept(keys.join(shared.select("key", "first"), "key"), "key_members")
 
-    pairs = members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = kept(_confirmed(pairs, single, texts, shingle_words, percent), "links")
-    groups = components(links)
-
-    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component")
-    )
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    open_keys = grouped.join(mixed, "key")
-    other = open_keys.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    rest = (
-        open_keys.join(other, "key").where("component < component_b")
-        .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    more = kept(_confirmed(rest, single, texts, shingle_words, percent), "links")
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
+    links, groups = None, None
+    for step in ("one", "first", "all"):
+        if groups is None:
+            pairs = members.groupBy("id").agg(F.min("first").alias("first")).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+        else:
+            pairs = _open_pairs(members, groups, single, step == "first", percent)
+        found = kept(_confirmed(pairs, single, texts, shingle_words, percent), "links")
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            groups = components(links)
 
     merged = classes.join(groups.withColumnRenamed("node", "class"), "class", "left")
     found = filled.join(merged, same_set).select("id", "n_shingles", F.coalesce("component", "class").alias("component_id"))
