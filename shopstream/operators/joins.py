@@ -1,54 +1,25 @@
-"""Map-side joins of a small side to a large one, behind a checked size bound.
+"""Joins of a small side to a large one, with the names of the join they stand for.
 
-The small side is broadcast only after counting it up to ``max_rows + 1`` rows (a
-bounded scan); beyond the bound the same join runs as an ordinary shuffle join, so
-a dimension that outgrows the bound costs a shuffle instead of failing executors.
+Spark measures both sides while the job runs.  It sends the small side to every task when that
+fits ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and shuffles both sides otherwise, so a
+dimension that outgrows the limit costs a shuffle instead of failing executors.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
-
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows; reads at most that many + 1."""
-    return small.limit(max_rows + 1).count() <= max_rows
+def broadcast_inner_join(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
+    """Inner join keeping repeated keys on both sides; null keys never match."""
+    return small.join(large, key, "inner")
 
 
-def _maybe_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(small) if fits_broadcast(small, max_rows) else small
+def broadcast_right_join(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
+    """Every row of ``large`` with each matching ``small`` row, or once with nulls."""
+    return small.join(large, key, "right")
 
 
-def broadcast_inner_join(small: DataFrame, large: DataFrame, key: str,
-                         max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Inner join keeping repeated keys on both sides; null keys never match."""
-    return _maybe_broadcast(small, max_rows).join(large, key, "inner")
-
-
-def broadcast_right_join(small: DataFrame, large: DataFrame, key: str,
-                         max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Every row of ``large`` with each matching ``small`` row, or once with nulls.
-    A right outer join can build its hash table from the left side, so the small side
-    is broadcast and the large side streams through without a shuffle."""
-    return _maybe_broadcast(small, max_rows).join(large, key, "right")
-
-
-def broadcast_left_join(small: DataFrame, large: DataFrame, key: str,
-                        max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Every ``small`` row with each matching ``large`` row, or once with nulls.
-
-    A left outer join cannot stream its preserved side against a broadcast of it, so it
-    runs as a broadcast inner join plus the small rows whose key the large side lacks;
-    the large side is reduced to its distinct keys, aggregated map-side, for that part."""
-    if not fits_broadcast(small, max_rows):
-        return small.join(large, key, "left")
-    b = F.broadcast(small)
-    matched = b.join(large, key, "inner")
-    keys = large.select(key).where(F.col(key).isNotNull()).distinct()
-    unmatched = small.join(keys, key, "left_anti")
-    extra = [c for c in large.columns if c != key]
-    unmatched = unmatched.select(*small.columns, *[F.lit(None).cast(large.schema[c].dataType).alias(c) for c in extra])
-    return matched.select(*small.columns, *extra).unionByName(unmatched)
+def broadcast_left_join(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
+    """Every ``small`` row with each matching ``large`` row, or once with nulls."""
+    return small.join(large, key, "left")

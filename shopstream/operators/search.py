@@ -158,30 +158,20 @@ def check_page(page: int, size: int) -> None:
 
 def page_bounds(page: Column, size: Column) -> tuple[Column, Column]:
     """Exclusive lower and inclusive upper rank of a page; pages count from 1."""
+    page, size = page.cast("bigint"), size.cast("bigint")
     return (page - 1) * size, page * size
 
 
-# Largest page end (page × size) served by a top-k instead of ranking every match.
-TOP_K_BOUND = 10_000
-
-
 def search_page(spark: SparkSession, sales: DataFrame, date: str, keyword: str,
                 page: int, size: int) -> DataFrame:
     """Rows ranked ``(page-1)*size < rank <= page*size`` with their sale-detail columns.
 
-    A page only needs the best ``page * size`` matches.  Up to ``TOP_K_BOUND`` they come
-    from a distributed top-k (each task keeps its best rows, then one merge), numbered
-    within that bounded set; deeper pages rank every match with ``rank_rows``."""
+    All matches are ranked by range partitions, so pages of any depth cost the same."""
     check_page(page, size)
     check_date(date)
     scored = bm25_single(spark, sales.where(F.col("dt") == date), keyword)
     lo, hi = (page - 1) * size, page * size
-    order = [F.col("_rscore").desc(), F.col("order_id").asc(), F.col("order_detail_id").asc()]
-    if hi <= TOP_K_BOUND:
-        top = scored.withColumn("_rscore", F.round("score", SCORE_DECIMALS)).orderBy(*order).limit(hi)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).drop("_rscore")
-    else:
-        ranked = rank_scored(scored, ())
+    ranked = rank_scored(scored, ())
     return (
         ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi))
         .select(F.col("rank").cast("bigint"), "order_detail_id", "order_id", "order_status",

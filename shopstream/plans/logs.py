@@ -21,7 +21,7 @@ def parsed_logs(spark: SparkSession, data_dir: str, tz: str = defaults.TZ, day:
     raw = tables.app_logs(spark, data_dir)
     if day is not None:
         raw = raw.where(recv_range_for_day(F.col("recv_ts"), day, tz, last_day))
-    return logs.parse_logs(tables.balanced(raw), tz)
+    return logs.parse_logs(raw, tz)
 
 
 def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +59,15 @@ def first_startups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_devices(spark: SparkSession, data_dir: str, cutoff: str = defaults.UNSEEN_CUTOFF) -> DataFrame:
     """Incremental DAU load: start-ups received from ``cutoff`` (UTC) on, minus devices
-    already seen that day.  The cutoff becomes a ``recv_ts`` range on each side, so the
-    two scans read only their own time ranges."""
+    already seen that day.  The cutoff becomes a ``recv_ts`` range on each side: of the time
+    before it, only its own day is read, since older start-ups belong to other days."""
     instant = _dt.datetime.fromisoformat(cutoff).replace(tzinfo=_dt.timezone.utc)
     cutoff_ms = int(instant.timestamp() * 1000)
     raw = tables.app_logs(spark, data_dir)
     cut = F.lit(instant).cast("timestamp")
-    fresh = logs.startup_logs(logs.parse_logs(tables.balanced(raw.where(F.col("recv_ts") >= cut))))
-    earlier = logs.startup_rows(logs.parse_logs(tables.balanced(raw.where(F.col("recv_ts") < cut))))
+    midnight = F.lit(instant.replace(hour=0, minute=0, second=0, microsecond=0)).cast("timestamp")
+    fresh = logs.startup_logs(logs.parse_logs(raw.where(F.col("recv_ts") >= cut)))
+    earlier = logs.startup_rows(logs.parse_logs(raw.where((F.col("recv_ts") >= midnight) & (F.col("recv_ts") < cut))))
     return activity.unseen_devices(fresh, cutoff_ms, earlier)
 
 

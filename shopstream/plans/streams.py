@@ -26,7 +26,7 @@ from shopstream.streaming.sinks import AppendLog, KeyedTable, write_text_batch
 AVAILABLE_NOW = jobs.AVAILABLE_NOW
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = 1) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     return tables.stream_input(spark, data_dir, name, max_files_per_trigger=max_files)
 
 
@@ -43,9 +43,9 @@ def topic_read(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 
 def log_collect_route(spark: SparkSession, data_dir: str, root: str | None = None,
-                      lateness: str = jobs.DEFAULT_LATENESS) -> DataFrame:
+                      max_files: int | None = None) -> DataFrame:
     root = root or run_folder(spark, "log_collect_route")
-    _finish(jobs.start_log_collect_route(_stream(spark, data_dir, "app_logs"), root, AVAILABLE_NOW, lateness))
+    _finish(jobs.start_log_collect_route(_stream(spark, data_dir, "app_logs", max_files), root, AVAILABLE_NOW))
     return jobs.routed_logs_table(spark, root)
 
 
@@ -97,7 +97,7 @@ def sale_detail_stream(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def coupon_alert_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                        lateness: str = jobs.DEFAULT_LATENESS) -> DataFrame:
+                        lateness: str | None = None) -> DataFrame:
     root = root or run_folder(spark, "coupon_alert_stream")
     _finish(jobs.start_coupon_alert_stream(_stream(spark, data_dir, "app_logs"), root, AVAILABLE_NOW, lateness))
     return jobs.stored_alerts_table(spark, root)

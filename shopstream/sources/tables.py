@@ -31,15 +31,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's parallelism (a file
-    with few, large row groups) round-robin over that many partitions, so CPU-heavy
-    parsing downstream runs on every core.  A scan of many files already has enough
-    partitions and passes through untouched, without a shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log intake.  Parsing JSON bodies dominates every plan over it."""
     return read_table(spark, data_dir, "app_logs")

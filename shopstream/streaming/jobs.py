@@ -22,13 +22,16 @@ from shopstream.functions.time import day_of
 from shopstream.schemas import B, I, L, S, STRINGS, T, struct_of
 from shopstream.sources import tables
 from shopstream.operators import activity, alerts, changes, logs, orders, sales, users
-from shopstream.streaming.sinks import AppendLog, KeyedTable, preview, read_parquet_or_empty, write_text_batch
+from shopstream.streaming.sinks import AppendLog, KeyedTable, SeenKeys, preview, read_parquet_or_empty, write_text_batch
 
 DEFAULT_TRIGGER = "3 seconds"
 AVAILABLE_NOW = "available_now"
-# How late (in event time) a row may arrive and still be counted.  Logs arrive up to
-# hours after receipt, so a day is the default.
-DEFAULT_LATENESS = "1 day"
+
+
+def _watermarked(df: DataFrame, time: str, lateness: str | None) -> DataFrame:
+    """Without a lateness nothing is dropped and state is kept for good.  With one, state older
+    than that is forgotten, and rows that come later are dropped."""
+    return df.withWatermark(time, lateness) if lateness else df
 
 
 def _start(df: DataFrame, root: str, name: str, process: Callable[[DataFrame, int], None],
@@ -66,19 +69,17 @@ ROUTED = struct_of(("log_seq", L), ("dt", S), ("value", S), ("topic", S))
 REJECTS = struct_of(("log_seq", L), ("reason", S), ("body", S))
 
 
-def start_log_collect_route(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER,
-                            lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Collector job: drop redelivered copies (same ``log_seq``, kept in state until the
-    watermark passes), stamp each log with its receive time, archive it as a line of
+def start_log_collect_route(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Collector job: drop redelivered copies (same ``log_seq``, however late), stamp each log with its receive time, archive it as a line of
     text in daily folders, publish it to its topic's folder, and quarantine bodies
     that are not JSON objects."""
-    deduped = log_stream.withWatermark("recv_ts", lateness).dropDuplicatesWithinWatermark(["log_seq"])
+    seen = SeenKeys(os.path.join(root, "seen"), "log_seq", "recv_ts")
     topics = os.path.join(root, "topics")
     archive = os.path.join(root, "archive")
     rejects = AppendLog(os.path.join(root, "rejects"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = logs.parse_logs(tables.balanced(batch)).persist()
+        parsed = logs.parse_logs(seen.first_seen(batch, batch_id)).persist()
         stamped = parsed.where(F.col("obj").isNotNull()).select(
             "log_seq", "topic", day_of(F.col("ts")).alias("dt"),
             js.with_field(F.col("obj"), "ts", F.col("ts")).alias("value"),
@@ -92,7 +93,7 @@ def start_log_collect_route(log_stream: DataFrame, root: str, trigger: str = DEF
         stamped.unpersist()
         parsed.unpersist()
 
-    return _start(deduped, root, "log_collect_route", process, trigger)
+    return _start(log_stream, root, "log_collect_route", process, trigger)
 
 
 def routed_logs_table(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +130,7 @@ def start_dau_stream(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TR
     table = dau_keyed_table(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = activity.first_startups(logs.startup_rows(logs.parse_logs(tables.balanced(batch), tz)))
+        firsts = activity.first_startups(logs.startup_rows(logs.parse_logs(batch, tz)))
         table.write_batch(firsts, batch_id)
 
     return _start(log_stream, root, "dau_stream", process, trigger)
@@ -152,7 +153,7 @@ def start_order_stream(change_stream: DataFrame, root: str, trigger: str = DEFAU
     table = order_keyed_table(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        headers = orders.order_headers(tables.balanced(batch), dedup=False)
+        headers = orders.order_headers(batch, dedup=False)
         table.write_batch(orders.clean_orders(headers).where(F.col("id").isNotNull()), batch_id)
 
     return _start(change_stream, root, "order_stream", process, trigger)
@@ -165,21 +166,19 @@ def order_stream_table(spark: SparkSession, root: str, schema: StructType) -> Da
 MESSAGES_OUT = struct_of(("change_seq", L), ("row_index", I), ("arrival_ts", T), ("value", S), ("topic", S), ("batch_id", L))
 
 
-def start_order_change_capture(change_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER,
-                               lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Change reader job: redelivered entries are dropped under a watermark on their
-    arrival time, and each inserted order or order-line row is published as one flat
+def start_order_change_capture(change_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Change reader job: redelivered entries are dropped, however late, and each inserted order or order-line row is published as one flat
     JSON message to its topic's folder."""
-    entries = change_stream.withWatermark("arrival_ts", lateness).dropDuplicatesWithinWatermark(["change_seq"])
-    messages = changes.order_change_messages(entries, dedup=False)
+    seen = SeenKeys(os.path.join(root, "seen"), "change_seq", "arrival_ts")
     out = os.path.join(root, "topics")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        messages = changes.order_change_messages(seen.first_seen(batch, batch_id), dedup=False)
+        (messages.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("topic", "batch_id").parquet(out))
 
-    return _start(messages, root, "order_change_capture", process, trigger)
+    return _start(change_stream, root, "order_change_capture", process, trigger)
 
 
 def order_messages_table(spark: SparkSession, root: str) -> DataFrame:
@@ -196,22 +195,21 @@ def sale_keyed_table(root: str) -> KeyedTable:
 
 def start_sale_detail_stream(change_stream: DataFrame, read_users: Callable[[], DataFrame], root: str,
                              trigger: str = DEFAULT_TRIGGER, ttl_seconds: int = sales.DEFAULT_TTL_SECONDS,
-                             lateness: str = "1 hour", as_of: str = users.DEFAULT_AS_OF) -> StreamingQuery:
+                             lateness: str | None = None, as_of: str = users.DEFAULT_AS_OF) -> StreamingQuery:
     """Sale-detail job: a stream-stream inner join of order and line inserts whose change
-    entries arrive at most ``ttl_seconds`` apart, either side first.  Spark keeps join
-    state on both sides and evicts it once the watermark passes the interval, so
-    unmatched rows expire silently.  Each micro-batch re-reads the user table
+    entries arrive at most ``ttl_seconds`` apart, either side first.  With a ``lateness``, Spark
+    evicts join state once the watermark passes the interval, and later rows find no partner.  Each micro-batch re-reads the user table
     (``read_users``), enriches the pairs and upserts them by ``order_id_lineid``."""
-    o = orders.clean_orders(orders.order_headers(change_stream, dedup=False)).select(
+    o = _watermarked(orders.clean_orders(orders.order_headers(change_stream, dedup=False)).select(
         F.col("id").alias("order_id"), "user_id", "order_status", "create_time",
         F.col("change_seq").alias("o_seq"), F.col("row_index").alias("o_idx"),
         F.col("arrival_ts").alias("order_arrival_ts"),
-    ).where(F.col("order_id").isNotNull()).withWatermark("order_arrival_ts", lateness)
-    ln = orders.order_lines(change_stream, dedup=False).select(
+    ).where(F.col("order_id").isNotNull()), "order_arrival_ts", lateness)
+    ln = _watermarked(orders.order_lines(change_stream, dedup=False).select(
         F.col("id").alias("order_detail_id"), F.col("order_id").alias("line_order_id"), "sku_id", "sku_name",
         "order_price", F.col("change_seq").alias("l_seq"), F.col("row_index").alias("l_idx"),
         F.col("arrival_ts").alias("line_arrival_ts"),
-    ).where(F.col("order_detail_id").isNotNull()).withWatermark("line_arrival_ts", lateness)
+    ).where(F.col("order_detail_id").isNotNull()), "line_arrival_ts", lateness)
     ttl = f"INTERVAL {int(ttl_seconds)} SECONDS"
     pairs = o.join(ln, F.expr(
         f"order_id = line_order_id AND line_arrival_ts >= order_arrival_ts - {ttl} "
@@ -239,7 +237,7 @@ def window_status_table(root: str) -> KeyedTable:
 
 
 def start_coupon_alert_stream(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER,
-                              lateness: str = DEFAULT_LATENESS, min_accounts: int = alerts.MIN_ACCOUNTS,
+                              lateness: str | None = None, min_accounts: int = alerts.MIN_ACCOUNTS,
                               window_ms: int = alerts.WINDOW_MS, slide_ms: int = alerts.SLIDE_MS) -> StreamingQuery:
     """Coupon-abuse job on event time (the stamped receive time).
 
@@ -248,8 +246,8 @@ def start_coupon_alert_stream(log_stream: DataFrame, root: str, trigger: str = D
     recorded per ``(mid, window end)``, the latest batch winning, so a late click can
     still veto a window.  Alerts are read as the latest alerting window per device and
     minute, and every alerting window also goes to an append-only alert log."""
-    events = logs.event_rows(logs.parse_logs(log_stream)).where(F.col("mid").isNotNull()).withColumn(
-        "event_time", F.timestamp_millis("ts")).withWatermark("event_time", lateness)
+    events = _watermarked(logs.event_rows(logs.parse_logs(log_stream)).where(F.col("mid").isNotNull()).withColumn(
+        "event_time", F.timestamp_millis("ts")), "event_time", lateness)
     is_coupon = F.col("eventId") == alerts.COUPON
     prof = events.groupBy("mid", F.window("event_time", f"{window_ms // 1000} seconds",
                                           f"{slide_ms // 1000} seconds")).agg(

@@ -6,8 +6,7 @@ a failure rewrites exactly the same folders, so nothing is added twice.
 
 ``KeyedTable`` gives upsert semantics without a table format: readers resolve the
 latest row per key across batches, and ``compact`` rewrites the table to one row
-per key as an ordinary Spark job.  The table's partition column is part of what
-readers filter on, so day filters still prune folders.
+per key as an ordinary Spark job.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COL = "batch_id"
 
@@ -101,6 +100,29 @@ class AppendLog:
         return read_parquet_or_empty(spark, full, self.path).drop(BATCH_COL)
 
 
+@dataclass(frozen=True)
+class SeenKeys:
+    """The keys that a job's batches have handled, in daily folders.
+
+    Redelivered copies carry the time of their first delivery, so a batch is compared with the
+    folders of its own days only.  No row is too late, and nothing is held in memory."""
+
+    path: str
+    key: str
+    time: str
+
+    def first_seen(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each key of the batch that no earlier batch had; remembers those keys."""
+        spark = df.sparkSession
+        rows = df.dropDuplicates([self.key]).withColumn("_day", F.to_date(self.time).cast("string"))
+        days = [r[0] for r in rows.select("_day").distinct().collect()]
+        schema = StructType([df.schema[self.key], StructField("_day", StringType()), _batch_field()])
+        earlier = read_parquet_or_empty(spark, schema, self.path).where(F.col("_day").isin(days) & (F.col(BATCH_COL) < int(batch_id)))
+        fresh = rows.join(earlier.select(self.key), self.key, "left_anti").persist()
+        _overwrite_partitions(fresh.select(self.key, "_day", F.lit(int(batch_id)).cast("long").alias(BATCH_COL)), self.path, ["_day", BATCH_COL])
+        return fresh.drop("_day").select(df.columns)
+
+
 def write_text_batch(df: DataFrame, path: str, partition_by: str, batch_id: int) -> None:
     """Write a one-column text frame as lines under ``partition_by`` and batch folders;
     replaying the batch rewrites the same folders."""

@@ -55,16 +55,12 @@ def kv(spark, rows):
     return spark.createDataFrame(rows, "k string, v string")
 
 
-def test_map_side_joins_sample(spark):
-    left = kv(spark, [("hello", "1"), ("hello", "1"), ("world", "1"), ("vava", "1")])
-    right = kv(spark, [("hello", "2"), ("hello", "1"), ("world", "2"), ("vava", "1"), ("abc", "2")]) \
-        .withColumnRenamed("v", "w")
-    assert joins.broadcast_inner_join(left, right, "k").count() == 6
-    assert joins.broadcast_left_join(left, right, "k").count() == 6
-    assert joins.broadcast_right_join(left, right, "k").count() == 7
-    # Over the bound the same joins run as shuffle joins with the same rows.
-    assert sorted(joins.broadcast_left_join(left, right, "k", max_rows=1).collect()) == \
-        sorted(joins.broadcast_left_join(left, right, "k").collect())
+def test_joins_keep_repeated_keys(spark):
+    left = kv(spark, [("gold", "3"), ("gold", "4"), ("gold", "5"), ("tin", "1")])
+    right = kv(spark, [("gold", "8"), ("gold", "9"), ("iron", "7"), ("iron", "7")]).withColumnRenamed("v", "w")
+    assert joins.broadcast_inner_join(left, right, "k").count() == 6  # three times two
+    assert joins.broadcast_left_join(left, right, "k").count() == 7
+    assert joins.broadcast_right_join(left, right, "k").count() == 8
 
 
 def test_left_join_keeps_unmatched_and_null_keys(spark):

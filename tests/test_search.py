@@ -61,10 +61,8 @@ def test_pages_partition_the_matches(spark):
         seen += [r.order_detail_id for r in rows]
     assert len(seen) == len(set(seen)) == 23
     assert search.search_page(spark, sd, "2026-05-07", "lumo", 9, 5).count() == 0
-    # A page past the top-k bound goes through the distributed ranking and agrees.
-    deep = search.search_page(spark, sd, "2026-05-07", "lumo", 2, search.TOP_K_BOUND)
-    assert deep.count() == 0
-    first = search.search_page(spark, sd, "2026-05-07", "lumo", 1, search.TOP_K_BOUND + 1).collect()
+    assert search.search_page(spark, sd, "2026-05-07", "lumo", 300_000, 10_000).count() == 0
+    first = search.search_page(spark, sd, "2026-05-07", "lumo", 1, 10_000).collect()
     assert [r.order_detail_id for r in first] == seen
 
 

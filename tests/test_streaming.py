@@ -22,14 +22,14 @@ PIECES = 4
 
 
 @pytest.fixture(scope="module")
-def split_dir(spark, sf_small):
-    """The small tables with the two streamed inputs cut into several files in arrival
-    order, so that a stream reads them as several micro-batches."""
+def split_dir(spark, odd_dir):
+    """Small tables with the two streamed inputs cut into several files as their rows lie, out of
+    time order, so that a stream reads them as several micro-batches with late rows."""
     out = tempfile.mkdtemp(prefix="shopstream-split-")
-    for name, order in (("app_logs", "log_seq"), ("db_changes", "arrival_ts")):
-        # A window over the whole (small) test table numbers the pieces in arrival order.
-        df = tables.read_table(spark, sf_small, name).withColumn(
-            "_piece", F.ntile(PIECES).over(Window.orderBy(order))).persist()
+    for name in ("app_logs", "db_changes"):
+        # A window over the whole (small) test table numbers the pieces in row order.
+        df = tables.read_table(spark, odd_dir, name).withColumn("_row", F.monotonically_increasing_id()).withColumn(
+            "_piece", F.ntile(PIECES).over(Window.orderBy("_row"))).drop("_row").persist()
         for piece in range(1, PIECES + 1):
             # Separate, successive writes: the file source takes files in the order written.
             (df.where(F.col("_piece") == piece).drop("_piece").coalesce(1)
@@ -37,7 +37,7 @@ def split_dir(spark, sf_small):
             time.sleep(1.1)
         df.unpersist()
     for name in ("user_info", "dash_requests"):
-        tables.read_table(spark, sf_small, name).write.parquet(os.path.join(out, f"{name}.parquet"))
+        tables.read_table(spark, odd_dir, name).write.parquet(os.path.join(out, f"{name}.parquet"))
     return out
 
 
