@@ -176,11 +176,10 @@ def encode(docs: DataFrame, model: str, *, text_column: str = "text", name: str
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(model)
         for column in columns:
-            batch, parts = pa.RecordBatch.from_arrays([column], ["text"]), []
-            for block in text.blocks(batch, "text"):
+            # One result for each block: a batch's ids and spans would take several times its texts.
+            for block in text.blocks(pa.RecordBatch.from_arrays([column], ["text"]), "text"):
                 ids, starts, ends, counts = own.encode(block.column("text"))
-                parts.append(pa.StructArray.from_arrays([text.lists(v.astype(np.int32), counts) for v in (ids, starts, ends)], ["ids", "starts", "ends"]))
-            yield pa.concat_arrays(parts)
+                yield pa.StructArray.from_arrays([text.lists(v.astype(np.int32), counts) for v in (ids, starts, ends)], ["ids", "starts", "ends"])
 
     return docs.withColumn(name, F.arrow_udf(run, ENCODED)(text_column))
 
@@ -190,7 +189,8 @@ def decode(ids: Column, model: str) -> Column:
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(model).processor
         for column in columns:
-            yield pa.array((None if x is None else own.decode(x.values.tolist() if hasattr(x, "tolist") else x.as_py()) for x in column), pa.string())
+            for i in range(0, len(column), 200):
+                yield pa.array([None if x is None else own.decode(x) for x in column.slice(i, 200).to_pylist()], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 

@@ -51,9 +51,14 @@ def rule_spans(source: str) -> list[tuple[str, int, int]]:
 def candidates(source: str) -> list[tuple[str, int, int]]:
     """The rules' findings, and other runs of 16 or more key characters with letters and digits."""
     found = rule_spans(source)
+    others, at = [], 0
     covered = sorted((a, b) for _, a, b in found)
-    others = [("other", m.start(), m.end()) for m in _CANDIDATE.finditer(source) if _MIXED.match(m[0])]
-    return found + [s for s in others if not any(a < s[2] and s[1] < b for a, b in covered)]
+    for m in _CANDIDATE.finditer(source):
+        while at < len(covered) and covered[at][1] <= m.start():
+            at += 1
+        if _MIXED.match(m[0]) and not any(a < m.end() and m.start() < b for a, b in covered[at : at + len(RULES)]):
+            others.append(("other", m.start(), m.end()))
+    return found + others
 
 
 def _codes(source: str, spans: Sequence[tuple[str, int, int]]) -> np.ndarray:

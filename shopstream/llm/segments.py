@@ -27,7 +27,7 @@ class Encoder:
     of bytes that each id stands for.  At most ``limit`` segments are remembered; then the memory
     starts afresh."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], widths: np.ndarray, limit: int = 2_000_000):
+    def __init__(self, encode: Callable[[str], Sequence[int]], widths: np.ndarray, limit: int = 1_000_000):
         self.encode, self.widths, self.limit = encode, widths, limit
         self._forget()
 

@@ -13,6 +13,7 @@ scores highest.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -243,10 +244,10 @@ def fit(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", id_column:
     with a null label are left out.  At most ``max_rows`` rows reach training."""
     chosen = labels if keep is None else labels.where(keep)
     chosen = chosen.where(F.col(label).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
-    rows = (
-        docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(chosen, "id")
-        .orderBy(F.xxhash64("id"), "id").limit(max_rows).collect()
-    )
+    # Ids are chosen before texts are read, so no more texts than these reach the driver.
+    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = sorted(texts.join(chosen, "id").collect(), key=lambda r: zlib.crc32(str(r.id).encode()))
     return train([r.text for r in rows], np.array([r.label for r in rows]))
 
 
