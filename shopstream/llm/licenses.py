@@ -44,8 +44,8 @@ NOTICES = {
 }
 FAMILIES = ("unknown", *NOTICES)
 VARIANTS = 40
-#: Paragraphs of the corpus that serve as examples of unknown text, chosen by a hash.
-UNKNOWN_ROWS = 2000
+#: Texts, and paragraphs of them, that serve as examples of unknown text, chosen by a hash.
+UNKNOWN_TEXTS, UNKNOWN_ROWS = 1000, 2000
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 4.0)
 
 
@@ -78,14 +78,16 @@ def _left_out(words: Column, variant: Column, percent: int) -> Column:
 
 
 def fit(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> Model:
-    """Train on the notices and on at most ``UNKNOWN_ROWS`` paragraphs of ``docs``."""
+    """Train on the notices and on at most ``UNKNOWN_ROWS`` paragraphs from
+    ``UNKNOWN_TEXTS`` texts of ``docs``."""
     spark = docs.sparkSession
     notices = spark.createDataFrame([(float(FAMILIES.index(f)), t) for f, texts in NOTICES.items() for t in texts], "label double, content string")
     shown = notices.select("label", words(F.col("content")).alias("words"), F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))).alias("variant"))
     positive = shown.select("label", "variant", F.when(F.col("variant") == 0, F.col("words")).otherwise(_left_out(F.col("words"), F.col("variant"), 85)).alias("words"))
     known = F.array(*(F.lit(p) for p in sorted({f"{a} {b}" for texts in NOTICES.values() for t in texts for a, b in _pairs(t) if "licen" in a + b or "rights" in a + b})))
+    few = docs.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(UNKNOWN_TEXTS)
     plain = (
-        paragraphs(docs, id_column, text_column).select("id", words(F.col("content")).alias("words")).where(~F.arrays_overlap(pairs(F.col("words")), known))
+        paragraphs(docs.select(id_column, text_column).join(few, id_column, "left_semi"), id_column, text_column).select("id", words(F.col("content")).alias("words")).where(~F.arrays_overlap(pairs(F.col("words")), known))
         .orderBy(F.xxhash64("id", "words")).limit(UNKNOWN_ROWS).select(F.lit(0.0).alias("label"), F.pmod("id", F.lit(VARIANTS)).cast("int").alias("variant"), "words")
     )
     stray = shown.select(F.lit(0.0).alias("label"), "variant", _left_out(F.col("words"), F.col("variant"), 12).alias("words"))
