@@ -28,7 +28,7 @@ WINDOW, STEP = 64, 48
 WIDTH, STATE = 12, 8
 TRIGRAM_ROWS = 4096
 #: Labelled rows that training reads at most, chosen by a hash of their ids.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 2500
 MIN_WORD_TEXTS = 4
 EPOCHS = 10
 
@@ -182,10 +182,10 @@ def train(texts: list[str], labels: np.ndarray) -> Model:
     words, windows, owner = words_and_windows(column)
     labels = np.asarray(labels, np.float32)
     held = np.arange(len(texts)) % 5 == 4
-    seen = np.unique(np.stack([np.repeat(owner, WINDOW), windows.ravel()], axis=1)[windows.ravel() > 0], axis=0)
-    seen = seen[~held[seen[:, 0]]]
     n = len(words.hashes) + 1
-    toxic, clean = (np.bincount(seen[labels[seen[:, 0]] == k, 1], minlength=n)[1:] for k in (1, 0))
+    seen = np.unique((owner[:, None] * n + windows)[windows > 0])
+    seen = seen[~held[seen // n]]
+    toxic, clean = (np.bincount(seen[labels[seen // n] == k] % n, minlength=n)[1:] for k in (1, 0))
     often = toxic + clean >= MIN_WORD_TEXTS
     share = lambda found, k: (found + 0.5) / (np.sum(labels[~held] == k) + 1)
     lean = np.clip(np.log(share(toxic, 1) / share(clean, 0)), -2, 4)
