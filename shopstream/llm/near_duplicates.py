@@ -12,7 +12,10 @@ keys.  Pairs further apart mostly do so too: at similarity 0.8, all but 6 in a m
 Only links that can join two groups are tested, so a group of near copies costs a number of
 tests in proportion to its size.  Documents with equal sets become one class.  Classes are
 tested against the first class of one of their keys, then against the first class of each key
-that still spans several groups, and at last all classes of such keys with each other.
+that still spans several groups, and at last all classes of such keys with each other.  Beside a
+large group there can be many texts that are almost similar enough to join it.  A parity sketch
+rules them out where keys meet: each shingle flips one of 512 bits, so two sets differ in at least
+as many shingles as their sketches do in bits.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ LENGTH = CHUNKS * SYMBOLS
 #: Pairs further apart aren't compared in full; at similarity 0.8 that is more than 4 deviations off.
 MAX_DISTANCE = 38
 
+#: Columns of 64 bits each that hold a set's parity sketch.
+SKETCH = [f"parity_{i}" for i in range(8)]
+
 _codes = np.random.default_rng(11)
 _FACTORS = (_codes.integers(0, 1 << 31, (LENGTH, 1), dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
 _SHIFTS = _codes.integers(0, 1 << 32, (LENGTH, 1), dtype=np.uint32)
@@ -69,6 +75,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles falls on each bit, 64 bits to a value."""
+    bits = len(SKETCH) * 64
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signature_keys(signatures: np.ndarray) -> np.ndarray:
     """The keys of each signature: every chunk with each of its symbols left out in turn."""
     parts = text.mix(signatures.reshape(-1, CHUNKS, SYMBOLS).astype(np.uint64) ^ _KEY_CODES)
@@ -82,6 +95,7 @@ def _prints(size: int):
                 sets = shingle_sets(block.column("text"), size)
                 counts = np.array([len(s) for s in sets])
                 signatures = np.stack([signature(s) for s in sets])
+                sketches = np.stack([parity_sketch(s) for s in sets])
                 filled = counts > 0
                 yield pa.RecordBatch.from_arrays([
                     block.column("id"),
@@ -89,7 +103,8 @@ def _prints(size: int):
                     pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                     pa.array([int(text.mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                     text.lists(signatures[filled].view(np.int16).ravel(), filled * LENGTH),
-                ], ["id", "n_shingles", "set_a", "set_b", "signature"])
+                    *(pa.array(part) for part in sketches.T),
+                ], ["id", "n_shingles", "set_a", "set_b", "signature", *SKETCH])
 
     return run
 
@@ -144,16 +159,27 @@ def _confirmed(pairs: DataFrame, prints: DataFrame, texts: DataFrame, size: int,
     )
 
 
+def _may_link(size_a: str, size_b: str, sketch_b: list[str], percent: int) -> Column:
+    """False only for sets whose sizes or sketches prove them less similar than ``percent``."""
+    apart = sum((F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(SKETCH, sketch_b)), F.lit(0))
+    sizes = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
+    return sizes & (apart * (100 + percent) <= (F.col(size_a) + F.col(size_b)) * (100 - percent))
+
+
 def _open_pairs(members: DataFrame, groups: DataFrame, single: DataFrame, with_first: bool, percent: int) -> DataFrame:
-    """Pairs ``a, b`` that share a key, are in different groups, and could be similar by their sizes:
-    each class with the first of the key, or with all."""
+    """Pairs ``a, b`` that share a key, are in different groups, and could be similar by their sizes
+    and sketches: each class with the first of the key, or with all."""
     grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    classes = grouped.join(mixed, "key").join(single.select("id", "n_shingles"), "id")
-    others = classes.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"))
+    classes = grouped.join(mixed, "key").join(single.select("id", "n_shingles", *SKETCH), "id")
+    sketch_b = [f"{c}_b" for c in SKETCH]
+    others = classes.select(
+        "key", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"),
+        *(F.col(c).alias(b) for c, b in zip(SKETCH, sketch_b)),
+    )
     if with_first:
         others = others.join(members.select("key", F.col("first").alias("b")).distinct(), ["key", "b"], "left_semi")
-    similar = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent
+    similar = _may_link("n_shingles", "n_b", sketch_b, percent)
     apart = (F.col("component") != F.col("component_b")) if with_first else (F.col("component") < F.col("component_b"))
     return classes.join(others, (classes["key"] == others["key"]) & apart & similar).select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
 
@@ -174,7 +200,11 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     prints = kept(
-        texts.mapInArrow(_prints(shingle_words), "id long, n_shingles long, set_a long, set_b long, signature array<short>"), "prints"
+        texts.mapInArrow(
+            _prints(shingle_words),
+            "id long, n_shingles long, set_a long, set_b long, signature array<short>, " + ", ".join(f"{c} long" for c in SKETCH),
+        ),
+        "prints",
     )
     same_set = ["n_shingles", "set_a", "set_b"]
     filled = prints.where("n_shingles > 0")
