@@ -143,7 +143,7 @@ def sale_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("startpage").alias("page"), "size")
     valid = F.col("dt").isNotNull() & (F.col("page") >= 1) & (F.col("size") >= 1)
     searches = req.where(valid).select("dt", "keyword", "page", "size").distinct().withColumn(
-        "qkey", F.xxhash64("dt", "keyword", "page", "size"))
+        "qkey", F.to_json(F.struct("dt", "keyword", "page", "size")))
     sd = day_sales(spark, data_dir, searches.select("dt").distinct())
     scored = search.bm25_scores(sd, searches.select("qkey", "dt", "keyword"))
     matched = scored.join(
