@@ -156,12 +156,13 @@ def _block_matches(block: pa.RecordBatch, classes, plain: dict[int, str], percen
             keys = embed(words, starts, walk.code, walk.steps)
             maybe = np.flatnonzero(walk.known[keys >> np.uint64(64 - _TABLE_BITS)])
             low, high = (np.searchsorted(walk.keys, keys[maybe], side) for side in ("left", "right"))
-            for at, a, b in zip(starts[maybe].tolist(), low.tolist(), high.tolist()):
-                seen.update((at - p, i) for p, i in zip(walk.places[a:b].tolist(), walk.items[a:b].tolist()))
+            docs = np.searchsorted(t.first, starts[maybe], side="right") - 1
+            for doc, at, a, b in zip(docs.tolist(), starts[maybe].tolist(), low.tolist(), high.tolist()):
+                seen.update((doc, at - p, i) for p, i in zip(walk.places[a:b].tolist(), walk.items[a:b].tolist()))
     best: dict[tuple[int, int], list[tuple]] = {}
-    for at, item in sorted(seen):
-        doc = int(np.searchsorted(t.first, max(at, 0), side="right")) - 1
+    for doc, at, item in sorted(seen):
         first, last = int(t.first[doc]), int(t.first[doc + 1])
+        at = max(at, first)  # the document may lack the item's first words
         wanted = plain[item]
         count = wanted.count(" ") + 1
         slack = 2 + count * (100 - percent) // 100
