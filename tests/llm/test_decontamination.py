@@ -20,3 +20,34 @@ def test_document_that_begins_inside_an_item(spark):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     found = decontamination.benchmark_matches(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id, r.start) for r in found} == {(2 * i + 1, i, 0) for i in range(len(items))}
+
+
+def other_letter(rng, word):
+    at = rng.randrange(len(word))
+    return word[:at] + rng.choice("0123456789") + word[at + 1 :]
+
+
+def test_edited_items_are_found(spark):
+    rng = random.Random(2)
+    edits = {
+        "a letter of every word": (30, lambda words: [other_letter(rng, w) for w in words]),
+        "a letter of every other word": (30, lambda words: [other_letter(rng, w) if i % 2 else w for i, w in enumerate(words)]),
+        "a letter of every word, short": (4, lambda words: [other_letter(rng, w) for w in words]),
+        "words replaced": (15, lambda words: [w[::-1] if i % 5 == 2 else w for i, w in enumerate(words)]),
+    }
+    items, rows, kinds = [], [], []
+    for kind, (count, edit) in edits.items():
+        for _ in range(100):
+            # Words of at least six letters keep one changed letter below the threshold.
+            words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(6, 8))) for _ in range(count)]
+            items.append((len(items), " ".join(words)))
+            rows.append((len(rows), " ".join(made_up_words(rng, 25) + edit(words) + made_up_words(rng, 25))))
+            kinds.append(kind)
+    docs, benchmark = (spark.createDataFrame(r, f"{c} long, text string") for r, c in ((rows, "doc_id"), (items, "item_id")))
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert all(r.doc_id == r.item_id for r in found)
+    named = {r.doc_id for r in found}
+    assert len(found) == len(named)
+    for kind in edits:
+        own = [i for i, k in enumerate(kinds) if k == kind]
+        assert len(named & set(own)) >= 0.97 * len(own), kind
