@@ -26,6 +26,7 @@ from . import text
 
 WINDOW, STEP = 64, 48
 WIDTH, STATE = 12, 8
+WORD_BYTES = 30
 TRIGRAM_ROWS = 4096
 #: Labelled rows that training reads at most, chosen by a hash of their ids.
 TRAINING_ROWS = 2500
@@ -43,10 +44,11 @@ class Words(NamedTuple):
 
 def words_and_windows(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """Distinct words, windows of word numbers (0: padding) and the text of each window.
-    Punctuation separates words.  A text without words has one empty window."""
-    t = text.tokens(column, _LETTERS)
+    Punctuation separates words, and runs of letters longer than ``WORD_BYTES`` (as in languages
+    written without spaces) are cut into several.  A text without words has one empty window."""
+    t = _cut(text.tokens(column, _LETTERS))
     hashes, at, word = np.unique(t.hashes, return_index=True, return_inverse=True)
-    sizes = np.minimum(t.ends[at] - t.starts[at], 30)
+    sizes = t.ends[at] - t.starts[at]
     first = np.concatenate([[0], np.cumsum(sizes)])
     place = np.arange(first[-1]) - np.repeat(first[:-1], sizes) + np.repeat(t.starts[at], sizes)
     padded = np.concatenate([[32], text.LOWER[t.data], [32]]).astype(np.uint32)
@@ -62,6 +64,17 @@ def words_and_windows(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return Words(hashes, code >> np.uint32(20), first), numbered[np.where(inside, places, len(word))], owner
 
 
+def _cut(t: text.Tokens) -> text.Tokens:
+    """The same tokens, with each longer than ``WORD_BYTES`` replaced by successive pieces."""
+    pieces = -(-(t.ends - t.starts) // WORD_BYTES)
+    if not len(pieces) or pieces.max() == 1:
+        return t
+    before = np.concatenate([[0], np.cumsum(pieces)])
+    starts = np.repeat(t.starts, pieces) + (np.arange(before[-1]) - np.repeat(before[:-1], pieces)) * WORD_BYTES
+    ends = np.minimum(starts + WORD_BYTES, np.repeat(t.ends, pieces))
+    return t._replace(starts=starts, ends=ends, first=before[t.first], hashes=text.span_hashes(text.LOWER[t.data], starts, ends))
+
+
 _LETTERS = (text.RUNS <= 3) * np.minimum(text.RUNS, 1)
 
 
