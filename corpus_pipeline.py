@@ -20,16 +20,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``row`` that tells all rows apart, also those with equal or null ids.
+    Numbers depend on how a table is read, so they are written once."""
+    return kept(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=5, percent=80)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, and one row if
+    several have that id.  A document without an id stays only if none of its group has one."""
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(rows, shingle_words=5, percent=80, id_column="row")
+    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
-    leaks = decontamination.benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = decontamination.benchmark_matches(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="row")
+    return rows.join(leaks.select("row").distinct(), "row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 A store is a Parquet folder whose rows are shards: runs of documents in ascending key order.
 A shard holds the raw little-endian ids of its documents one after another, and an index from
-keys to places in them.  The index is a minimal perfect hash: each level marks the bits that
+distinct keys to places in them.  Documents with the same key stand next to each other, and those
+without a key come first, in shards of their own.  The index is a minimal perfect hash: each level marks the bits that
 exactly one remaining key falls on, and the number of marked bits before a key's own bit is its
 slot.  A slot holds the key's fingerprint, which turns away keys that the shard doesn't have,
-and the number of its document.  Spark writes and reads the folder, so it can lie on any file
+and the key's number, by which the shard finds its documents.  Spark writes and reads the folder, so it can lie on any file
 system that Spark knows.
 """
 
@@ -18,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ from .segments import Encoder
 #: A shard ends when it holds this many ids; a longer document has a shard of its own.
 SHARD_IDS = 2_000_000
 SHARDS = (
-    "first_key long, last_key long, documents int, ids long, id_bytes int, payload binary, "
-    "ends binary, level_bits array<int>, bits binary, slots binary, fingerprints binary, key_blocks array<long>"
+    "shard long, first_key long, last_key long, documents int, ids long, id_bytes int, payload binary, "
+    "ends binary, level_bits array<int>, bits binary, slots binary, fingerprints binary, firsts binary, key_blocks array<long>"
 )
 _BLOCK_BITS = 12
 _KINDS = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64())}
@@ -81,22 +83,32 @@ class KeyIndex(NamedTuple):
         return np.where(known, self.slots[np.where(known, found, 0)].astype(np.int64) if len(self.slots) else -1, -1)
 
 
-def _shard(keys: np.ndarray, ids: np.ndarray, counts: np.ndarray, id_bytes: int) -> dict:
-    index = KeyIndex.build(keys)
+def _shard(number: int, keys: np.ndarray | None, ids: np.ndarray, counts: np.ndarray, id_bytes: int) -> dict:
+    """A shard of documents in ascending order of their keys, or of documents without any (None)."""
+    distinct, firsts = np.unique(np.zeros(0, np.int64) if keys is None else keys, return_index=True)
+    index = KeyIndex.build(distinct)
     return {
-        "first_key": int(keys[0]), "last_key": int(keys[-1]), "documents": len(keys), "ids": len(ids), "id_bytes": id_bytes,
+        "shard": number, "first_key": None if keys is None else int(keys[0]), "last_key": None if keys is None else int(keys[-1]),
+        "documents": len(counts), "ids": len(ids), "id_bytes": id_bytes,
         "payload": ids.astype(f"<u{id_bytes}").tobytes(), "ends": np.cumsum(counts, dtype="<i8").tobytes(),
         "level_bits": index.level_bits, "bits": index.bits.tobytes(), "slots": index.slots.tobytes(),
-        "fingerprints": index.fingerprints.tobytes(), "key_blocks": np.unique(keys >> _BLOCK_BITS),
+        "fingerprints": index.fingerprints.tobytes(), "firsts": np.append(firsts, len(counts)).astype("<u4").tobytes(),
+        "key_blocks": [None] if keys is None else np.unique(distinct >> _BLOCK_BITS),
     }
 
 
-def shard_ids(shard: dict, keys: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """``key, start, ids`` of each of the keys that the shard has; ``start`` counts from its begin."""
-    index = KeyIndex(np.array(shard["level_bits"], np.int32), *(np.frombuffer(shard[k], t) for k, t in (("bits", np.uint64), ("slots", np.uint32), ("fingerprints", np.uint16))))
+def shard_ids(shard: dict, keys: np.ndarray) -> Iterator[tuple[int | None, int, np.ndarray]]:
+    """``key, start, ids`` of each document that has one of the keys; ``start`` counts from the
+    shard's begin.  A shard of documents without keys gives them all."""
     ends, ids = np.frombuffer(shard["ends"], "<i8"), np.frombuffer(shard["payload"], f"<u{shard['id_bytes']}")
-    for key, number in zip(keys.tolist(), index.find(keys).tolist()):
-        if number >= 0:
+    if shard["first_key"] is None:
+        found = [(None, 0, len(ends))]
+    else:
+        index = KeyIndex(np.array(shard["level_bits"], np.int32), *(np.frombuffer(shard[k], t) for k, t in (("bits", np.uint64), ("slots", np.uint32), ("fingerprints", np.uint16))))
+        firsts = np.frombuffer(shard["firsts"], "<u4").tolist()
+        found = [(key, firsts[n], firsts[n + 1]) for key, n in zip(keys.tolist(), index.find(keys).tolist()) if n >= 0]
+    for key, first, last in found:
+        for number in range(first, last):
             start = int(ends[number - 1]) if number else 0
             yield key, start, ids[start : ends[number]]
 
@@ -118,30 +130,39 @@ def encoder(path: str) -> tuple[Encoder, int]:
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every text with a byte-level tokenizer file of the tokenizers library, add
     ``end_id``, and write the ids to a new store at ``path`` in ascending order of the id column
-    (integers, unique).  A null or empty text has the end id alone.  Other columns are ignored."""
+    (integers).  Rows with a null id come first, and rows with the same id stand in the order of a
+    hash of their texts.  A null or empty text has the end id alone.  Other columns are ignored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, id_bytes = encoder(tokenizer)
-        keys, ids, counts, held = [], [], [], 0
+        keys, ids, counts, held, written, keyed = [], [], [], 0, 0, False
 
         def shard() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([_shard(np.concatenate(keys), np.concatenate(ids), np.concatenate(counts), id_bytes)], _SCHEMA)
+            # Partitions and their shards are both in ascending order of keys.
+            number = (TaskContext.get().partitionId() << 32) + written
+            return pa.RecordBatch.from_pylist([_shard(number, np.concatenate(keys) if keyed else None, np.concatenate(ids), np.concatenate(counts), id_bytes)], _SCHEMA)
 
         for batch in batches:
-            for block in text.blocks(batch, "text"):
-                own, sizes = encode(block.column("text"))
-                own = np.insert(own, np.cumsum(sizes), end_id)
-                if held and held + len(own) > SHARD_IDS:
-                    yield shard()
-                    keys, ids, counts, held = [], [], [], 0
-                keys.append(block.column("id").to_numpy())
-                ids.append(own.astype(f"<u{id_bytes}"))
-                counts.append(sizes + 1)
-                held += len(own)
+            without = batch.column("id").null_count
+            for part in (batch.slice(0, without), batch.slice(without)):
+                for block in text.blocks(part, "text"):
+                    own, sizes = encode(block.column("text"))
+                    own = np.insert(own, np.cumsum(sizes), end_id)
+                    has_keys = not block.column("id").null_count
+                    if held and (held + len(own) > SHARD_IDS or has_keys != keyed):
+                        yield shard()
+                        keys, ids, counts, held, written = [], [], [], 0, written + 1
+                    keyed = has_keys
+                    if keyed:
+                        keys.append(block.column("id").to_numpy())
+                    ids.append(own.astype(f"<u{id_bytes}"))
+                    counts.append(sizes + 1)
+                    held += len(own)
         if held:
             yield shard()
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(run, SHARDS).write.option("compression", "lz4").parquet(path)
+    order = ["id", F.xxhash64("text")]
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, SHARDS).write.option("compression", "lz4").parquet(path)
 
 
 _FOUND = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
@@ -163,16 +184,18 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_tokens(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
     """The documents of a store that ``keys`` (one integer column) names: ``key``, ``start`` (ids of
-    all documents before it in the store) and ``ids`` (little-endian, four bytes each).  Keys that
-    are null or not in the store are left out; a repeated key counts once."""
+    all documents before it in the store) and ``ids`` (little-endian, four bytes each).  A key that
+    several documents have gives a row for each, and a null key those without one.  Keys that are
+    not in the store are left out; a repeated key counts once."""
     shards = spark.read.schema(SHARDS).parquet(path)
     # One small row per shard: counts of the shards before it.
-    earlier = Window.orderBy("first_key").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("first_key", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
-    blocks = shards.select("first_key", "last_key", F.explode("key_blocks").alias("block"))
-    wanted = keys.toDF("key").where("key is not null").distinct().withColumn("block", F.shiftright("key", _BLOCK_BITS))
-    named = wanted.join(blocks, "block").where("key between first_key and last_key").groupBy("first_key").agg(F.collect_list("key").alias("keys"))
-    return shards.drop("key_blocks").join(starts, "first_key").join(named, "first_key").mapInArrow(_documents, "key long, start long, ids binary")
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("shard", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
+    blocks = shards.select("shard", "first_key", "last_key", F.explode("key_blocks").alias("block"))
+    wanted = keys.toDF("key").distinct().withColumn("wanted", F.shiftright("key", _BLOCK_BITS))
+    found = wanted.join(blocks, F.col("wanted").eqNullSafe(F.col("block"))).where("key is null or key between first_key and last_key")
+    named = found.groupBy("shard").agg(F.collect_list("key").alias("keys"))
+    return shards.drop("key_blocks").join(starts, "shard").join(named, "shard").mapInArrow(_documents, "key long, start long, ids binary")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
