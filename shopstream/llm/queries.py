@@ -1,5 +1,5 @@
-"""The operators applied to a folder of tables: ``documents``, ``labels``, ``benchmark`` and
-``embeddings``, each a Parquet file or folder.  Every query reads its whole table."""
+"""The operators applied to a folder of tables: ``documents``, ``labels``, ``benchmark``,
+``pages`` and ``embeddings``, each a Parquet file or folder.  Every query reads its whole table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstream.storage import run_folder
 
-from . import decontamination, language_model, licenses, near_duplicates, neighbours, pieces, secret_scan, token_files, toxicity
+from . import collocations, decontamination, language_model, licenses, near_duplicates, neighbours, pages, periodic_runs, pieces, secret_scan, token_files, toxicity
 from . import quality as text_quality
 
 
@@ -105,3 +105,28 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents repeat benchmark items."""
     return decontamination.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, and its length."""
+    found = pages.main_text(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return collocations.top_collocations(_table(spark, folder, "documents"), top=2000)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of ``docs``: how many each document has, its longest one, and digests of all
+    runs and of the text with one period left of each."""
+    longest = lambda a, b: F.when(b["length"] > a["length"], b).otherwise(a)
+    rows = periodic_runs.periodic_runs(docs).withColumn("best", F.aggregate("runs", F.get("runs", F.lit(0)), longest))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform("runs", line)).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
