@@ -142,7 +142,8 @@ def periodic_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     runs and an empty ``collapsed``.  Ids may be null or repeat; other columns are ignored.
     """
     rows = _keyed(docs, text_column, F.col(id_column).alias("id"))
-    runs = kept(_runs(rows), "periodic_runs")
+    # Runs grow with the texts, so the plan is the same at every size: a merge join, no broadcast.
+    runs = kept(_runs(rows), "periodic_runs").hint("merge")
     return rows.join(runs, "key", "left").select(
         F.col("id").alias(id_column), F.coalesce("runs", F.array().cast(RUNS)).alias("runs"), _collapsed("text", "runs").alias("collapsed")
     )
