@@ -58,14 +58,24 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
 def words_of(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Word numbers from 1 of all texts in a row, with a 0 where a piece ends; the distinct words,
     with A-Z in lower case; and how often each occurs."""
-    t = text.tokens(column, _WORDS)
-    if not len(t.starts):
+    parts, before = [], 0
+    for part in text.blocks(pa.RecordBatch.from_arrays([column], ["text"]), "text"):
+        t = text.tokens(part.column("text"), _WORDS)
+        if len(t.starts):
+            hashes, at, word, counts = np.unique(t.hashes, return_index=True, return_inverse=True, return_counts=True)
+            pieces = np.concatenate([[0], np.cumsum(_ENDS[t.data])])
+            ended = np.append(pieces[t.ends[:-1]] != pieces[t.starts[1:]], True)
+            ended[t.first[(t.first > 0) & (t.first < len(t.starts))] - 1] = True
+            codes = np.insert(word.astype(np.int32) + before, np.flatnonzero(ended) + 1, -1)
+            parts.append((codes, hashes, counts, _strings(text.LOWER[t.data], t.starts[at], t.ends[at])))
+            before += len(hashes)
+    if not parts:
         return np.zeros(0, np.int32), pa.array([], pa.string()), np.zeros(0, np.int64)
-    _, at, word, counts = np.unique(t.hashes, return_index=True, return_inverse=True, return_counts=True)
-    pieces = np.concatenate([[0], np.cumsum(_ENDS[t.data])])
-    ended = pieces[t.ends[:-1]] != pieces[t.starts[1:]]
-    ended[t.first[(t.first > 0) & (t.first < len(t.starts))] - 1] = True
-    return np.insert(word.astype(np.int32) + 1, np.flatnonzero(ended) + 1, 0), _strings(text.LOWER[t.data], t.starts[at], t.ends[at]), counts
+    codes, hashes, counts, words = zip(*parts)
+    _, at, word = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    numbers = np.append(word + 1, 0).astype(np.int32)
+    totals = np.bincount(word, np.concatenate(counts)).astype(np.int64)
+    return numbers[np.concatenate(codes)], pa.concat_arrays(words).take(pa.array(at)), totals
 
 
 def _joined(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
