@@ -13,7 +13,7 @@ scores highest.
 
 from __future__ import annotations
 
-import zlib
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -254,14 +254,22 @@ def _calibrated(model: Model, words: Words, windows: np.ndarray, owner: np.ndarr
 def fit(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", id_column: str = "doc_id", text_column: str = "text",
         keep: Column | None = None, max_rows: int = TRAINING_ROWS) -> Model:
     """Train on labelled documents for which ``keep`` (a condition on ``labels``) holds.  Rows
-    with a null label are left out.  At most ``max_rows`` rows reach training."""
+    with a null label are left out.  At most ``max_rows`` rows reach training, which runs in one
+    task: only the finished model comes to the driver."""
     chosen = labels if keep is None else labels.where(keep)
     chosen = chosen.where(F.col(label).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
-    # Ids are chosen before texts are read, so no more texts than these reach the driver.
+    # Ids are chosen before texts are read, so no more texts than these are moved.
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    rows = sorted(texts.join(chosen, "id").collect(), key=lambda r: zlib.crc32(str(r.id).encode()))
-    return train([r.text for r in rows], np.array([r.label for r in rows]))
+    rows = texts.join(chosen, "id").select(F.crc32(F.col("id").cast("string").cast("binary")).alias("place"), "text", "label")
+    found = rows.repartition(1).mapInArrow(_trained, "model binary").first()
+    return pickle.loads(found["model"]) if found else train([], np.zeros(0))
+
+
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda r: (r["place"], r["text"]))
+    model = train([r["text"] for r in rows], np.array([r["label"] for r in rows]))
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
 
 def toxicity(docs: DataFrame, model: Model, *, text_column: str = "text") -> DataFrame:
