@@ -17,30 +17,32 @@ from shopstream.llm.tables import kept
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return toxicity.toxicity(rows, model).where("toxicity < 0.5").select("doc.*")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``row`` that tells all rows apart, also those with equal or null ids.
-    Numbers depend on how a table is read, so they are written once."""
-    return kept(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    """The rows of ``docs`` as structs ``doc``, with a number ``row`` that tells them all apart, also
+    those with equal or null ids.  Numbers depend on how a table is read, so they are written once."""
+    return kept(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one row if
     several have that id.  A document without an id stays only if none of its group has one."""
     rows = numbered(docs)
-    groups = near_duplicates.near_duplicate_groups(rows, shingle_words=5, percent=80, id_column="row")
+    groups = near_duplicates.near_duplicate_groups(rows.select("row", "doc.text"), shingle_words=5, percent=80, id_column="row")
     order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row")
-    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row"), "row", "left_semi").select(docs.columns)
+    first = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
     rows = numbered(docs)
-    leaks = decontamination.benchmark_matches(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="row")
-    return rows.join(leaks.select("row").distinct(), "row", "left_anti").select(docs.columns)
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    leaks = decontamination.benchmark_matches(rows.select("row", "doc.text"), items, id_column="row")
+    return rows.join(leaks.select("row").distinct(), "row", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
