@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import activity, changes, logs, orders, sales
+from shopstream.operators import changes, logs, orders, sales
 from shopstream.plans import defaults
 from shopstream.plans.alerts import ALERT_LOG_SQL, ALERTS_PER_MINUTE_SQL, coupon_alerts
 from shopstream.plans.logs import FIRST_STARTUPS_SQL
@@ -61,15 +61,13 @@ def raw_log_archive(spark: SparkSession, data_dir: str, out_path: str | None = N
 def dau_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or run_folder(spark, "dau_stream")
     _finish(jobs.start_dau_stream(_stream(spark, data_dir, "app_logs"), root, AVAILABLE_NOW))
-    like = activity.first_startups(logs.startup_rows(logs.parse_logs(tables.app_logs(spark, data_dir))))
-    return jobs.dau_table(spark, root, like.schema)
+    return jobs.dau_table(spark, root)
 
 
 def order_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or run_folder(spark, "order_stream")
     _finish(jobs.start_order_stream(_stream(spark, data_dir, "db_changes"), root, AVAILABLE_NOW))
-    like = orders.clean_orders(orders.order_headers(tables.db_changes(spark, data_dir)))
-    return jobs.order_stream_table(spark, root, like.schema).select(*orders.ORDER_COLUMNS, "create_date", "create_hour")
+    return jobs.order_stream_table(spark, root)
 
 
 def order_change_capture(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 
@@ -71,3 +71,14 @@ EVENT_TOPIC = "event_topic"
 ORDER_TOPIC = "topic_order_info"
 ORDER_LINE_TOPIC = "topic_order_detail"
 USER_TOPIC = "topic_user_info"
+
+# Tables that the streaming jobs keep.
+DAU_TABLE = struct_of(
+    *((name, S) for name in ("mid", "logDate", "uid", "appId", "area", "os", "channel", "logType", "version")),
+    ("ts", L), ("logHour", S), ("log_seq", L),
+)
+ORDER_FACTS = struct_of(
+    ("change_seq", L), ("row_index", I), ("arrival_ts", T), *((name, S) for name in ORDER_TEXT_COLUMNS),
+    ("total_amount", DecimalType(18, 2)), *((name, S) for name in ORDER_TEXT_COLUMNS_AFTER_AMOUNT),
+    ("create_date", S), ("create_hour", S),
+)

@@ -34,3 +34,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint directory."""
     return os.path.join(checkpoint_root(spark), "runs", job, uuid.uuid4().hex)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder, in whatever store Spark keeps it.  Callers pass only folders that they wrote
+    themselves in the same run."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -19,13 +19,16 @@ from pyspark.sql.types import StructType
 
 from shopstream.functions import json as js
 from shopstream.functions.time import day_of
-from shopstream.schemas import B, I, L, S, STRINGS, T, struct_of
+from shopstream.schemas import B, DAU_TABLE, I, L, ORDER_FACTS, S, STRINGS, T, struct_of
 from shopstream.sources import tables
 from shopstream.operators import activity, alerts, changes, logs, orders, sales, users
 from shopstream.streaming.sinks import AppendLog, KeyedTable, SeenKeys, preview, read_parquet_or_empty, write_text_batch
+from shopstream.streaming.stored import RUN, StoredTable
 
 DEFAULT_TRIGGER = "3 seconds"
 AVAILABLE_NOW = "available_now"
+#: Micro-batches after which a job merges what it has written into its table.
+COMPACT_EVERY = 200
 
 
 def _watermarked(df: DataFrame, time: str, lateness: str | None) -> DataFrame:
@@ -113,54 +116,59 @@ def rejects_table(spark: SparkSession, root: str) -> DataFrame:
 
 # --- daily active devices -------------------------------------------------------------
 
-def dau_keyed_table(root: str) -> KeyedTable:
-    return KeyedTable(os.path.join(root, "dau"), ("mid", "logDate"),
-                      (F.col("ts").asc(), F.col("log_seq").asc()), "logDate")
+def _start_upserts(stream: DataFrame, table: StoredTable, rows: Callable[[DataFrame], DataFrame], root: str, name: str,
+                   trigger: str, run: int, compact_every: int) -> StreamingQuery:
+    """Upsert ``rows`` of every micro-batch into ``table``.  A new ``run`` has a checkpoint of its own,
+    so it may read other input than the run before, and its batches count as later ones."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        number = run * RUN + batch_id
+        table.write_batch(rows(batch), number)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact(batch.sparkSession, number)
+
+    return _start(stream, root, f"{name}-{run}" if run else name, process, trigger)
 
 
-DAU_COLUMNS = activity.FIRST_STARTUP_COLUMNS
+def dau_stored_table(root: str) -> StoredTable:
+    """Devices by day, each with its first start-up."""
+    return StoredTable(os.path.join(root, "dau"), DAU_TABLE, ("mid", "logDate"), (F.col("ts").asc(), F.col("log_seq").asc()), "logDate")
 
 
-def start_dau_stream(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER,
-                     tz: str = "UTC") -> StreamingQuery:
+def start_dau_stream(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER, tz: str = "UTC",
+                     run: int = 0, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """DAU job: each micro-batch's first start-up per device and day is upserted into the
     DAU table (partitioned by day), where the earliest start-up per key wins.  A late
     start-up with an earlier ``ts`` therefore replaces the kept row, and no start-up is
     dropped as late: the table, not streaming state, remembers what was seen."""
-    table = dau_keyed_table(root)
+    firsts = lambda batch: activity.first_startups(logs.startup_rows(logs.parse_logs(batch, tz)))
+    return _start_upserts(log_stream, dau_stored_table(root), firsts, root, "dau_stream", trigger, run, compact_every)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = activity.first_startups(logs.startup_rows(logs.parse_logs(batch, tz)))
-        table.write_batch(firsts, batch_id)
 
-    return _start(log_stream, root, "dau_stream", process, trigger)
+def dau_table(spark: SparkSession, root: str, **read) -> DataFrame:
+    return dau_stored_table(root).read(spark, **read).select(*activity.FIRST_STARTUP_COLUMNS)
 
 
-def dau_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    return dau_keyed_table(root).read(spark, schema).select(*DAU_COLUMNS)
+# --- orders ---------------------------------------------------------------------------
 
+def order_stored_table(root: str) -> StoredTable:
+    """Orders by creation day, each as inserted last."""
+    return StoredTable(os.path.join(root, "orders"), ORDER_FACTS, ("id",), (F.col("change_seq").desc(), F.col("row_index").desc()), "create_date")
 
-# --- orders ---------------------------------------------------------------------------
 
-def order_keyed_table(root: str) -> KeyedTable:
-    return KeyedTable(os.path.join(root, "orders"), ("id",),
-                      (F.col("change_seq").desc(), F.col("row_index").desc()), "create_date")
+def order_rows(change_batch: DataFrame) -> DataFrame:
+    """What the order table stores of a batch of changes."""
+    return orders.clean_orders(orders.order_headers(change_batch, dedup=False)).where(F.col("id").isNotNull())
 
 
-def start_order_stream(change_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+def start_order_stream(change_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER,
+                       run: int = 0, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Order job: inserted orders, cleaned and masked, upserted by id into the order table
     partitioned by creation day; the latest insert of an id wins, updates are ignored."""
-    table = order_keyed_table(root)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        headers = orders.order_headers(batch, dedup=False)
-        table.write_batch(orders.clean_orders(headers).where(F.col("id").isNotNull()), batch_id)
-
-    return _start(change_stream, root, "order_stream", process, trigger)
+    return _start_upserts(change_stream, order_stored_table(root), order_rows, root, "order_stream", trigger, run, compact_every)
 
 
-def order_stream_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    return order_keyed_table(root).read(spark, schema)
+def order_stream_table(spark: SparkSession, root: str, **read) -> DataFrame:
+    return orders.order_table_columns(order_stored_table(root).read(spark, **read))
 
 
 MESSAGES_OUT = struct_of(("change_seq", L), ("row_index", I), ("arrival_ts", T), ("value", S), ("topic", S), ("batch_id", L))

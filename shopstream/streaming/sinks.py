@@ -118,7 +118,8 @@ class SeenKeys:
         days = [r[0] for r in rows.select("_day").distinct().collect()]
         schema = StructType([df.schema[self.key], StructField("_day", StringType()), _batch_field()])
         earlier = read_parquet_or_empty(spark, schema, self.path).where(F.col("_day").isin(days) & (F.col(BATCH_COL) < int(batch_id)))
-        fresh = rows.join(earlier.select(self.key), self.key, "left_anti").persist()
+        # Not cached: nobody could tell when the caller is done with it, and the comparison is cheap to repeat.
+        fresh = rows.join(earlier.select(self.key), self.key, "left_anti")
         _overwrite_partitions(fresh.select(self.key, "_day", F.lit(int(batch_id)).cast("long").alias(BATCH_COL)), self.path, ["_day", BATCH_COL])
         return fresh.drop("_day").select(df.columns)
 

@@ -58,11 +58,11 @@ def test_dau_stream_equals_batch_and_restarts(spark, split_dir):
     q = run(jobs.start_dau_stream, stream, root)
     assert len(q.recentProgress) >= PIECES
     batch = activity.first_startups(logs.startup_rows(logs.parse_logs(tables.app_logs(spark, split_dir))))
-    table = jobs.dau_table(spark, root, batch.schema)
+    table = jobs.dau_table(spark, root)
     assert same(batch, table)
     # A restart on the same checkpoint finds nothing new and changes nothing.
     run(jobs.start_dau_stream, tables.stream_input(spark, split_dir, "app_logs", max_files_per_trigger=1), root)
-    assert same(batch, jobs.dau_table(spark, root, batch.schema))
+    assert same(batch, jobs.dau_table(spark, root))
 
 
 def test_order_stream_equals_batch(spark, split_dir):
@@ -70,7 +70,7 @@ def test_order_stream_equals_batch(spark, split_dir):
     run(jobs.start_order_stream, tables.stream_input(spark, split_dir, "db_changes", max_files_per_trigger=1), root)
     cleaned = orders.clean_orders(orders.order_headers(tables.db_changes(spark, split_dir)))
     batch = orders.order_table_columns(orders.order_table(cleaned))
-    assert same(batch, jobs.order_stream_table(spark, root, cleaned.schema))
+    assert same(batch, jobs.order_stream_table(spark, root))
 
 
 def test_sale_detail_stream_equals_batch(spark, split_dir):
@@ -155,9 +155,7 @@ def test_jobs_on_an_empty_stream(spark):
     root = tempfile.mkdtemp(prefix="empty-dau-")
     stream = spark.readStream.schema(tables.TABLE_SCHEMAS["app_logs"]).parquet(empty)
     run(jobs.start_dau_stream, stream, root)
-    like = activity.first_startups(logs.startup_rows(logs.parse_logs(
-        spark.createDataFrame([], tables.TABLE_SCHEMAS["app_logs"]))))
-    assert jobs.dau_table(spark, root, like.schema).count() == 0
+    assert jobs.dau_table(spark, root).count() == 0
 
 
 def test_topic_read_and_collector_resume_without_repeats(spark, split_dir):
