@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators import activity, logs
+from shopstream.plans import logs as log_plans
+from shopstream.plans import orders as order_plans
+from shopstream.plans import stored
 from shopstream.schemas import L, S, struct_of
 from shopstream.sources import tables
 from shopstream.streaming import jobs
@@ -109,3 +112,16 @@ def test_feeders_leave_no_batch_in_memory(spark, odd_dir, start, name):
     query.awaitTermination()
     assert query.exception() is None
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+
+
+def test_reports_from_stored_tables(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="reports-")
+    for start, name in ((jobs.start_dau_stream, "app_logs"), (jobs.start_order_stream, "db_changes")):
+        start(tables.stream_input(spark, odd_dir, name), root, jobs.AVAILABLE_NOW, compact_every=1).awaitTermination()
+    for date in ("2026-05-07", "2026-05-08", "1999-01-01"):
+        assert rows(stored.dau_total(spark, root, date)) == rows(log_plans.dau_total(spark, odd_dir, date))
+        assert rows(stored.dau_hourly(spark, root, date)) == rows(log_plans.dau_hourly(spark, odd_dir, date))
+        assert rows(stored.revenue_total(spark, root, date)) == rows(order_plans.revenue_total(spark, odd_dir, date))
+        assert rows(stored.revenue_hourly(spark, root, date)) == rows(order_plans.revenue_hourly(spark, odd_dir, date))
+    # Loading what the tables hold already changes no figure.
+    assert rows(stored.load_backlog(spark, root, tables.app_logs(spark, odd_dir), tables.db_changes(spark, odd_dir))) == []
