@@ -9,6 +9,8 @@ row per task rather than one group in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,3 +122,35 @@ def dau_by(firsts: DataFrame, dimension: str = "channel") -> DataFrame:
     if dimension not in SLICES:
         raise ValueError(f"dimension must be one of {SLICES}")
     return firsts.groupBy("logDate", dimension).agg(F.count("*").alias("dau"))
+
+
+def device_retention(startups: DataFrame) -> DataFrame:
+    """``(first_day, days_later, devices, cohort, rate)``: how many of the devices new on a day have a
+    start-up so many calendar days later.  Each device brings the set of its active days, so the
+    start-ups are never joined with themselves."""
+    per_device = startups.where(F.col("mid").isNotNull()).groupBy("mid").agg(F.min("logDate").alias("first_day"), F.collect_set("logDate").alias("days"))
+    back = per_device.select("first_day", F.explode("days").alias("day")).groupBy(
+        "first_day", F.datediff(F.to_date("day"), F.to_date("first_day")).alias("days_later")).agg(F.count("*").alias("devices"))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("devices"))).over(Window.partitionBy("first_day"))
+    return back.withColumn("cohort", cohort).withColumn("rate", F.col("devices") / F.col("cohort"))
+
+
+#: Base-2 logarithm of a sketch's size; estimates are then off by about 1% at most times.
+SKETCH_SIZE = 14
+
+
+def daily_sketches(startups: DataFrame) -> DataFrame:
+    """``(day, devices)``: a mergeable sketch of each day's active devices, a few kilobytes long."""
+    return startups.groupBy(F.col("logDate").alias("day")).agg(F.hll_sketch_agg("mid", SKETCH_SIZE).alias("devices"))
+
+
+def devices_over_spans(sketches: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """``(day, days, devices)``: about how many devices were active in the ``days`` days that end with
+    ``day``, for every calendar day between the first and the last sketch."""
+    dates = sketches.select(F.to_date("day").alias("seen"), "devices")
+    calendar = dates.agg(F.min("seen").alias("a"), F.max("seen").alias("b")).where("a is not null").select(F.explode(F.sequence("a", "b")).alias("day"))
+    wanted = calendar.withColumn("days", F.explode(F.array(*map(F.lit, spans))))
+    # One row for each day of a span, so the sketches are found by an equality.
+    parts = wanted.select("day", "days", F.explode(F.sequence(F.date_add("day", 1 - F.col("days")), "day")).alias("seen"))
+    merged = parts.join(dates, "seen", "left").groupBy("day", "days").agg(F.hll_union_agg("devices").alias("devices"))
+    return merged.select(F.date_format("day", "yyyy-MM-dd").alias("day"), "days", F.coalesce(F.hll_sketch_estimate("devices"), F.lit(0)).alias("devices"))

@@ -9,9 +9,8 @@ Rather than copy every event into its 50 windows, events are first aggregated in
 6-second panes per device (map-side partial aggregation, so a busy kiosk device
 costs one partial row per task and pane).  A window is then the union of its 50
 panes, and windows are keyed by ``(device, window)``, so even the busiest device's
-windows spread over all tasks.  Alert evidence is built only for windows that pass
-the cheap tests (account count and click veto), so vetoed windows of a very busy
-device never materialise their event lists.
+windows spread over all tasks.  Alerts are found first, by a sweep over claims and
+clicks, and evidence is gathered for them only.
 """
 
 from __future__ import annotations
@@ -80,35 +79,49 @@ def device_window_profile(events: DataFrame, window_ms: int = WINDOW_MS, slide_m
     return _evidence(_to_windows(pane_summary(events, slide_ms), n), window_ms, slide_ms)
 
 
+#: Windows of one device that are swept together; an hour's worth at the default slide.
+SWEEP = 600
+
+
+def alerting_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """``(mid, k)``: windows with at least ``min_accounts`` coupon accounts and no click.
+
+    A claim is one interval of windows, not 50 copies.  It ends early where the account's next claim
+    takes over, so an account counts once in every window.  Intervals are then turned into steps up and
+    down, and a running sum over the steps tells how many accounts and clicks each window has.  Sweeps
+    are cut into stretches of ``SWEEP`` windows, so no device is swept by one task alone."""
+    n = _panes_per_window(window_ms, slide_ms)
+    pane = F.floor(F.col("ts") / F.lit(slide_ms))
+    uid = F.when(F.col("eventId") == COUPON, F.col("uid"))
+    marks = events.where(F.col("mid").isNotNull() & (uid.isNotNull() | (F.col("eventId") == CLICK))).select(
+        "mid", uid.alias("uid"), pane.alias("last")).distinct()
+    # Clicks have no account.  They may overlap, and the pane in their key keeps them spread.
+    account = Window.partitionBy("mid", "uid", F.when(F.col("uid").isNull(), F.col("last"))).orderBy("last")
+    spans = marks.select(
+        "mid", F.col("uid").isNotNull().cast("int").alias("accounts"), (F.col("last") - (n - 1)).alias("first"),
+        F.least("last", F.lead("last").over(account) - n).alias("last"))
+    cut = spans.withColumn("sweep", F.explode(F.sequence(F.floor(F.col("first") / SWEEP), F.floor(F.col("last") / SWEEP))))
+    begin, end = F.greatest("first", F.col("sweep") * SWEEP), F.least("last", F.col("sweep") * SWEEP + SWEEP - 1)
+    steps = cut.select("mid", "sweep", "accounts", F.explode(F.array(F.struct(begin.alias("k"), F.lit(1).alias("up")), F.struct((end + 1).alias("k"), F.lit(-1).alias("up")))).alias("step"))
+    steps = steps.groupBy("mid", "sweep", "step.k").agg(
+        F.sum(F.col("accounts") * F.col("step.up")).alias("accounts"), F.sum((1 - F.col("accounts")) * F.col("step.up")).alias("clicks"))
+    swept = Window.partitionBy("mid", "sweep").orderBy("k")
+    stretches = steps.select("mid", "k", F.sum("accounts").over(swept).alias("accounts"), F.sum("clicks").over(swept).alias("clicks"), F.lead("k").over(swept).alias("next"))
+    return stretches.where((F.col("accounts") >= min_accounts) & (F.col("clicks") == 0)).select("mid", F.explode(F.sequence("k", F.col("next") - 1)).alias("k"))
+
+
 def coupon_alerts(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
                   window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Windows with at least ``min_accounts`` coupon accounts and no click, with their
     evidence and ``ts``, the window end in epoch milliseconds.
 
-    Events are read and aggregated into panes once, and the panes are checkpointed to
-    the session's checkpoint directory: each later step needs different pane columns,
-    and without the checkpoint every step would read and parse the logs again.
-
-    1. candidates: each pane's coupon accounts are copied into its 50 windows and
-       counted per window, a plain hash aggregation with a map-side step;
-    2. veto: each candidate window is checked against the panes it covers that hold a
-       click;
-    3. evidence: only panes of surviving windows are merged into window profiles.
-    """
+    The windows are found from claims and clicks alone and checkpointed.  Then only the events that
+    they hold are gathered as evidence."""
     n = _panes_per_window(window_ms, slide_ms)
-    panes = pane_summary(events, slide_ms).checkpoint(eager=True)
-    claims = panes.where(F.size("uids") > 0).select("mid", "pane", F.explode("uids").alias("uid"))
-    candidates = _to_windows(claims, n).groupBy("mid", "k").agg(
-        F.count_distinct("uid").alias("n_accounts")
-    ).where(F.col("n_accounts") >= min_accounts).select("mid", "k")
-    covered = candidates.select(
-        "mid", "k", F.explode(F.sequence(F.col("k"), F.col("k") + (n - 1))).alias("pane"))
-    click_panes = panes.where(F.col("clicked")).select("mid", "pane")
-    vetoed = covered.join(click_panes, ["mid", "pane"], "left_semi").select("mid", "k").distinct()
-    alerting = candidates.join(vetoed, ["mid", "k"], "left_anti")
-    # Only panes of alerting windows carry their evidence arrays any further.
+    alerting = alerting_windows(events, min_accounts, window_ms, slide_ms).checkpoint(eager=True)
     needed = alerting.select("mid", "k", F.explode(F.sequence(F.col("k"), F.col("k") + (n - 1))).alias("pane"))
-    windows = needed.join(panes, ["mid", "pane"])
+    held = events.withColumn("pane", F.floor(F.col("ts") / F.lit(slide_ms))).join(needed.select("mid", "pane").distinct(), ["mid", "pane"], "left_semi")
+    windows = needed.join(pane_summary(held, slide_ms), ["mid", "pane"])
     return _evidence(windows, window_ms, slide_ms).select(
         "mid", "window_end", "uids", "itemIds", "events",
         F.unix_millis("window_end").alias("ts"),

@@ -10,11 +10,11 @@ them with a ``distinct`` (a hash aggregation) of what survives the filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.functions.images import count_rows, image_json
+from shopstream.functions.images import count_rows, image_json, image_map, image_value
 
 SHOP_DATABASE = "shop_rt"
 ROWDATA = "ROWDATA"
@@ -103,6 +103,25 @@ def order_change_messages(changes: DataFrame, dedup: bool = True) -> DataFrame:
     return rows.distinct() if dedup else rows
 
 
+def order_status_timeline(changes: DataFrame) -> DataFrame:
+    """``(order_id, step, order_status, since, until)``: every unbroken stretch of one status of each
+    order, in the order of the change log.
+
+    A stretch ends when another status or a delete follows; ``until`` is null while it lasts.  Changes
+    without a status leave it as it is, so they are dropped before orders are compared row by row."""
+    entries = row_entries(changes).where((F.col("table_name") == ORDER_TABLE) & F.col("event_type").isin(INSERT, UPDATE, DELETE))
+    rows = entries.select("change_seq", "exec_ts", (F.col("event_type") == DELETE).alias("deleted"), F.posexplode("row_changes").alias("row_index", "rc"))
+    image = image_map(F.when(F.col("deleted"), F.col("rc.before")).otherwise(F.col("rc.after")))
+    rows = rows.select("change_seq", "row_index", "exec_ts", "deleted", image.alias("image")).select(
+        image_value(F.col("image"), "id").alias("order_id"), "change_seq", "row_index", "exec_ts", "deleted",
+        F.when(~F.col("deleted"), image_value(F.col("image"), "order_status")).alias("order_status"),
+    ).where(F.col("order_id").isNotNull() & (F.col("deleted") | F.col("order_status").isNotNull())).distinct()
+    in_order = Window.partitionBy("order_id").orderBy("change_seq", "row_index")
+    turns = rows.withColumn("before", F.lag("order_status").over(in_order)).where(~F.col("order_status").eqNullSafe(F.col("before")))
+    stretches = turns.withColumn("until", F.lead("exec_ts").over(in_order)).where(~F.col("deleted"))
+    return stretches.select("order_id", F.row_number().over(in_order).alias("step"), "order_status", F.col("exec_ts").alias("since"), "until")
+
+
 def route_user_changes(changes: DataFrame) -> DataFrame:
     """Inserts and updates of user rows as flat JSON messages for the user topic; update
     images carry only the key and the changed columns."""

@@ -38,11 +38,21 @@ def parse_logs(raw: DataFrame, tz: str = "UTC") -> DataFrame:
         "obj", js.parse_json_object(F.col("body")),
     )
     startup_text = F.coalesce(F.col("body").contains(STARTUP_MARKER), F.lit(False))
+    topic = F.when(startup_text, F.lit(schemas.STARTUP_TOPIC)).otherwise(F.lit(schemas.EVENT_TOPIC))
+    return _routed(df.withColumn("topic", F.when(F.col("obj").isNotNull(), topic)), tz)
+
+
+def parse_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The same for messages ``(log_seq, topic, value)`` that were stamped and routed before: the
+    time comes from the message and the topic is the one it was published to."""
+    df = js.parsed_once(messages.select("log_seq", "topic", F.col("value").alias("body")), "obj", js.parse_json_object(F.col("body")))
+    ts = F.try_variant_get("obj", "$.ts", "long")
+    return _routed(df.select("log_seq", F.timestamp_millis(ts).alias("recv_ts"), "body", ts.alias("ts"), "obj", "topic"), tz)
+
+
+def _routed(df: DataFrame, tz: str) -> DataFrame:
     return df.select(
         "*",
-        F.when(F.col("obj").isNotNull(),
-               F.when(startup_text, F.lit(schemas.STARTUP_TOPIC)).otherwise(F.lit(schemas.EVENT_TOPIC)))
-        .alias("topic"),
         F.when(F.col("obj").isNull(), F.lit(UNPARSEABLE))
         .when(~js.is_nonempty_string_field(F.col("obj"), "mid"), F.lit(MISSING_MID))
         .alias("reason"),

@@ -7,7 +7,7 @@ ignored on purpose, so status stays as inserted and cancelled orders still count
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +17,14 @@ from shopstream.functions.dates import check_date
 from shopstream.functions.images import count_rows, image_map, image_value
 from shopstream.functions.text import mask_name, mask_phone, plain_decimal, slice_text
 from shopstream.operators.changes import (
-    INSERT, ORDER_LINE_TABLE, ORDER_TABLE, changed_rows, row_entries,
+    INSERT, ORDER_INSERT_TOPICS, ORDER_LINE_TABLE, ORDER_TABLE, changed_rows, row_entries,
 )
 
 AMOUNT = "decimal(18,2)"
 SUM_AMOUNT = "decimal(38,2)"
 
+InsertedRows = Callable[[DataFrame, str], DataFrame]
+
 ORDER_COLUMNS = (
     *schemas.ORDER_TEXT_COLUMNS, "total_amount", *schemas.ORDER_TEXT_COLUMNS_AFTER_AMOUNT,
 )
@@ -41,27 +43,34 @@ def inserted_rows(changes: DataFrame, table: str) -> DataFrame:
     )
 
 
-def order_headers(changes: DataFrame, dedup: bool = True) -> DataFrame:
+def message_rows(messages: DataFrame, table: str) -> DataFrame:
+    """The same from flat JSON messages ``(topic, change_seq, row_index, arrival_ts, value)``."""
+    rows = messages.where(F.col("topic") == ORDER_INSERT_TOPICS[table])
+    return rows.select("change_seq", "row_index", "arrival_ts", F.from_json("value", "map<string,string>").alias("image"))
+
+
+def order_headers(changes: DataFrame, dedup: bool = True, rows: InsertedRows = inserted_rows) -> DataFrame:
     """Typed inserted orders; ``total_amount`` is a decimal, null for text that is not a
     plain decimal number.  The other 17 columns are copied as text.  With
-    ``dedup=False`` redelivered copies stay (for sinks that resolve them by key)."""
+    ``dedup=False`` redelivered copies stay (for sinks that resolve them by key).
+    ``rows`` says how inserts are read: from change entries, or with ``message_rows``."""
     img = F.col("image")
     cols = []
     for name in ORDER_COLUMNS:
         value = image_value(img, name)
         cols.append((plain_decimal(value, AMOUNT) if name == "total_amount" else value).alias(name))
-    rows = inserted_rows(changes, ORDER_TABLE).select("change_seq", "row_index", "arrival_ts", *cols)
-    return rows.distinct() if dedup else rows
+    found = rows(changes, ORDER_TABLE).select("change_seq", "row_index", "arrival_ts", *cols)
+    return found.distinct() if dedup else found
 
 
-def order_lines(changes: DataFrame, dedup: bool = True) -> DataFrame:
+def order_lines(changes: DataFrame, dedup: bool = True, rows: InsertedRows = inserted_rows) -> DataFrame:
     """Typed inserted order lines; every column stays text.  Lines have no time of
     their own: ``arrival_ts`` is that of their change entry."""
     img = F.col("image")
-    rows = inserted_rows(changes, ORDER_LINE_TABLE).select(
+    found = rows(changes, ORDER_LINE_TABLE).select(
         "change_seq", "row_index", "arrival_ts",
         *[image_value(img, n).alias(n) for n in schemas.ORDER_LINE_COLUMNS])
-    return rows.distinct() if dedup else rows
+    return found.distinct() if dedup else found
 
 
 def clean_orders(headers: DataFrame) -> DataFrame:

@@ -69,6 +69,13 @@ def order_line_interval_join(
     return o.join(ln, cond, "inner").drop("_line_order_id")
 
 
+def waiting_pairs(orders: DataFrame, lines: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
+    """The same join for stored orders and lines, whose ``arrival`` is in microseconds."""
+    o = orders.drop("slot").withColumnRenamed("arrival", "order_arrival")
+    ln = lines.drop("slot").withColumnRenamed("arrival", "line_arrival")
+    return o.join(ln, "order_id").where(F.abs(F.col("order_arrival") - F.col("line_arrival")) <= ttl_seconds * 1_000_000)
+
+
 def enrich_users(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """Inner join of the pairs' ``user_id`` to the user dimension; pairs of unknown
     accounts vanish.  Adds ``user_gender``, ``user_level`` and ``birthday``."""

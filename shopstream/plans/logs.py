@@ -11,6 +11,7 @@ from shopstream.functions.time import recv_range_for_day
 from shopstream.operators import activity, logs
 from shopstream.plans import defaults
 from shopstream.sources import tables
+from shopstream.storage import run_folder
 
 
 def parsed_logs(spark: SparkSession, data_dir: str, tz: str = defaults.TZ, day: str | None = None,
@@ -57,6 +58,18 @@ def first_startups(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.first_startups(logs.startup_rows(parsed_logs(spark, data_dir)))
 
 
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.device_retention(logs.startup_rows(parsed_logs(spark, data_dir)))
+
+
+def weekly_monthly_devices(spark: SparkSession, data_dir: str, spans: tuple[int, ...] = (7, 30), out_path: str | None = None) -> DataFrame:
+    """Active devices over a week and a month for every day.  One sketch a day is stored under
+    ``out_path``; any span is then answered from the sketches, without the logs."""
+    path = out_path or run_folder(spark, "daily_sketches")
+    activity.daily_sketches(logs.startup_rows(parsed_logs(spark, data_dir))).write.mode("overwrite").parquet(path)
+    return activity.devices_over_spans(spark.read.schema("day string, devices binary").parquet(path), spans)
+
+
 def unseen_devices(spark: SparkSession, data_dir: str, cutoff: str = defaults.UNSEEN_CUTOFF) -> DataFrame:
     """Incremental DAU load: start-ups received from ``cutoff`` (UTC) on, minus devices
     already seen that day.  The cutoff becomes a ``recv_ts`` range on each side: of the time
@@ -178,3 +191,11 @@ firsts AS (
   SELECT * FROM startups QUALIFY row_number() OVER (PARTITION BY mid, logDate ORDER BY ts, log_seq) = 1
 )
 SELECT logDate, channel, CAST(count(*) AS BIGINT) AS dau FROM firsts GROUP BY logDate, channel"""
+
+DEVICE_RETENTION_SQL = "WITH " + STARTUPS_SQL + """,
+active AS (SELECT DISTINCT mid, CAST(logDate AS DATE) AS day FROM startups),
+firsts AS (SELECT mid, min(day) AS first FROM active GROUP BY mid),
+cohorts AS (SELECT first, count(*) AS cohort FROM firsts GROUP BY first)
+SELECT CAST(first AS VARCHAR) AS first_day, CAST(day - first AS INTEGER) AS days_later, count(*) AS devices,
+       cohort, count(*) / cohort AS rate
+FROM active JOIN firsts USING (mid) JOIN cohorts USING (first) GROUP BY first, day, cohort"""

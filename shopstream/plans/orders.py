@@ -29,6 +29,10 @@ def order_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.order_change_messages(tables.db_changes(spark, data_dir))
 
 
+def order_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.order_status_timeline(tables.db_changes(spark, data_dir))
+
+
 def order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_headers(tables.db_changes(spark, data_dir))
 
@@ -200,3 +204,27 @@ SELECT CASE table_name WHEN 'order_info' THEN 'topic_order_info' ELSE 'topic_ord
 FROM all_rows
 WHERE database = 'shop_rt' AND event_type = 'INSERT' AND table_name IN ('order_info', 'order_detail')
   AND rc.after IS NOT NULL"""
+
+ORDER_STATUS_TIMELINE_SQL = "WITH " + ENTRIES_SQL + """,
+images AS (
+  SELECT change_seq, exec_ts, event_type, unnest(generate_series(0, len(row_changes) - 1)) AS i,
+         CASE WHEN event_type = 'DELETE' THEN unnest(row_changes).before ELSE unnest(row_changes).after END AS image
+  FROM entries
+  WHERE database = 'shop_rt' AND entry_type = 'ROWDATA' AND table_name = 'order_info'
+    AND event_type IN ('INSERT', 'UPDATE', 'DELETE') AND len(row_changes) > 0
+),
+states AS (
+  SELECT change_seq, i, exec_ts, event_type = 'DELETE' AS deleted,
+         list_filter(image, lambda x: x.name = 'id')[-1].value AS order_id,
+         CASE WHEN event_type != 'DELETE' THEN list_filter(image, lambda x: x.name = 'order_status')[-1].value END AS status
+  FROM images
+),
+turns AS (
+  SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY change_seq, i) AS before
+  FROM states WHERE order_id IS NOT NULL AND (deleted OR status IS NOT NULL)
+  QUALIFY status IS DISTINCT FROM before
+),
+stretches AS (SELECT *, lead(exec_ts) OVER (PARTITION BY order_id ORDER BY change_seq, i) AS until FROM turns)
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY change_seq, i) AS INTEGER) AS step,
+       status AS order_status, exec_ts AS since, until
+FROM stretches WHERE NOT deleted"""

@@ -49,8 +49,7 @@ def _load(spark: SparkSession, table: StoredTable, rows: DataFrame) -> tuple[int
     before = table.last_batch(spark)
     batch = (before // RUN + 1) * RUN
     table.write_batch(rows, batch)
-    written = spark.read.schema(table.schema).parquet(f"{table.path}/batches/batch_id={batch}")
-    return before, table.touched_days(spark, written)
+    return before, table.touched_days(spark, table.read_batch(spark, batch))
 
 
 def load_backlog(spark: SparkSession, root: str, app_logs: DataFrame, db_changes: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ with the same ``root`` resumes from the checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from shopstream.plans.alerts import ALERT_LOG_SQL, ALERTS_PER_MINUTE_SQL, coupon
 from shopstream.plans.logs import FIRST_STARTUPS_SQL
 from shopstream.plans.orders import HEADERS_SQL
 from shopstream.plans.sales import SALE_DETAIL_CTE
+from shopstream.schemas import EVENT_TOPIC, ORDER_LINE_TOPIC, ORDER_TOPIC, SALE_DETAIL_COLUMNS, STARTUP_TOPIC
 from shopstream.sources import tables
 from shopstream.storage import run_folder
 from shopstream.streaming import jobs
@@ -36,9 +39,12 @@ def _finish(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def topic_read(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def topic_read(spark: SparkSession, data_dir: str, root: str | None = None, start: str = tables.BEGINNING) -> DataFrame:
+    """Messages of the log intake, from its beginning or, with ``start="end"``, only those that arrive
+    after the first start on ``root``."""
     root = root or run_folder(spark, "topic_read")
-    _finish(jobs.start_topic_read(_stream(spark, data_dir, "app_logs"), root, AVAILABLE_NOW))
+    stream = tables.stream_from(spark, tables.table_path(data_dir, "app_logs"), tables.TABLE_SCHEMAS["app_logs"], start, root)
+    _finish(jobs.start_topic_read(stream, root, AVAILABLE_NOW))
     return jobs.topic_read_table(spark, root)
 
 
@@ -49,6 +55,41 @@ def log_collect_route(spark: SparkSession, data_dir: str, root: str | None = Non
     return jobs.routed_logs_table(spark, root)
 
 
+def topic_fed_jobs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run both feeders, then the four jobs on nothing but the topics, and reconcile them: per topic
+    its messages, those without the key that rows are stored under, and the rows of the table it feeds.
+    Messages without a key go to ``<root>/keyless`` with their topic."""
+    root = root or run_folder(spark, "topic_fed_jobs")
+    collected, captured = f"{root}/collector", f"{root}/change_reader"
+    _finish(jobs.start_log_collect_route(_stream(spark, data_dir, "app_logs"), collected, AVAILABLE_NOW))
+    _finish(jobs.start_order_change_capture(_stream(spark, data_dir, "db_changes"), captured, AVAILABLE_NOW))
+    topic = lambda name: jobs.log_topic_stream(spark, collected, name)
+    for query in (
+        jobs.start_dau_stream(topic(STARTUP_TOPIC), root, AVAILABLE_NOW, parse=logs.parse_messages),
+        jobs.start_coupon_alert_stream(topic(EVENT_TOPIC), root, AVAILABLE_NOW, parse=logs.parse_messages),
+        jobs.start_order_stream(jobs.order_topic_stream(spark, captured), root, AVAILABLE_NOW, rows=orders.message_rows),
+        jobs.start_sale_detail_stream(jobs.order_topic_stream(spark, captured), lambda: tables.user_info(spark, data_dir), root,
+                                      AVAILABLE_NOW, rows=orders.message_rows),
+    ):
+        _finish(query)
+    tables_fed = {
+        STARTUP_TOPIC: jobs.dau_table(spark, root), EVENT_TOPIC: jobs.stored_alerts_table(spark, root),
+        ORDER_TOPIC: jobs.order_stream_table(spark, root), ORDER_LINE_TOPIC: jobs.sale_stream_table(spark, root),
+    }
+    counts = [df.agg(F.count("*").alias("stored")).select(F.lit(name).alias("topic"), "stored") for name, df in tables_fed.items()]
+    stored = reduce(DataFrame.unionByName, counts)
+    return _reconciled(jobs.routed_logs_table(spark, collected), jobs.order_messages_table(spark, captured), stored, f"{root}/keyless")
+
+
+def _reconciled(log_messages: DataFrame, order_messages: DataFrame, stored: DataFrame, keyless_path: str) -> DataFrame:
+    no_device = logs.parse_messages(log_messages).select("topic", F.col("body").alias("value"), F.col("reason").isNotNull().alias("keyless"))
+    no_id = order_messages.select("topic", "value", F.from_json("value", "map<string,string>")["id"].isNull().alias("keyless"))
+    messages = no_device.unionByName(no_id)
+    messages.where("keyless").select("topic", "value").write.mode("overwrite").partitionBy("topic").parquet(keyless_path)
+    counted = messages.groupBy("topic").agg(F.count("*").alias("messages"), F.count_if("keyless").alias("keyless"))
+    return stored.join(counted, "topic", "left").select("topic", F.coalesce("messages", F.lit(0)).alias("messages"), F.coalesce("keyless", F.lit(0)).alias("keyless"), "stored")
+
+
 def raw_log_archive(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write every stamped log once as a line of text in daily folders, and return the
     archived ``(dt, log_seq, line)`` rows."""
@@ -83,15 +124,19 @@ def sale_detail_stream(spark: SparkSession, data_dir: str, root: str | None = No
         _stream(spark, data_dir, "db_changes"), lambda: tables.user_info(spark, data_dir), root,
         AVAILABLE_NOW, as_of=as_of)
     _finish(q)
-    like = sales.sale_detail(sales.enrich_users(
-        sales.order_line_interval_join(
-            orders.latest_per_key(orders.clean_orders(orders.order_headers(tables.db_changes(spark, data_dir))), ["id"]),
-            orders.latest_per_key(orders.order_lines(tables.db_changes(spark, data_dir)), ["id"])),
-        tables.user_info(spark, data_dir).withColumn("user_id", F.col("id").cast("string"))), as_of)
-    schema = like.withColumn("id", F.lit("")).withColumns(
-        {c: F.lit(0).cast("long") for c in ("o_seq", "l_seq")}).withColumns(
-        {c: F.lit(0).cast("int") for c in ("o_idx", "l_idx")}).schema
-    return jobs.sale_stream_table(spark, root, schema).select("id", *like.columns)
+    return jobs.sale_stream_table(spark, root).select("id", *SALE_DETAIL_COLUMNS)
+
+
+def sale_detail_by_arrival_batches(spark: SparkSession, data_dir: str, root: str | None = None, batch_s: int = 3,
+                                   ttl: int = sales.DEFAULT_TTL_SECONDS, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Sale details where everything that arrives within one batch of ``batch_s`` seconds counts as
+    arriving at its start.  ``order_batch`` and ``line_batch`` number the batches of a pair."""
+    root = root or run_folder(spark, "sale_detail_by_arrival_batches")
+    _finish(jobs.start_sale_detail_stream(_stream(spark, data_dir, "db_changes"), lambda: tables.user_info(spark, data_dir), root,
+                                          AVAILABLE_NOW, ttl_seconds=ttl, as_of=as_of, batch_seconds=batch_s))
+    number = lambda arrival: F.expr(f"{arrival} div {batch_s * 1_000_000}")
+    return jobs.sale_stream_table(spark, root).select(
+        *SALE_DETAIL_COLUMNS, number("order_arrival").alias("order_batch"), number("line_arrival").alias("line_batch"))
 
 
 def coupon_alert_stream(spark: SparkSession, data_dir: str, root: str | None = None,

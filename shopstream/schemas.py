@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BooleanType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 
@@ -82,3 +82,11 @@ ORDER_FACTS = struct_of(
     ("total_amount", DecimalType(18, 2)), *((name, S) for name in ORDER_TEXT_COLUMNS_AFTER_AMOUNT),
     ("create_date", S), ("create_hour", S),
 )
+_WAITING = (("arrival", L), ("slot", S))
+WAITING_ORDERS = struct_of(
+    *((name, S) for name in ("order_id", "user_id", "order_status", "create_time")), ("o_seq", L), ("o_idx", I), *_WAITING)
+WAITING_LINES = struct_of(
+    *((name, S) for name in ("order_detail_id", "order_id", "sku_id", "sku_name", "order_price")), ("l_seq", L), ("l_idx", I), *_WAITING)
+SALE_TABLE = struct_of(
+    ("id", S), *((name, {"user_age": I, "sku_price": DoubleType()}.get(name, S)) for name in SALE_DETAIL_COLUMNS),
+    ("o_seq", L), ("o_idx", I), ("l_seq", L), ("l_idx", I), ("order_arrival", L), ("line_arrival", L))

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopstream import schemas
@@ -74,6 +76,32 @@ def stream_table(
     return reader.parquet(_stream_glob(path))
 
 
+BEGINNING, END = "beginning", "end"
+
+
+def stream_from(spark: SparkSession, path: str, schema: StructType, start: str = BEGINNING, job_root: str | None = None, **options) -> DataFrame:
+    """Read the files under ``path`` as a stream from its beginning, or from its end: then only what
+    arrives after the start is read.
+
+    A job that starts at the end keeps that position under ``job_root``, beside its checkpoint.  When it
+    starts again it resumes after its last committed batch, so nothing that came in between is lost."""
+    if start not in (BEGINNING, END):
+        raise ValueError(f"start must be {BEGINNING!r} or {END!r}, got {start!r}")
+    stream = stream_table(spark, path, schema, **options)
+    if start == BEGINNING:
+        return stream
+    if job_root is None:
+        raise ValueError("a job that starts at the end needs a folder for its position")
+    position = os.path.join(job_root, "_start")
+    try:
+        last = spark.read.schema("modified timestamp").parquet(position).first()[0]
+    except AnalysisException:
+        files = spark.read.schema(schema).parquet(path)
+        last = files.agg(F.max("_metadata.file_modification_time")).first()[0]
+        spark.createDataFrame([(last,)], "modified timestamp").coalesce(1).write.parquet(position)
+    return stream if last is None else stream.where(F.col("_metadata.file_modification_time") > F.lit(last))
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     return stream_table(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], **options)
 

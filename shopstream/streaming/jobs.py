@@ -19,12 +19,16 @@ from pyspark.sql.types import StructType
 
 from shopstream.functions import json as js
 from shopstream.functions.time import day_of
-from shopstream.schemas import B, DAU_TABLE, I, L, ORDER_FACTS, S, STRINGS, T, struct_of
+from shopstream.schemas import (
+    B, DAU_TABLE, I, L, ORDER_FACTS, S, SALE_TABLE, STRINGS, T, WAITING_LINES, WAITING_ORDERS, struct_of,
+)
 from shopstream.sources import tables
 from shopstream.operators import activity, alerts, changes, logs, orders, sales, users
 from shopstream.streaming.sinks import AppendLog, KeyedTable, SeenKeys, preview, read_parquet_or_empty, write_text_batch
 from shopstream.streaming.stored import RUN, StoredTable
 
+ParsedLogs = Callable[..., DataFrame]
+
 DEFAULT_TRIGGER = "3 seconds"
 AVAILABLE_NOW = "available_now"
 #: Micro-batches after which a job merges what it has written into its table.
@@ -99,6 +103,12 @@ def start_log_collect_route(log_stream: DataFrame, root: str, trigger: str = DEF
     return _start(log_stream, root, "log_collect_route", process, trigger)
 
 
+def log_topic_stream(spark: SparkSession, feeder_root: str, topic: str, start: str = tables.BEGINNING, job_root: str | None = None) -> DataFrame:
+    """Messages that the collector at ``feeder_root`` publishes to one topic, for ``logs.parse_messages``."""
+    path = os.path.join(feeder_root, "topics")
+    return tables.stream_from(spark, path, ROUTED, start, job_root).where(F.col("topic") == topic)
+
+
 def routed_logs_table(spark: SparkSession, root: str) -> DataFrame:
     """``(log_seq, topic, dt, value)`` of everything published to the two topics."""
     return read_parquet_or_empty(spark, ROUTED, os.path.join(root, "topics")).select("log_seq", "topic", "dt", "value")
@@ -135,12 +145,14 @@ def dau_stored_table(root: str) -> StoredTable:
 
 
 def start_dau_stream(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER, tz: str = "UTC",
-                     run: int = 0, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                     run: int = 0, compact_every: int = COMPACT_EVERY, parse: ParsedLogs = logs.parse_logs) -> StreamingQuery:
     """DAU job: each micro-batch's first start-up per device and day is upserted into the
     DAU table (partitioned by day), where the earliest start-up per key wins.  A late
     start-up with an earlier ``ts`` therefore replaces the kept row, and no start-up is
-    dropped as late: the table, not streaming state, remembers what was seen."""
-    firsts = lambda batch: activity.first_startups(logs.startup_rows(logs.parse_logs(batch, tz)))
+    dropped as late: the table, not streaming state, remembers what was seen.
+
+    The stream holds raw logs or, with ``parse=logs.parse_messages``, those of the start-up topic."""
+    firsts = lambda batch: activity.first_startups(logs.startup_rows(parse(batch, tz)))
     return _start_upserts(log_stream, dau_stored_table(root), firsts, root, "dau_stream", trigger, run, compact_every)
 
 
@@ -155,16 +167,18 @@ def order_stored_table(root: str) -> StoredTable:
     return StoredTable(os.path.join(root, "orders"), ORDER_FACTS, ("id",), (F.col("change_seq").desc(), F.col("row_index").desc()), "create_date")
 
 
-def order_rows(change_batch: DataFrame) -> DataFrame:
+def order_rows(change_batch: DataFrame, rows: orders.InsertedRows = orders.inserted_rows) -> DataFrame:
     """What the order table stores of a batch of changes."""
-    return orders.clean_orders(orders.order_headers(change_batch, dedup=False)).where(F.col("id").isNotNull())
+    return orders.clean_orders(orders.order_headers(change_batch, dedup=False, rows=rows)).where(F.col("id").isNotNull())
 
 
-def start_order_stream(change_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER,
-                       run: int = 0, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+def start_order_stream(change_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER, run: int = 0,
+                       compact_every: int = COMPACT_EVERY, rows: orders.InsertedRows = orders.inserted_rows) -> StreamingQuery:
     """Order job: inserted orders, cleaned and masked, upserted by id into the order table
-    partitioned by creation day; the latest insert of an id wins, updates are ignored."""
-    return _start_upserts(change_stream, order_stored_table(root), order_rows, root, "order_stream", trigger, run, compact_every)
+    partitioned by creation day; the latest insert of an id wins, updates are ignored.
+
+    The stream holds change entries or, with ``rows=orders.message_rows``, the order topic."""
+    return _start_upserts(change_stream, order_stored_table(root), lambda batch: order_rows(batch, rows), root, "order_stream", trigger, run, compact_every)
 
 
 def order_stream_table(spark: SparkSession, root: str, **read) -> DataFrame:
@@ -189,6 +203,11 @@ def start_order_change_capture(change_stream: DataFrame, root: str, trigger: str
     return _start(change_stream, root, "order_change_capture", process, trigger)
 
 
+def order_topic_stream(spark: SparkSession, feeder_root: str, start: str = tables.BEGINNING, job_root: str | None = None) -> DataFrame:
+    """Messages that the change reader at ``feeder_root`` publishes, for ``orders.message_rows``."""
+    return tables.stream_from(spark, os.path.join(feeder_root, "topics"), MESSAGES_OUT, start, job_root)
+
+
 def order_messages_table(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet_or_empty(spark, MESSAGES_OUT, os.path.join(root, "topics")).select(
         "topic", "change_seq", "row_index", "arrival_ts", "value")
@@ -196,46 +215,78 @@ def order_messages_table(spark: SparkSession, root: str) -> DataFrame:
 
 # --- sale details ---------------------------------------------------------------------
 
-def sale_keyed_table(root: str) -> KeyedTable:
-    order = tuple(F.col(c).desc() for c in ("o_seq", "o_idx", "l_seq", "l_idx"))
-    return KeyedTable(os.path.join(root, "sale_detail"), ("id",), order, "dt")
+ORDER_VERSION, LINE_VERSION = ("o_seq", "o_idx"), ("l_seq", "l_idx")
+_latest = lambda version: tuple(F.col(c).desc() for c in version)
+
+
+def sale_sides(root: str) -> tuple[StoredTable, StoredTable]:
+    """The orders and order lines that wait for each other, by slot of arrival time."""
+    return (StoredTable(os.path.join(root, "sale_orders"), WAITING_ORDERS, ("order_id",), _latest(ORDER_VERSION), "slot"),
+            StoredTable(os.path.join(root, "sale_lines"), WAITING_LINES, ("order_detail_id",), _latest(LINE_VERSION), "slot"))
+
+
+def sale_stored_table(root: str) -> StoredTable:
+    return StoredTable(os.path.join(root, "sale_detail"), SALE_TABLE, ("id",), _latest((*ORDER_VERSION, *LINE_VERSION)), "dt")
+
+
+def _waiting(changes_batch: DataFrame, rows: orders.InsertedRows, ttl_seconds: int, batch_seconds: int | None) -> tuple[DataFrame, DataFrame]:
+    """Inserted orders and lines with their time of arrival in microseconds, and its slot."""
+    arrival = F.unix_micros("arrival_ts")
+    if batch_seconds:
+        arrival = F.floor(F.unix_seconds("arrival_ts") / batch_seconds) * batch_seconds * 1_000_000
+    slot = F.floor(F.col("arrival") / (ttl_seconds * 1_000_000)).cast("string")
+    new_orders = orders.clean_orders(orders.order_headers(changes_batch, dedup=False, rows=rows)).where("id is not null")
+    new_lines = orders.order_lines(changes_batch, dedup=False, rows=rows).where("id is not null")
+    return (
+        new_orders.withColumnsRenamed({"id": "order_id", "change_seq": "o_seq", "row_index": "o_idx"}).withColumn("arrival", arrival).withColumn("slot", slot),
+        new_lines.withColumnsRenamed({"id": "order_detail_id", "change_seq": "l_seq", "row_index": "l_idx"}).withColumn("arrival", arrival).withColumn("slot", slot),
+    )
 
 
 def start_sale_detail_stream(change_stream: DataFrame, read_users: Callable[[], DataFrame], root: str,
                              trigger: str = DEFAULT_TRIGGER, ttl_seconds: int = sales.DEFAULT_TTL_SECONDS,
-                             lateness: str | None = None, as_of: str = users.DEFAULT_AS_OF) -> StreamingQuery:
-    """Sale-detail job: a stream-stream inner join of order and line inserts whose change
-    entries arrive at most ``ttl_seconds`` apart, either side first.  With a ``lateness``, Spark
-    evicts join state once the watermark passes the interval, and later rows find no partner.  Each micro-batch re-reads the user table
-    (``read_users``), enriches the pairs and upserts them by ``order_id_lineid``."""
-    o = _watermarked(orders.clean_orders(orders.order_headers(change_stream, dedup=False)).select(
-        F.col("id").alias("order_id"), "user_id", "order_status", "create_time",
-        F.col("change_seq").alias("o_seq"), F.col("row_index").alias("o_idx"),
-        F.col("arrival_ts").alias("order_arrival_ts"),
-    ).where(F.col("order_id").isNotNull()), "order_arrival_ts", lateness)
-    ln = _watermarked(orders.order_lines(change_stream, dedup=False).select(
-        F.col("id").alias("order_detail_id"), F.col("order_id").alias("line_order_id"), "sku_id", "sku_name",
-        "order_price", F.col("change_seq").alias("l_seq"), F.col("row_index").alias("l_idx"),
-        F.col("arrival_ts").alias("line_arrival_ts"),
-    ).where(F.col("order_detail_id").isNotNull()), "line_arrival_ts", lateness)
-    ttl = f"INTERVAL {int(ttl_seconds)} SECONDS"
-    pairs = o.join(ln, F.expr(
-        f"order_id = line_order_id AND line_arrival_ts >= order_arrival_ts - {ttl} "
-        f"AND line_arrival_ts <= order_arrival_ts + {ttl}"), "inner")
-    table = sale_keyed_table(root)
+                             as_of: str = users.DEFAULT_AS_OF, rows: orders.InsertedRows = orders.inserted_rows,
+                             batch_seconds: int | None = None, run: int = 0, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Sale-detail job: pairs order and line inserts that arrive at most ``ttl_seconds`` apart, either
+    side first, enriches them with users and upserts them by ``order_id_lineid``.
+
+    Both sides are stored in slots as long as that time.  A micro-batch is joined with its own and the
+    neighbouring slots only, so rows expire by not being read any more, and nothing is held in memory.
+    However late a row comes, it finds its partners.  The user table (``read_users``) is read anew for
+    every batch.  ``batch_seconds`` rounds arrival times down to the start of such a batch."""
+    order_side, line_side = sale_sides(root)
+    table = sale_stored_table(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is used once, so the stateful join runs once per batch.
-        dim = users.user_dimension(read_users())
-        detail = sales.sale_detail(sales.enrich_users(batch, dim), as_of,
-                                   keep=("o_seq", "o_idx", "l_seq", "l_idx"))
-        table.write_batch(detail.withColumn("id", F.concat_ws("_", "order_id", "order_detail_id")), batch_id)
+        spark, number = batch.sparkSession, run * RUN + batch_id
+        sides = (order_side, line_side)
+        for side, new in zip(sides, _waiting(batch, rows, ttl_seconds, batch_seconds)):
+            side.write_batch(new, number)
+        fresh = [side.read_batch(spark, number) for side in sides]
+        slots = {int(r.slot) for r in fresh[0].select("slot").union(fresh[1].select("slot")).distinct().collect()}
+        near = {str(slot + step) for slot in slots for step in (-1, 0, 1)}
+        near_orders, near_lines = (side.read(spark, near) for side in sides)
+        pairs = sales.waiting_pairs(near_orders.join(fresh[0].select("order_id").distinct(), "order_id", "left_semi"), near_lines, ttl_seconds).unionByName(
+            sales.waiting_pairs(near_orders, near_lines.join(fresh[1].select("order_detail_id").distinct(), "order_detail_id", "left_semi"), ttl_seconds))
+        detail = sales.sale_detail(sales.enrich_users(pairs, users.user_dimension(read_users())), as_of,
+                                   keep=(*ORDER_VERSION, *LINE_VERSION, "order_arrival", "line_arrival"))
+        table.write_batch(detail.withColumn("id", F.concat_ws("_", "order_id", "order_detail_id")), number)
+        if (batch_id + 1) % compact_every == 0:
+            for stored in (*sides, table):
+                stored.compact(spark, number)
 
-    return _start(pairs, root, "sale_detail_stream", process, trigger)
+    return _start(change_stream, root, f"sale_detail_stream-{run}" if run else "sale_detail_stream", process, trigger)
 
 
-def sale_stream_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    return sale_keyed_table(root).read(spark, schema)
+def sale_stream_table(spark: SparkSession, root: str, **read) -> DataFrame:
+    """The stored sale details.  An order or line that was inserted again since is only paired as it
+    was inserted last, so pairs of earlier inserts are left out."""
+    order_side, line_side = sale_sides(root)
+    rows = sale_stored_table(root).read(spark, **read)
+    current_orders = order_side.read(spark).select("order_id", *ORDER_VERSION)
+    current_lines = line_side.read(spark).select("order_detail_id", *LINE_VERSION)
+    return rows.join(current_orders, ["order_id", *ORDER_VERSION], "left_semi").join(
+        current_lines, ["order_detail_id", *LINE_VERSION], "left_semi").select(SALE_TABLE.names)
 
 
 # --- coupon alerts --------------------------------------------------------------------
@@ -246,7 +297,8 @@ def window_status_table(root: str) -> KeyedTable:
 
 def start_coupon_alert_stream(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER,
                               lateness: str | None = None, min_accounts: int = alerts.MIN_ACCOUNTS,
-                              window_ms: int = alerts.WINDOW_MS, slide_ms: int = alerts.SLIDE_MS) -> StreamingQuery:
+                              window_ms: int = alerts.WINDOW_MS, slide_ms: int = alerts.SLIDE_MS,
+                              parse: ParsedLogs = logs.parse_logs) -> StreamingQuery:
     """Coupon-abuse job on event time (the stamped receive time).
 
     A sliding-window aggregation in update mode emits every window a micro-batch
@@ -254,7 +306,7 @@ def start_coupon_alert_stream(log_stream: DataFrame, root: str, trigger: str = D
     recorded per ``(mid, window end)``, the latest batch winning, so a late click can
     still veto a window.  Alerts are read as the latest alerting window per device and
     minute, and every alerting window also goes to an append-only alert log."""
-    events = _watermarked(logs.event_rows(logs.parse_logs(log_stream)).where(F.col("mid").isNotNull()).withColumn(
+    events = _watermarked(logs.event_rows(parse(log_stream)).where(F.col("mid").isNotNull()).withColumn(
         "event_time", F.timestamp_millis("ts")), "event_time", lateness)
     is_coupon = F.col("eventId") == alerts.COUPON
     prof = events.groupBy("mid", F.window("event_time", f"{window_ms // 1000} seconds",

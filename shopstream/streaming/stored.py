@@ -78,6 +78,10 @@ class StoredTable:
         df.select(self.schema.names).write.mode("overwrite").partitionBy(self.day).parquet(folder)
         self._written.add(folder)
 
+    def read_batch(self, spark: SparkSession, batch: int) -> DataFrame:
+        """The rows of one batch as written."""
+        return read_parquet_or_empty(spark, self.schema, f"{self.path}/batches/{BATCH_COL}={int(batch)}")
+
     def _in_days(self, days: Iterable[str | None]) -> Column:
         days = list(days)
         named = F.col(self.day).isin([d for d in days if d is not None])

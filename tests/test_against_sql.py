@@ -19,6 +19,8 @@ CASES = {
     "dau_total": (logs.dau_total, logs.DAU_TOTAL_SQL),
     "dau_hourly": (logs.dau_hourly, logs.DAU_HOURLY_SQL),
     "new_devices": (logs.new_devices, logs.NEW_DEVICES_SQL),
+    "device_retention": (logs.device_retention, logs.DEVICE_RETENTION_SQL),
+    "order_status_timeline": (orders.order_status_timeline, orders.ORDER_STATUS_TIMELINE_SQL),
     "dau_by_channel": (logs.dau_by_channel, logs.DAU_BY_CHANNEL_SQL),
     "change_log_scan": (orders.change_log_scan, orders.CHANGE_LOG_SCAN_SQL),
     "route_order_inserts": (orders.route_order_inserts, orders.ROUTE_ORDER_INSERTS_SQL),

@@ -16,6 +16,8 @@ from shopstream.sources import tables
 from shopstream.streaming import jobs
 from shopstream.streaming.sinks import KeyedTable
 
+from helpers import app_logs, db_changes, image
+from helpers import users as user_rows
 from oracle import multiset
 
 PIECES = 4
@@ -81,14 +83,61 @@ def test_sale_detail_stream_equals_batch(spark, split_dir):
     ch = tables.db_changes(spark, split_dir)
     batch = sales.build_sale_detail(orders.clean_orders(orders.order_headers(ch)), orders.order_lines(ch),
                                     users.user_dimension(tables.user_info(spark, split_dir)))
-    schema = batch.withColumn("id", F.lit("")).withColumns(
-        {"o_seq": F.lit(0).cast("long"), "l_seq": F.lit(0).cast("long"),
-         "o_idx": F.lit(0), "l_idx": F.lit(0)}).schema
-    table = jobs.sale_stream_table(spark, root, schema)
+    table = jobs.sale_stream_table(spark, root)
     assert same(batch, table)
     assert table.where(F.col("id") != F.concat_ws("_", "order_id", "order_detail_id")).count() == 0
 
 
+def test_an_order_inserted_again_loses_its_old_pairs(spark):
+    """Order 1 comes again 50 minutes after its line: too late for line a, in time for line b."""
+    def order(seq, minute, order_id="1"):
+        return (seq, minute * 60, "order_info", "INSERT", [image(id=order_id, user_id="7", create_time="2020-07-15 08:00:00")])
+
+    def line(seq, minute, line_id, order_id="1"):
+        return (seq, minute * 60, "order_detail", "INSERT", [image(id=line_id, order_id=order_id, order_price="2.50")])
+
+    pieces = [[order(1, 0), line(2, 1, "a")], [order(5, 51), order(6, 51, "2")], [line(3, 70, "b"), line(4, 81.01, "c", "2"), line(7, 21, "d", "2")]]
+    intake, root = tempfile.mkdtemp(prefix="again-"), tempfile.mkdtemp(prefix="again-sales-")
+    people = user_rows(spark, [(7, "F", "1", "1990-01-01")])
+    for k, piece in enumerate(pieces):
+        db_changes(spark, piece).coalesce(1).write.mode("append").parquet(intake)
+        stream = tables.stream_table(spark, intake, tables.TABLE_SCHEMAS["db_changes"])
+        jobs.start_sale_detail_stream(stream, lambda: people, root, jobs.AVAILABLE_NOW, compact_every=k + 1).awaitTermination()
+        found = {r.id for r in jobs.sale_stream_table(spark, root).collect()}
+        assert found == [{"1_a"}, set(), {"1_b", "2_d"}][k]
+    changes = db_changes(spark, [row for piece in pieces for row in piece])
+    batch = sales.build_sale_detail(orders.clean_orders(orders.order_headers(changes)), orders.order_lines(changes), users.user_dimension(people))
+    assert same(batch, jobs.sale_stream_table(spark, root))
+
+
+def test_a_reader_can_start_at_the_end_of_a_topic(spark):
+    intake, root = tempfile.mkdtemp(prefix="end-"), tempfile.mkdtemp(prefix="end-job-")
+    found = []
+    for seq in range(3):
+        app_logs(spark, [(seq, seq, {"mid": "m"})]).coalesce(1).write.mode("append").parquet(intake)
+        stream = tables.stream_from(spark, intake, tables.TABLE_SCHEMAS["app_logs"], tables.END, root)
+        run(jobs.start_topic_read, stream, root)
+        found.append(sorted(r.log_seq for r in jobs.topic_read_table(spark, root).collect()))
+        time.sleep(0.1)
+    assert found == [[], [1], [1, 2]]
+
+
+def test_jobs_fed_by_topics_store_what_jobs_on_raw_input_do(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="topics-")
+    found = {r.topic: r for r in streams.topic_fed_jobs(spark, odd_dir, root).collect()}
+    parsed = logs.parse_logs(tables.app_logs(spark, odd_dir))
+    assert same(activity.first_startups(logs.startup_rows(parsed)), jobs.dau_table(spark, root))
+    assert same(alerts.alerts_per_minute(alerts.coupon_alerts(logs.event_rows(parsed))), jobs.stored_alerts_table(spark, root))
+    ch = tables.db_changes(spark, odd_dir)
+    assert same(orders.order_table_columns(orders.order_table(orders.clean_orders(orders.order_headers(ch)))), jobs.order_stream_table(spark, root))
+    batch = sales.build_sale_detail(orders.clean_orders(orders.order_headers(ch)), orders.order_lines(ch), users.user_dimension(tables.user_info(spark, odd_dir)))
+    assert same(batch, jobs.sale_stream_table(spark, root))
+    assert found["topic_order_detail"].stored == batch.count()
+    routed = {r.topic: r["count"] for r in logs.route_logs(parsed).groupBy("topic").count().collect()}
+    assert {t: found[t].messages for t in routed} == routed
+    assert spark.read.parquet(f"{root}/keyless").count() == sum(r.keyless for r in found.values())
+
+
 def test_coupon_alert_stream_equals_batch(spark, split_dir):
     root = tempfile.mkdtemp(prefix="alerts-")
     run(jobs.start_coupon_alert_stream, tables.stream_input(spark, split_dir, "app_logs", max_files_per_trigger=1),
