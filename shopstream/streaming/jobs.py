@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -216,6 +216,9 @@ def order_messages_table(spark: SparkSession, root: str) -> DataFrame:
 # --- sale details ---------------------------------------------------------------------
 
 ORDER_VERSION, LINE_VERSION = ("o_seq", "o_idx"), ("l_seq", "l_idx")
+#: Length of the slots of arrival time in which both sides are stored.  A micro-batch mostly reads one of
+#: them; shorter slots would mean many small files.
+SLOT_SECONDS = 6 * 3600
 _latest = lambda version: tuple(F.col(c).desc() for c in version)
 
 
@@ -229,12 +232,16 @@ def sale_stored_table(root: str) -> StoredTable:
     return StoredTable(os.path.join(root, "sale_detail"), SALE_TABLE, ("id",), _latest((*ORDER_VERSION, *LINE_VERSION)), "dt")
 
 
-def _waiting(changes_batch: DataFrame, rows: orders.InsertedRows, ttl_seconds: int, batch_seconds: int | None) -> tuple[DataFrame, DataFrame]:
+def _slot(arrival: Column) -> Column:
+    return F.floor(arrival / (SLOT_SECONDS * 1_000_000))
+
+
+def _waiting(changes_batch: DataFrame, rows: orders.InsertedRows, batch_seconds: int | None) -> tuple[DataFrame, DataFrame]:
     """Inserted orders and lines with their time of arrival in microseconds, and its slot."""
     arrival = F.unix_micros("arrival_ts")
     if batch_seconds:
         arrival = F.floor(F.unix_seconds("arrival_ts") / batch_seconds) * batch_seconds * 1_000_000
-    slot = F.floor(F.col("arrival") / (ttl_seconds * 1_000_000)).cast("string")
+    slot = _slot(F.col("arrival")).cast("string")
     new_orders = orders.clean_orders(orders.order_headers(changes_batch, dedup=False, rows=rows)).where("id is not null")
     new_lines = orders.order_lines(changes_batch, dedup=False, rows=rows).where("id is not null")
     return (
@@ -250,8 +257,8 @@ def start_sale_detail_stream(change_stream: DataFrame, read_users: Callable[[],
     """Sale-detail job: pairs order and line inserts that arrive at most ``ttl_seconds`` apart, either
     side first, enriches them with users and upserts them by ``order_id_lineid``.
 
-    Both sides are stored in slots as long as that time.  A micro-batch is joined with its own and the
-    neighbouring slots only, so rows expire by not being read any more, and nothing is held in memory.
+    Both sides are stored in slots of arrival time.  A micro-batch is joined only with slots that its
+    rows' partners can lie in, so rows expire by not being read any more, and nothing is held in memory.
     However late a row comes, it finds its partners.  The user table (``read_users``) is read anew for
     every batch.  ``batch_seconds`` rounds arrival times down to the start of such a batch."""
     order_side, line_side = sale_sides(root)
@@ -260,11 +267,12 @@ def start_sale_detail_stream(change_stream: DataFrame, read_users: Callable[[],
     def process(batch: DataFrame, batch_id: int) -> None:
         spark, number = batch.sparkSession, run * RUN + batch_id
         sides = (order_side, line_side)
-        for side, new in zip(sides, _waiting(batch, rows, ttl_seconds, batch_seconds)):
+        for side, new in zip(sides, _waiting(batch, rows, batch_seconds)):
             side.write_batch(new, number)
         fresh = [side.read_batch(spark, number) for side in sides]
-        slots = {int(r.slot) for r in fresh[0].select("slot").union(fresh[1].select("slot")).distinct().collect()}
-        near = {str(slot + step) for slot in slots for step in (-1, 0, 1)}
+        reach = F.sequence(_slot(F.col("arrival") - ttl_seconds * 1_000_000), _slot(F.col("arrival") + ttl_seconds * 1_000_000))
+        slots = fresh[0].select("arrival").union(fresh[1].select("arrival")).select(F.explode(reach).alias("slot")).distinct()
+        near = {str(r.slot) for r in slots.collect()}
         near_orders, near_lines = (side.read(spark, near) for side in sides)
         pairs = sales.waiting_pairs(near_orders.join(fresh[0].select("order_id").distinct(), "order_id", "left_semi"), near_lines, ttl_seconds).unionByName(
             sales.waiting_pairs(near_orders, near_lines.join(fresh[1].select("order_detail_id").distinct(), "order_detail_id", "left_semi"), ttl_seconds))
