@@ -26,7 +26,10 @@ from .tables import kept
 
 MIN_COUNT = 100
 MAX_WORDS = 5
-BLOCK_BYTES = 16 << 20
+#: Words of a block: fewer, larger blocks have fewer distinct phrases to count.
+BLOCK_WORDS = 3_000_000
+#: Rows that a task hands to Spark at once.
+SLICE_ROWS = 1 << 16
 #: Blocks that one task may number; a block's number and a place in it fill one 64-bit id.
 TASK_BLOCKS = 1 << 11
 
@@ -55,56 +58,69 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[places]))
 
 
-def words_of(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Word numbers from 1 of all texts in a row, with a 0 where a piece ends; the distinct words,
-    with A-Z in lower case; and how often each occurs."""
-    parts, before = [], 0
-    for part in text.blocks(pa.RecordBatch.from_arrays([column], ["text"]), "text"):
-        t = text.tokens(part.column("text"), _WORDS)
-        if len(t.starts):
-            hashes, at, word, counts = np.unique(t.hashes, return_index=True, return_inverse=True, return_counts=True)
-            pieces = np.concatenate([[0], np.cumsum(_ENDS[t.data])])
-            ended = np.append(pieces[t.ends[:-1]] != pieces[t.starts[1:]], True)
-            ended[t.first[(t.first > 0) & (t.first < len(t.starts))] - 1] = True
-            codes = np.insert(word.astype(np.int32) + before, np.flatnonzero(ended) + 1, -1)
-            parts.append((codes, hashes, counts, _strings(text.LOWER[t.data], t.starts[at], t.ends[at])))
-            before += len(hashes)
-    if not parts:
-        return np.zeros(0, np.int32), pa.array([], pa.string()), np.zeros(0, np.int64)
-    codes, hashes, counts, words = zip(*parts)
-    _, at, word = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    numbers = np.append(word + 1, 0).astype(np.int32)
-    totals = np.bincount(word, np.concatenate(counts)).astype(np.int64)
-    return numbers[np.concatenate(codes)], pa.concat_arrays(words).take(pa.array(at)), totals
-
-
-def _joined(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Merge join of a block's places with the places after them: where two phrases meet, which of
-    the distinct pairs each is, the pairs as ``first * (largest code + 1) + second``, and counts."""
+class _Gathered:
+    """Texts of one language, word by word, until there are enough for a block."""
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]] = []
+        self.distinct = self.size = 0
+
+    def add(self, column: pa.Array) -> None:
+        t = text.tokens(column, _WORDS)
+        if not len(t.starts):
+            return
+        hashes, at, word, counts = np.unique(t.hashes, return_index=True, return_inverse=True, return_counts=True)
+        pieces = np.concatenate([[0], np.cumsum(_ENDS[t.data])])
+        ended = np.append(pieces[t.ends[:-1]] != pieces[t.starts[1:]], True)
+        ended[t.first[(t.first > 0) & (t.first < len(t.starts))] - 1] = True
+        codes = np.insert(word.astype(np.int32) + self.distinct, np.flatnonzero(ended) + 1, -1)
+        self.parts.append((codes, hashes, counts, _strings(text.LOWER[t.data], t.starts[at], t.ends[at])))
+        self.distinct += len(hashes)
+        self.size += len(codes)
+
+    def block(self) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Word numbers from 1 of all texts in a row, with a 0 where a piece ends; the distinct
+        words, with A-Z in lower case; and how often each occurs."""
+        codes, hashes, counts, words = zip(*self.parts)
+        _, at, word = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        numbers = np.append(word + 1, 0).astype(np.int32)
+        totals = np.bincount(word, np.concatenate(counts)).astype(np.int64)
+        return numbers[np.concatenate(codes)], pa.concat_arrays(words).take(pa.array(at)), totals
+
+
+def _joined(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge join of a block's places with the places after them: where two phrases meet, and the pair
+    there as ``first * (largest code + 1) + second``."""
     places = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
-    width = int(codes.max(initial=0)) + 1
-    pairs, which, counts = np.unique(codes[places].astype(np.int64) * width + codes[places + 1], return_inverse=True, return_counts=True)
-    return places, which, pairs, counts
+    return places, codes[places].astype(np.int64) * (int(codes.max(initial=0)) + 1) + codes[places + 1]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() * TASK_BLOCKS
-    last = number + TASK_BLOCKS
+    first = TaskContext.get().partitionId() * TASK_BLOCKS
+    numbers = iter(range(first, first + TASK_BLOCKS))
+    gathered: dict[str, _Gathered] = {}
+
+    def block(language: str) -> pa.RecordBatch:
+        codes, words, counts = gathered.pop(language).block()
+        number = next(numbers, None)
+        if number is None:
+            raise ValueError(f"a task reads more than {TASK_BLOCKS} blocks of text; lower spark.sql.files.maxPartitionBytes")
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number], pa.int64()), pa.array([language], pa.string()), pa.array([_packed(codes)], pa.binary()),
+             pa.ListArray.from_arrays([0, len(words)], words), text.lists(counts, [len(counts)])],
+            ["block", "lang", "codes", "words", "counts"],
+        )
+
     for batch in batches:
-        for language in pc.unique(batch.column("lang")):
-            rows = batch.filter(pc.equal(batch.column("lang"), language))
-            for block in text.blocks(rows, "text", BLOCK_BYTES):
-                codes, words, counts = words_of(block.column("text"))
-                if not len(words):
-                    continue
-                if number == last:
-                    raise ValueError(f"a task reads more than {TASK_BLOCKS} blocks of text; lower spark.sql.files.maxPartitionBytes")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number], pa.int64()), pa.array([language.as_py()], pa.string()), pa.array([_packed(codes)], pa.binary()),
-                     pa.ListArray.from_arrays([0, len(words)], words), text.lists(counts, [len(counts)])],
-                    ["block", "lang", "codes", "words", "counts"],
-                )
-                number += 1
+        for language in pc.unique(batch.column("lang")).to_pylist():
+            for part in text.blocks(batch.filter(pc.equal(batch.column("lang"), language)), "text"):
+                gathered.setdefault(language, _Gathered()).add(part.column("text"))
+                if gathered[language].size >= BLOCK_WORDS:
+                    yield block(language)
+        while sum(g.size for g in gathered.values()) > 2 * BLOCK_WORDS:
+            yield block(max(gathered, key=lambda name: gathered[name].size))
+    for language in [name for name, g in gathered.items() if g.parts]:
+        yield block(language)
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,12 +128,15 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, data, ids in zip(batch.column("block").to_pylist(), batch.column("codes"), batch.column("ids")):
             codes, ids = _unpacked(data.as_py()), ids.values.to_numpy()
-            _, _, pairs, counts = _joined(codes)
+            pairs, counts = np.unique(_joined(codes)[1], return_counts=True)
             width = int(codes.max(initial=0)) + 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(pairs)) + (block << 32)), pa.array(ids[pairs // width - 1]), pa.array(ids[pairs % width - 1]), pa.array(counts)],
-                ["row", "a", "b", "n"],
-            )
+            for i in range(0, len(pairs), SLICE_ROWS):
+                part = pairs[i : i + SLICE_ROWS]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(i, i + len(part)) + (block << 32)), pa.array(ids[part // width - 1]), pa.array(ids[part % width - 1]),
+                     pa.array(counts[i : i + SLICE_ROWS])],
+                    ["row", "a", "b", "n"],
+                )
 
 
 def _semi_join(longer: bool):
@@ -131,7 +150,8 @@ def _semi_join(longer: bool):
                 rows, ids = (frequent.values.field(k).to_numpy() for k in ("row", "id"))
                 order = np.argsort(rows)
                 if longer:
-                    places, which, pairs, _ = _joined(codes)
+                    places, pairs = _joined(codes)
+                    pairs, which = np.unique(pairs, return_inverse=True)
                     numbers = np.zeros(len(pairs), np.int32)
                     numbers[rows[order] & 0xFFFFFFFF] = np.arange(1, len(rows) + 1)
                     codes = np.zeros(len(codes), np.int32)
@@ -150,10 +170,11 @@ def _semi_join(longer: bool):
 
 def _frequent(rows: DataFrame, keys: list[str], min_count: int) -> DataFrame:
     """Rows whose key occurs ``min_count`` times in all, with its count and the key's id: the
-    smallest of its row numbers."""
+    smallest of its row numbers.  Only that row keeps the key."""
     same = Window.partitionBy(*keys)
     counted = rows.withColumns({"total": F.sum("n").over(same), "id": F.min("row").over(same)})
-    return kept(counted.where(F.col("total") >= min_count).drop("n"), "frequent_phrases")
+    named = {c: F.when(F.col("row") == F.col("id"), F.col(c)) for c in [*rows.columns, "total"] if c not in ("row", "n")}
+    return kept(counted.where(F.col("total") >= min_count).drop("n").withColumns(named), "frequent_phrases")
 
 
 def _next_places(blocks: DataFrame, frequent: DataFrame, longer: bool) -> DataFrame:
