@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopstream.operators import activity, alerts, logs, orders, sales, users
+from shopstream.operators import activity, alerts, changes, logs, orders, sales, users
 from shopstream.plans import streams
 from shopstream.sources import tables
 from shopstream.streaming import jobs
@@ -220,3 +220,14 @@ def test_topic_read_and_collector_resume_without_repeats(spark, split_dir):
             tables.stream_input(spark, split_dir, "app_logs", max_files_per_trigger=1), root2)
     routed = jobs.routed_logs_table(spark, root2)
     assert routed.count() == routed.select("log_seq").distinct().count()
+
+
+def test_preview_shows_the_first_rows_of_every_batch(spark, split_dir, capsys):
+    root = tempfile.mkdtemp(prefix="preview-")
+    stream = changes.order_change_messages(tables.stream_input(spark, split_dir, "db_changes", max_files_per_trigger=1), dedup=False)
+    jobs.start_batch_preview(stream, root, 3, jobs.AVAILABLE_NOW).awaitTermination()
+    messages = changes.order_change_messages(tables.db_changes(spark, split_dir))
+    shown = jobs.preview_table(spark, root, messages.schema)
+    assert shown.count() == 3 * PIECES
+    assert set(map(tuple, shown.collect())) <= set(map(tuple, messages.collect()))
+    assert capsys.readouterr().out.count("|topic ") == PIECES
