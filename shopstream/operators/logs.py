@@ -61,6 +61,13 @@ def _routed(df: DataFrame, tz: str) -> DataFrame:
     )
 
 
+def route_by_type(parsed: DataFrame) -> DataFrame:
+    """The same rows, routed by their type: only a log whose ``logType`` is the text ``startup`` is a
+    start-up, wherever else that word stands."""
+    is_startup = js.field_text(F.col("obj"), "logType") == "startup"
+    return parsed.withColumn("topic", F.when(is_startup, F.lit(schemas.STARTUP_TOPIC)).otherwise(F.lit(schemas.EVENT_TOPIC)))
+
+
 def stamp_logs(parsed: DataFrame) -> DataFrame:
     """``(log_seq, ts, value)`` for every JSON-object body, with key ``ts`` set to the
     receive time; the client's ``ts`` is discarded and every other key kept."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import plain_decimal, slice_text
-from shopstream.operators.orders import latest_per_key
+from shopstream.operators.orders import SUM_AMOUNT, latest_per_key
 from shopstream.operators.users import DEFAULT_AS_OF
 from shopstream.functions.dates import age_in_365_day_years
 
@@ -69,11 +69,25 @@ def order_line_interval_join(
     return o.join(ln, cond, "inner").drop("_line_order_id")
 
 
-def waiting_pairs(orders: DataFrame, lines: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
-    """The same join for stored orders and lines, whose ``arrival`` is in microseconds."""
+def waiting_pairs(orders: DataFrame, lines: DataFrame, ttl_seconds: int | None = DEFAULT_TTL_SECONDS) -> DataFrame:
+    """The same join for stored orders and lines, whose ``arrival`` is in microseconds; without
+    ``ttl_seconds`` however far apart they arrived."""
     o = orders.drop("slot").withColumnRenamed("arrival", "order_arrival")
     ln = lines.drop("slot").withColumnRenamed("arrival", "line_arrival")
-    return o.join(ln, "order_id").where(F.abs(F.col("order_arrival") - F.col("line_arrival")) <= ttl_seconds * 1_000_000)
+    pairs = o.join(ln, "order_id")
+    return pairs if ttl_seconds is None else pairs.where(F.abs(F.col("order_arrival") - F.col("line_arrival")) <= ttl_seconds * 1_000_000)
+
+
+def product_sales_daily(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(day, sku_id, lines, units, amount)`` of orders and lines with equal order ids, however far
+    apart they arrived.  A line without a readable number of units counts as a line only, and one
+    without a readable price adds no amount."""
+    units = F.when(F.col("sku_num").rlike(r"^[0-9]+\z"), F.col("sku_num").try_cast("bigint"))
+    sold = lines.where(F.col("sku_id").isNotNull()).select("order_id", "sku_id", units.alias("units"), plain_decimal(F.col("order_price")).alias("price"))
+    days = orders.where(F.col("create_date").isNotNull()).select(F.col("id").alias("order_id"), F.col("create_date").alias("day"))
+    return sold.join(days, "order_id").groupBy("day", "sku_id").agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum(F.col("price") * F.col("units")), F.lit(0)).cast(SUM_AMOUNT).alias("amount"))
 
 
 def enrich_users(pairs: DataFrame, users: DataFrame) -> DataFrame:

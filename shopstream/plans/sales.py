@@ -52,6 +52,23 @@ def sale_detail(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF)
     return sales.sale_detail(sales.enrich_users(pairs, user_dimension_scan(spark, data_dir)), as_of)
 
 
+def merged_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged user dimension with ids as text, as orders name accounts."""
+    return user_dimension_merge(spark, data_dir).withColumn("user_id", F.col("id").cast("string"))
+
+
+def merged_user_sale_detail(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Sale details with the users as they are after all changes, so accounts that were created since
+    the snapshot keep their sales."""
+    pairs = sales.order_line_interval_join(order_table(spark, data_dir), latest_lines(spark, data_dir))
+    return sales.sale_detail(sales.enrich_users(pairs, merged_users(spark, data_dir)), as_of)
+
+
+def product_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines, units and amount per product and day."""
+    return sales.product_sales_daily(order_table(spark, data_dir), latest_lines(spark, data_dir))
+
+
 def _join_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     small = user_dimension_scan(spark, data_dir).select("user_id", "user_level")
     large = order_table(spark, data_dir).select("user_id", F.col("id").alias("order_id"))
@@ -354,6 +371,20 @@ FROM ids LEFT JOIN user_info u USING (id) LEFT JOIN per_id d USING (id) LEFT JOI
 WHERE d.last_delete IS NULL OR (d.last_insert IS NOT NULL AND d.last_insert > d.last_delete)"""
 
 
+MERGED_USER_SALE_DETAIL_SQL = "WITH " + SALE_DETAIL_CTE.replace("FROM user_info)", "FROM (" + USER_DIMENSION_MERGE_SQL + "))") + """
+SELECT * EXCLUDE (birthday) FROM sale"""
+
+PRODUCT_SALES_DAILY_SQL = "WITH " + SALE_DETAIL_CTE + """,
+sold AS (
+  SELECT o.create_date AS day, l.sku_id,
+         CASE WHEN regexp_full_match(l.sku_num, '[0-9]+') THEN TRY_CAST(l.sku_num AS BIGINT) END AS units,
+         CASE WHEN regexp_full_match(l.order_price, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(l.order_price AS DECIMAL(18,2)) END AS price
+  FROM latest_lines l JOIN order_table o ON o.id = l.order_id
+)
+SELECT day, sku_id, count(*) AS lines, CAST(coalesce(sum(units), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(28,2)) * CAST(units AS DECIMAL(10,0))), 0) AS DECIMAL(38,2)) AS amount
+FROM sold WHERE day IS NOT NULL AND sku_id IS NOT NULL GROUP BY day, sku_id"""
+
 SALE_REPORT_REQUESTS_SQL = "WITH " + SALE_DETAIL_CTE + """,
 req AS (
   SELECT req_id, """ + strict_date_sql("date_param") + """ AS d, keyword, startpage AS page, size

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.dates import check_date
-from shopstream.operators import activity, logs, orders
+from shopstream.operators import activity, logs, orders, sales
+from shopstream.operators.users import DEFAULT_AS_OF
 from shopstream.streaming import jobs
 from shopstream.streaming.stored import RUN, StoredTable
 
@@ -71,6 +72,29 @@ def load_backlog(spark: SparkSession, root: str, app_logs: DataFrame, db_changes
     return joined.where("dau_before != dau_after or order_amount_before != order_amount_after")
 
 
+def repair_sales(spark: SparkSession, root: str, accounts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Add the sales that the sale-detail job lost because line and order arrived too far apart or the
+    account was not known yet, and say of every order line what became of it.
+
+    Returns ``(order_detail_id, order_id, outcome, dt, user_gender, user_age, user_level)``.  ``outcome``
+    is ``stored`` (the table held the line), ``repaired``, ``no_order`` or ``unknown_user``.  Stored rows
+    stay as they are, so a second repair adds nothing.  ``accounts`` are users with their id as text in
+    ``user_id``.  Only what the job keeps is read, never the change stream.  Stop the job first, and give
+    it a later ``run`` afterwards."""
+    order_side, line_side = jobs.sale_sides(root)
+    placed, lines, table = order_side.read(spark), line_side.read(spark), jobs.sale_stored_table(root)
+    before = table.last_batch(spark)
+    batch = (before // RUN + 1) * RUN
+    held = jobs.sale_stream_table(spark, root, as_of=before)
+    missing = lines.join(held.select("order_detail_id"), "order_detail_id", "left_anti")
+    table.write_batch(jobs.sale_rows(sales.waiting_pairs(placed, missing, None), accounts, as_of), batch)
+    values = ("dt", "user_gender", "user_age", "user_level")
+    rows = [df.select("order_detail_id", *values, F.lit(outcome).alias("found")) for df, outcome in ((held, "stored"), (table.read_batch(spark, batch), "repaired"))]
+    known = placed.select("order_id", F.lit("unknown_user").alias("known"))
+    explained = lines.select("order_detail_id", "order_id").join(rows[0].unionByName(rows[1]), "order_detail_id", "left").join(known, "order_id", "left")
+    return explained.select("order_detail_id", "order_id", F.coalesce("found", "known", F.lit("no_order")).alias("outcome"), *values)
+
+
 def startups_since(spark: SparkSession, root: str, batch: int) -> DataFrame:
     """The table of active devices, with ``previous_ts``: the first start-up that it held for the
     device and day after ``batch``, null if none."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,6 +36,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "runs", job, uuid.uuid4().hex)
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint directory and read it back.  Later steps then
+    neither repeat the work nor depend on files of an executor that may be lost."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder, in whatever store Spark keeps it.  Callers pass only folders that they wrote
     themselves in the same run."""

@@ -232,6 +232,12 @@ def sale_stored_table(root: str) -> StoredTable:
     return StoredTable(os.path.join(root, "sale_detail"), SALE_TABLE, ("id",), _latest((*ORDER_VERSION, *LINE_VERSION)), "dt")
 
 
+def sale_rows(pairs: DataFrame, accounts: DataFrame, as_of: str) -> DataFrame:
+    """What the sale-detail table stores of paired orders and lines."""
+    detail = sales.sale_detail(sales.enrich_users(pairs, accounts), as_of, keep=(*ORDER_VERSION, *LINE_VERSION, "order_arrival", "line_arrival"))
+    return detail.withColumn("id", F.concat_ws("_", "order_id", "order_detail_id"))
+
+
 def _slot(arrival: Column) -> Column:
     return F.floor(arrival / (SLOT_SECONDS * 1_000_000))
 
@@ -276,9 +282,7 @@ def start_sale_detail_stream(change_stream: DataFrame, read_users: Callable[[],
         near_orders, near_lines = (side.read(spark, near) for side in sides)
         pairs = sales.waiting_pairs(near_orders.join(fresh[0].select("order_id").distinct(), "order_id", "left_semi"), near_lines, ttl_seconds).unionByName(
             sales.waiting_pairs(near_orders, near_lines.join(fresh[1].select("order_detail_id").distinct(), "order_detail_id", "left_semi"), ttl_seconds))
-        detail = sales.sale_detail(sales.enrich_users(pairs, users.user_dimension(read_users())), as_of,
-                                   keep=(*ORDER_VERSION, *LINE_VERSION, "order_arrival", "line_arrival"))
-        table.write_batch(detail.withColumn("id", F.concat_ws("_", "order_id", "order_detail_id")), number)
+        table.write_batch(sale_rows(pairs, users.user_dimension(read_users()), as_of), number)
         if (batch_id + 1) % compact_every == 0:
             for stored in (*sides, table):
                 stored.compact(spark, number)

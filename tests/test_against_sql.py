@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from shopstream.plans import alerts, dashboard, logs, orders, sales, streams
+from shopstream.plans import alerts, dashboard, logs, orders, repairs, sales, streams
 
 from oracle import diff, duckdb_rows
 
@@ -58,6 +58,12 @@ CASES = {
     "device_window_profile": (alerts.device_window_profile, alerts.DEVICE_WINDOW_PROFILE_SQL),
     "coupon_alerts": (alerts.coupon_alerts, alerts.COUPON_ALERTS_SQL),
     "alerts_per_minute": (alerts.alerts_per_minute, alerts.ALERTS_PER_MINUTE_SQL),
+    "alerts_daily_summary": (alerts.alerts_daily_summary, alerts.ALERTS_DAILY_SUMMARY_SQL),
+    "alert_account_orders": (alerts.alert_account_orders, alerts.ALERT_ACCOUNT_ORDERS_SQL),
+    "coupon_rings": (alerts.coupon_rings, alerts.COUPON_RINGS_SQL),
+    "merged_user_sale_detail": (sales.merged_user_sale_detail, sales.MERGED_USER_SALE_DETAIL_SQL),
+    "product_sales_daily": (sales.product_sales_daily, sales.PRODUCT_SALES_DAILY_SQL),
+    "sale_detail_repair": (repairs.sale_detail_repair, repairs.SALE_DETAIL_REPAIR_SQL),
     "alert_log": (alerts.alert_log, alerts.ALERT_LOG_SQL),
     "dashboard_requests_totals": (dashboard.dashboard_requests_totals, dashboard.DASHBOARD_REQUESTS_TOTALS_SQL),
     "dashboard_requests_hourly": (dashboard.dashboard_requests_hourly, dashboard.DASHBOARD_REQUESTS_HOURLY_SQL),

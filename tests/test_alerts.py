@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shopstream.operators import alerts, logs
+from shopstream.operators import alerts, followup, logs
 
 from helpers import app_logs
 
@@ -83,3 +83,10 @@ def test_profile_matches_brute_force(spark):
     assert got == expected
     alerting = {k for k, v in expected.items() if len(v[0]) >= 4 and not v[3]}
     assert {(r.mid, r.ts) for r in alerts.coupon_alerts(df).collect()} == alerting
+
+
+def test_rings_reach_over_shared_devices(spark):
+    rows = [("A", ["1", "2", "3", "4"], 5), ("B", ["4", "5", "6", "7"], 6), ("B", ["10", "5", "6", "7"], 7), ("C", ["8", "9", "a", "A"], 8)]
+    found = {tuple(r) for r in followup.coupon_rings(spark.createDataFrame(rows, "mid string, uids array<string>, ts long")).collect()}
+    assert found == {(u, "1", 8, 2, 3) for u in ("1", "2", "3", "4", "5", "6", "7", "10")} | {(u, "8", 4, 1, 1) for u in "89aA"}
+    assert followup.coupon_rings(spark.createDataFrame([], "mid string, uids array<string>, ts long")).collect() == []
