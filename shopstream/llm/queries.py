@@ -1,14 +1,14 @@
 """The operators applied to a folder of tables: ``documents``, ``labels``, ``benchmark``,
-``pages`` and ``embeddings``, each a Parquet file or folder.  Every query reads its whole table."""
+``pages``, ``embeddings`` and ``secret_findings``, each a Parquet file or folder.  Every query reads its whole table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.storage import run_folder
+from shopstream.storage import kept, run_folder
 
-from . import collocations, decontamination, language_model, licenses, near_duplicates, neighbours, pages, periodic_runs, pieces, secret_scan, token_files, toxicity
+from . import collocations, decontamination, language_model, licenses, near_duplicates, neighbours, pages, periodic_runs, pieces, secret_review, secret_scan, token_files, toxicity
 from . import quality as text_quality
 
 
@@ -63,12 +63,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = F.col("secrets")
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     count = lambda kind: F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text")).select(
+    model = secret_scan.fit(_table(spark, folder, "secret_findings"))
+    return secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"), model).select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(F.filter(found, lambda s: s["kind"] != "other")).cast("binary"), 256).alias("base_sha256"), listed(found).alias("spans"),
     )
 
 
+def reviewed_secrets(spark: SparkSession, folder: str, threshold: float = 0.5, report_path: str | None = None) -> DataFrame:
+    """The secrets that the network adds to those found by rules.  Their precision and recall by the
+    reviewers' verdicts are written to ``report_path``."""
+    reviewed = kept(secret_review.review_findings(_table(spark, folder, "secret_findings"), threshold), "secret_review")
+    secret_review.added_quality(reviewed).write.parquet(report_path or run_folder(spark, "secret_review_report"))
+    return reviewed
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=2, percent=80)

@@ -5,14 +5,16 @@ characters that mixes digits with letters is a candidate.  A convolutional netwo
 reads each candidate with the characters around it and adds those that it holds for a secret.
 It also scores what the rules found, for reviewers to sort by.
 
-The network learns from labelled findings.  A deployment passes its own; without them it learns
-from generated ones: keys drawn at random against names, addresses, numbers and words.  Its
+The network learns from labelled findings (``fit``); without them it learns from generated ones:
+keys drawn at random against names, addresses, numbers and words.  Its
 threshold is set on findings it didn't train on, at the highest value that keeps a set recall.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
+import pickle
 import re
 import string
 from collections.abc import Iterator, Sequence
@@ -32,9 +34,13 @@ _LONG_HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _MIXED = re.compile(r"(?=[^0-9]*[0-9])[^A-Za-z]*[A-Za-z]")
 
-BEFORE, INSIDE = 16, 48
-LENGTH = BEFORE + INSIDE
+BEFORE, INSIDE, AFTER = 24, 48, 16
+LENGTH = BEFORE + INSIDE + AFTER
 WIDTH, FILTERS, REACH = 8, 24, 5
+#: Codes of characters: 0 for none, one for each of ASCII, and some that all others share.
+LETTERS, SHARED = 160, 64
+#: Where the network's readings of a row begin to touch the candidate, and what follows it.
+_PARTS = (0, BEFORE - REACH + 1, BEFORE + INSIDE - REACH + 1, LENGTH - REACH + 1)
 FOUND = "array<struct<kind: string, start: int, end: int, score: float>>"
 
 
@@ -61,17 +67,25 @@ def candidates(source: str) -> list[tuple[str, int, int]]:
     return found + others
 
 
-def _codes(source: str, spans: Sequence[tuple[str, int, int]]) -> np.ndarray:
-    """Characters before and inside each span (96: anything beyond ASCII, 0: none)."""
-    rows = np.zeros((len(spans), LENGTH), np.int64)
-    for row, (_, start, end) in zip(rows, spans):
-        # An assignment's value ends the span, so a long one is read from its end.
-        begin = max(start, end - INSIDE)
-        part = source[max(0, begin - BEFORE) : end]
-        values = np.frombuffer(part.encode("utf-32-le"), np.uint32).astype(np.int64) - 31
-        at = BEFORE - (begin - max(0, begin - BEFORE))
-        row[at : at + len(values)] = np.where((values < 1) | (values > 95), 96, values)
-    return rows
+def _letters(part: str) -> np.ndarray:
+    values = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64) - 31
+    return np.where((values >= 1) & (values <= 95), values, LETTERS - SHARED + values * 40503 % 65521 % SHARED)
+
+
+def _codes(source: str, spans: Sequence[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of each span and of its surroundings, and the span that each row belongs to.  A span
+    of more than ``INSIDE`` characters has several rows, so all of it is read."""
+    rows, owners = [], []
+    for owner, (_, start, end) in enumerate(spans):
+        before, after = _letters(source[max(0, start - BEFORE) : start]), _letters(source[end : end + AFTER])
+        for at in range(start, end, INSIDE):
+            row, inside = np.zeros(LENGTH, np.int64), _letters(source[at : min(end, at + INSIDE)])
+            row[BEFORE - len(before) : BEFORE] = before
+            row[BEFORE : BEFORE + len(inside)] = inside
+            row[BEFORE + INSIDE : BEFORE + INSIDE + len(after)] = after
+            rows.append(row)
+            owners.append(owner)
+    return np.array(rows, np.int64).reshape(-1, LENGTH), np.array(owners, np.int64)
 
 
 class Model(NamedTuple):
@@ -91,15 +105,23 @@ class Model(NamedTuple):
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(codes) + self.shift, -30, 30)))
 
+    def scores(self, source: str, spans: Sequence[tuple[str, int, int]]) -> np.ndarray:
+        """The score of each span: that of its most suspicious part."""
+        found = np.zeros(len(spans))
+        for i in range(0, len(spans), 512):
+            codes, owners = _codes(source, spans[i : i + 512])
+            for j in range(0, len(codes), 512):
+                np.maximum.at(found, i + owners[j : j + 512], self.probabilities(codes[j : j + 512]))
+        return found
+
 
 def _forward(codes: np.ndarray, p: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
     letters, filters, bias, out = p
     views = np.lib.stride_tricks.sliding_window_view(codes, REACH, axis=1)
     read = letters[views].reshape(*views.shape[:2], -1)
     active = np.maximum(read @ filters + bias, 0)
-    half = BEFORE - REACH + 1
-    at = np.stack([active[:, :half].argmax(axis=1), half + active[:, half:].argmax(axis=1)], axis=1)
-    mean = active[:, half:].mean(axis=1)
+    at = np.stack([a + active[:, a:b].argmax(axis=1) for a, b in itertools.pairwise(_PARTS)], axis=1)
+    mean = active[:, _PARTS[1] : _PARTS[2]].mean(axis=1)
     pooled = np.concatenate([np.take_along_axis(active, at, axis=1).reshape(len(codes), -1), mean], axis=1)
     return views, read, active, at, pooled, pooled @ out[:-1] + out[-1]
 
@@ -107,11 +129,11 @@ def _forward(codes: np.ndarray, p: Sequence[np.ndarray]) -> tuple[np.ndarray, ..
 def train(codes: np.ndarray, labels: np.ndarray, *, recall: float = 0.99, epochs: int = 6) -> Model:
     """Fit the network to labelled findings (1: secret) and set its threshold for the recall."""
     random = np.random.default_rng(17)
-    p = [random.standard_normal((97, WIDTH)) * 0.3, random.standard_normal((REACH * WIDTH, FILTERS)) / np.sqrt(REACH * WIDTH),
-         np.zeros(FILTERS), random.standard_normal(3 * FILTERS + 1) * 0.1]
+    p = [random.standard_normal((LETTERS, WIDTH)) * 0.3, random.standard_normal((REACH * WIDTH, FILTERS)) / np.sqrt(REACH * WIDTH),
+         np.zeros(FILTERS), random.standard_normal(4 * FILTERS + 1) * 0.1]
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in p]
     held = np.arange(len(codes)) % 4 == 3
-    use, count, half = np.flatnonzero(~held), 0, BEFORE - REACH + 1
+    use, count = np.flatnonzero(~held), 0
     for _ in range(epochs):
         random.shuffle(use)
         for i in range(0, len(use), 64):
@@ -120,8 +142,8 @@ def train(codes: np.ndarray, labels: np.ndarray, *, recall: float = 0.99, epochs
             error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[own]) / len(own)
             back = error[:, None] * p[3][:-1]
             d_active = np.zeros_like(active)
-            np.put_along_axis(d_active, at, back[:, : 2 * FILTERS].reshape(len(own), 2, FILTERS), axis=1)
-            d_active[:, half:] += back[:, None, 2 * FILTERS :] / (active.shape[1] - half)
+            np.put_along_axis(d_active, at, back[:, : 3 * FILTERS].reshape(len(own), 3, FILTERS), axis=1)
+            d_active[:, _PARTS[1] : _PARTS[2]] += back[:, None, 3 * FILTERS :] / (_PARTS[2] - _PARTS[1])
             d_active *= active > 0
             d_letters = np.zeros_like(p[0])
             np.add.at(d_letters, views, (d_active @ p[1].T).reshape(*views.shape, WIDTH))
@@ -158,12 +180,45 @@ def generated_findings(count: int = 6000, seed: int = 41) -> tuple[np.ndarray, n
         made = (secrets, others)[i % 2]
         body = made[random.integers(len(made))](int(random.integers(16, 44)))
         lead = " ".join(word() for _ in range(3)) + " " + before[random.integers(len(before))]
-        codes.append(_codes(lead + body, [("other", len(lead), len(lead) + len(body))])[0])
+        codes.append(_codes(lead + body, [("other", len(lead), len(lead) + len(body))])[0][0])
         labels.append(1 - i % 2)
     order = random.permutation(count)
     return np.stack(codes)[order], np.array(labels, float)[order]
 
 
+#: At most this many labelled findings train one network.
+TRAINING_FINDINGS = 12_000
+
+
+def train_on(findings: Sequence[dict]) -> Model:
+    """A network for findings with ``line, start, length, is_secret``.  Some generated ones are added, so
+    that it also knows keys and names of kinds that nobody has labelled."""
+    codes, labels = generated_findings(1000)
+    parts, known = [codes], [labels]
+    for f in findings:
+        parts.append(_codes(f["line"], [("other", f["start"], f["start"] + f["length"])])[0])
+        known.append(np.full(len(parts[-1]), float(f["is_secret"])))
+    codes, labels = np.concatenate(parts), np.concatenate(known)
+    order = np.random.default_rng(5).permutation(len(codes))
+    return train(codes[order], labels[order])
+
+
+def fit(findings: DataFrame, max_rows: int = TRAINING_FINDINGS) -> Model:
+    """Train on reviewed findings: ``line``, ``start`` and ``length`` of the candidate in code points, and
+    ``is_secret``; rows without a verdict are left out.  At most ``max_rows`` take part, chosen by a hash,
+    and training runs in one task."""
+    reviewed = findings.select("line", "start", "length", "is_secret").dropna()
+    chosen = reviewed.orderBy(F.xxhash64("line", "start", "length"), "is_secret").limit(max_rows)
+    found = chosen.repartition(1).mapInArrow(_trained, "model binary").first()
+    return pickle.loads(found["model"]) if found else default_model()
+
+
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda r: tuple(r.values()))
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train_on(rows))], pa.binary())], ["model"])
+
+
 @functools.lru_cache(maxsize=1)
 def default_model() -> Model:
     """The network trained on generated findings."""
@@ -192,7 +247,7 @@ def secrets(source: str, model: Model) -> list[dict]:
     spans = candidates(source)
     if not spans:
         return []
-    scores = np.concatenate([model.probabilities(_codes(source, spans[i : i + 512])) for i in range(0, len(spans), 512)])
+    scores = model.scores(source, spans)
     kinds = [*RULES, "other"]
     found = [(start, kinds.index(kind), end, score) for (kind, start, end), score in zip(spans, scores.tolist()) if kind != "other" or score >= model.threshold]
     return [{"kind": kinds[k], "start": start, "end": end, "score": score} for start, k, end, score in sorted(found)]

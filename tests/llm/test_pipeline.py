@@ -21,6 +21,8 @@ def small_corpus(spark, folder):
     labels = [(k, 1, int(k % 3 == 0)) for k in range(120)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    findings = [("pwd q8ZrT2vLw9XkB4nM", 4, 16, True), ("commit 5f2a9c01d7e3b846", 7, 16, False)]
+    spark.createDataFrame(findings, "line string, start int, length int, is_secret boolean").write.parquet(f"{folder}/secret_findings.parquet")
     return dict(rows), long
 
 
