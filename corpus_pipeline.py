@@ -46,8 +46,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets by their kind; the number of characters follows."""
-    masked = secret_scan.redact_secrets(docs)
+    """Replace secrets by their kind; the number of characters follows.  Reviewed findings teach what a
+    secret looks like."""
+    masked = secret_scan.redact_secrets(docs, secret_scan.fit(spark.read.parquet(f"{folder}/secret_findings.parquet")))
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
