@@ -5,8 +5,8 @@ A shard holds the raw little-endian ids of its documents one after another, and
 distinct keys to places in them.  Documents with the same key stand next to each other, and those
 without a key come first, in shards of their own.  The index is a minimal perfect hash: each level marks the bits that
 exactly one remaining key falls on, and the number of marked bits before a key's own bit is its
-slot.  A slot holds the key's fingerprint, which turns away keys that the shard doesn't have,
-and the key's number, by which the shard finds its documents.  Spark writes and reads the folder, so it can lie on any file
+slot.  A slot holds the key's fingerprint, which no other key has and which turns away keys that
+the shard doesn't have, and the key's number, by which the shard finds its documents.  Spark writes and reads the folder, so it can lie on any file
 system that Spark knows.
 """
 
@@ -64,11 +64,10 @@ class KeyIndex(NamedTuple):
             left = left[~own]
         slots = np.concatenate([*order, np.zeros(0, np.int64)]).astype(np.uint32)
         bits = np.packbits(np.concatenate([*marked, np.zeros(0, bool)]), bitorder="little").view(np.uint64)
-        return cls(np.array(levels, np.int32), bits, slots, _spread(keys[slots], 99).astype(np.uint16))
+        return cls(np.array(levels, np.int32), bits, slots, _spread(keys[slots], 99))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each key, or -1.  A key that isn't in the set passes for one with a
-        probability of 1 in 65,536, so callers compare keys where that matters."""
+        """The value of each key, or -1 for those that aren't in the set."""
         before = np.concatenate([[0], np.cumsum(np.bitwise_count(self.bits), dtype=np.int64)])
         found, left, start = np.full(len(keys), -1, np.int64), np.arange(len(keys)), 0
         for level, size in enumerate(self.level_bits.tolist()):
@@ -79,7 +78,7 @@ class KeyIndex(NamedTuple):
             found[left[hit]] = rank[hit]
             left, start = left[~hit], start + size
         known = found >= 0
-        known[known] = self.fingerprints[found[known]] == _spread(keys[known], 99).astype(np.uint16)
+        known[known] = self.fingerprints[found[known]] == _spread(keys[known], 99)
         return np.where(known, self.slots[np.where(known, found, 0)].astype(np.int64) if len(self.slots) else -1, -1)
 
 
@@ -104,7 +103,7 @@ def shard_ids(shard: dict, keys: np.ndarray) -> Iterator[tuple[int | None, int,
     if shard["first_key"] is None:
         found = [(None, 0, len(ends))]
     else:
-        index = KeyIndex(np.array(shard["level_bits"], np.int32), *(np.frombuffer(shard[k], t) for k, t in (("bits", np.uint64), ("slots", np.uint32), ("fingerprints", np.uint16))))
+        index = KeyIndex(np.array(shard["level_bits"], np.int32), *(np.frombuffer(shard[k], t) for k, t in (("bits", np.uint64), ("slots", np.uint32), ("fingerprints", np.uint64))))
         firsts = np.frombuffer(shard["firsts"], "<u4").tolist()
         found = [(key, firsts[n], firsts[n + 1]) for key, n in zip(keys.tolist(), index.find(keys).tolist()) if n >= 0]
     for key, first, last in found:
