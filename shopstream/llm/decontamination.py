@@ -18,12 +18,14 @@ at a time, and what remains on the whole item.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,8 @@ PART = 31
 SPARE = 1
 #: Characters of benchmark text that one pass over the documents compares with.
 PASS_CHARS = 4_000_000
+#: Characters of scripts that put no spaces between words.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 _TABLE_BITS = 20
 _WALKS, _PAIRS = 1 << 14, 1 << 13
 
@@ -231,6 +235,7 @@ def choose_settings(items: Sequence[str], stride: int, percent: int) -> Settings
                 return Settings(stride, sampled, r + 1)
             if r == 2 and share < 0.6:
                 break
+    warnings.warn(f"benchmark items of some {len(chosen[0])} characters: edited copies may be found less often than {RECALL:.0%}")
     return Settings(stride, 1, REPETITIONS)
 
 
@@ -268,10 +273,11 @@ def best_stretch(item: str, passage: str) -> tuple[int, int, int]:
 
 
 def plain_items(items: Sequence[tuple[int, str]]) -> list[tuple[int, str]]:
-    """Items in lower case with plain spacing, without those of fewer than three words."""
+    """Items in lower case with plain spacing, without those of fewer than three words.  Where a script
+    puts no spaces between words, three characters count as one."""
     lowered = pc.utf8_lower(pa.array([t or "" for _, t in items], pa.string())).to_pylist()
     plain = [(i, b" ".join(t.encode().split()).decode()) for (i, _), t in zip(items, lowered)]
-    return [(i, t) for i, t in plain if t.count(" ") >= 2]
+    return [(i, t) for i, t in plain if t.count(" ") + len(_UNSPACED.findall(t)) // 3 >= 2]
 
 
 def plain_letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -339,7 +345,8 @@ def benchmark_matches(
 
     Returns ``id_column, item_id, start, end`` (word positions in the document, end exclusive),
     ``distance`` and ``similarity``: one row for each stretch and item, so a clean document has
-    none.  Items of fewer than three words, null and empty texts match nothing.  Repeated items
+    none.  Items of fewer than three words (in a script without spaces: six
+    characters), null and empty texts match nothing.  Repeated items
     each get their rows.  The benchmark is read in passes of at most ``PASS_CHARS`` characters
     (or one item), each compared with all documents; its size has no other limit.
     """

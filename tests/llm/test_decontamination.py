@@ -51,3 +51,33 @@ def test_edited_items_are_found(spark):
     for kind in edits:
         own = [i for i, k in enumerate(kinds) if k == kind]
         assert len(named & set(own)) >= 0.97 * len(own), kind
+
+
+def test_items_without_spaces(spark):
+    rng = random.Random(3)
+    text = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    long, short, tiny = text(40), text(8), text(4)
+    edited = long[:10] + "x" + long[11:25] + long[27:]
+    docs = [(1, text(300) + long + text(300)), (2, text(50) + edited), (3, short + text(20)), (4, text(500)), (5, text(9) + tiny)]
+    items = [(1, long), (2, short), (3, tiny)]
+    found = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(1, 1, 0), (2, 1, 3), (3, 2, 0)}
+
+
+def by_hand(wanted, letters):
+    """Least edit distance of the item to any stretch, one cell of the table after the other."""
+    row = [0] * (len(letters) + 1)
+    for i, a in enumerate(wanted, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(letters, 1):
+            last, row[j] = row[j], min(last + (a != b), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_distances_by_hand():
+    rng = random.Random(4)
+    for _ in range(300):
+        wanted, passage = ("".join(rng.choices("abc ", k=rng.randint(1, n))) for n in (70, 90))
+        distance, start, end = decontamination.best_stretch(wanted, passage)
+        assert distance == by_hand(wanted, passage)
+        assert distance == by_hand(wanted, passage[start:end])
