@@ -5,17 +5,16 @@ coupons on it and no event in the window viewed an item.  Windows are
 ``[start, start + 300 s)`` with ``start`` a multiple of the 6 s slide, so every
 event lies in 50 windows.
 
-Rather than copy every event into its 50 windows, events are first aggregated into
-6-second panes per device (map-side partial aggregation, so a busy kiosk device
-costs one partial row per task and pane).  A window is then the union of its 50
-panes, and windows are keyed by ``(device, window)``, so even the busiest device's
-windows spread over all tasks.  Alerts are found first, by a sweep over claims and
-clicks, and evidence is gathered for them only.
+Rather than copy every event into its 50 windows, events are gathered by device and
+stretch: as many successive windows as one window has slides.  An event lies in the
+windows of at most two stretches, so at most two copies are shuffled, and even the
+busiest device's stretches spread over all tasks.  The task that holds a stretch then
+derives its windows one by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_MS = 300_000
@@ -32,43 +31,45 @@ def _panes_per_window(window_ms: int, slide_ms: int) -> int:
     return window_ms // slide_ms
 
 
-def pane_summary(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Per ``(mid, pane)``: coupon accounts, coupon items, the events (as
-    ``(ts, eventId, log_seq)`` so redelivered copies collapse) and a click flag."""
-    is_coupon = F.col("eventId") == COUPON
-    aggs = [
-        F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
-        F.coalesce(F.bool_or(F.col("eventId") == CLICK), F.lit(False)).alias("clicked"),
-        F.collect_set(F.when(is_coupon, F.col("itemId"))).alias("items"),
+def _gathered(events: DataFrame, n: int, slide_ms: int, *more: Column) -> DataFrame:
+    """Per ``(mid, stretch)``, where stretch ``s`` has the windows ``s * n`` to ``s * n + n - 1``, counted
+    in slides since the epoch: all that these windows hold.  ``panes`` and ``clicks`` are slides with an
+    event and with a click, ``uids`` and ``items`` the accounts and items of claims by slide, and ``evs``
+    the events as ``(ts, eventId, log_seq)``, so redelivered copies collapse."""
+    pane = F.floor(F.col("ts") / F.lit(slide_ms))
+    copies = events.where(F.col("mid").isNotNull()).withColumn("pane", pane).withColumn(
+        "stretch", F.explode(F.sequence(F.floor((F.col("pane") - (n - 1)) / n), F.floor(F.col("pane") / n))))
+    claimed = lambda name: F.collect_set(F.when(
+        (F.col("eventId") == COUPON) & F.col(name).isNotNull(), F.struct("pane", F.col(name).alias("value"))))
+    return copies.groupBy("mid", "stretch").agg(
+        F.collect_set("pane").alias("panes"),
+        F.collect_set(F.when(F.col("eventId") == CLICK, F.col("pane"))).alias("clicks"),
+        claimed("uid").alias("uids"), claimed("itemId").alias("items"),
         F.collect_set(F.when(F.col("eventId").isNotNull(), F.struct("ts", "eventId", "log_seq"))).alias("evs"),
-    ]
-    return events.where(F.col("mid").isNotNull()).groupBy(
-        "mid", F.floor(F.col("ts") / F.lit(slide_ms)).alias("pane")
-    ).agg(*aggs)
+        *more,
+    )
 
 
-def _to_windows(panes: DataFrame, n: int) -> DataFrame:
-    """Each pane once per window that contains it: windows ``k`` with
-    ``k <= pane <= k + n - 1``, ``k`` counted in slides since the epoch."""
-    return panes.withColumn("k", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane"))))
+def _values(claims: str | Column) -> Column:
+    return F.array_distinct(F.transform(claims, lambda e: e["value"]))
 
 
-def _evidence(windows: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
-    grouped = windows.groupBy("mid", "k").agg(
-        F.flatten(F.collect_list("uids")).alias("uids"),
-        F.flatten(F.collect_list("items")).alias("items"),
-        F.flatten(F.collect_list("evs")).alias("evs"),
-        F.bool_or("clicked").alias("clicked"),
-    )
-    start_ms = F.col("k") * F.lit(slide_ms)
-    return grouped.select(
+def _windows(gathered: DataFrame, n: int, slide_ms: int, holding: str = "panes") -> DataFrame:
+    """The windows ``k`` of each stretch that hold one of the slides in ``holding``, with their evidence."""
+    k, start_ms = F.col("k"), F.col("k") * F.lit(slide_ms)
+    within = lambda pane: pane.between(k, k + (n - 1))
+    held = F.filter(F.sequence(F.col("stretch") * n, F.col("stretch") * n + (n - 1)),
+                    lambda first: F.exists(holding, lambda pane: pane.between(first, first + (n - 1))))
+    in_window = lambda name: F.filter(name, lambda e: within(e["pane"]))
+    events = F.filter("evs", lambda e: (e["ts"] >= start_ms) & (e["ts"] < start_ms + n * slide_ms))
+    return gathered.withColumn("evs", F.array_sort("evs")).withColumn("k", F.explode(held)).select(
         "mid",
         F.timestamp_millis(start_ms).alias("window_start"),
-        F.timestamp_millis(start_ms + window_ms).alias("window_end"),
-        F.array_sort(F.array_distinct("uids")).alias("uids"),
-        F.array_sort(F.array_distinct("items")).alias("itemIds"),
-        F.transform(F.array_sort("evs"), lambda e: e["eventId"]).alias("events"),
-        "clicked",
+        F.timestamp_millis(start_ms + n * slide_ms).alias("window_end"),
+        F.array_sort(_values(in_window("uids"))).alias("uids"),
+        F.array_sort(_values(in_window("items"))).alias("itemIds"),
+        F.transform(events, lambda e: e["eventId"]).alias("events"),
+        F.exists("clicks", within).alias("clicked"),
     )
 
 
@@ -76,7 +77,7 @@ def device_window_profile(events: DataFrame, window_ms: int = WINDOW_MS, slide_m
     """One row per ``(mid, window)`` holding an event: sorted distinct coupon accounts and
     items, every ``eventId`` ordered by ``(ts, eventId)``, and whether an item was viewed."""
     n = _panes_per_window(window_ms, slide_ms)
-    return _evidence(_to_windows(pane_summary(events, slide_ms), n), window_ms, slide_ms)
+    return _windows(_gathered(events, n, slide_ms), n, slide_ms)
 
 
 #: Windows of one device that are swept together; an hour's worth at the default slide.
@@ -115,14 +116,10 @@ def coupon_alerts(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
     """Windows with at least ``min_accounts`` coupon accounts and no click, with their
     evidence and ``ts``, the window end in epoch milliseconds.
 
-    The windows are found from claims and clicks alone and checkpointed.  Then only the events that
-    they hold are gathered as evidence."""
+    Only stretches with that many accounts are split into windows."""
     n = _panes_per_window(window_ms, slide_ms)
-    alerting = alerting_windows(events, min_accounts, window_ms, slide_ms).checkpoint(eager=True)
-    needed = alerting.select("mid", "k", F.explode(F.sequence(F.col("k"), F.col("k") + (n - 1))).alias("pane"))
-    held = events.withColumn("pane", F.floor(F.col("ts") / F.lit(slide_ms))).join(needed.select("mid", "pane").distinct(), ["mid", "pane"], "left_semi")
-    windows = needed.join(pane_summary(held, slide_ms), ["mid", "pane"])
-    return _evidence(windows, window_ms, slide_ms).select(
+    crowded = _gathered(events, n, slide_ms).where(F.size(_values("uids")) >= min_accounts)
+    return _windows(crowded, n, slide_ms).where((F.size("uids") >= min_accounts) & ~F.col("clicked")).select(
         "mid", "window_end", "uids", "itemIds", "events",
         F.unix_millis("window_end").alias("ts"),
     )

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators import alerts, followup, logs
 from shopstream.plans.logs import PARSED_LOGS_SQL, parsed_logs
 from shopstream.plans.orders import HEADERS_SQL, order_table
-from shopstream.storage import ensure_checkpoint_dir
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Copies of a message collapse inside the pane aggregation, so no separate dedup.
+    # Copies of a message collapse while events are gathered, so no separate dedup.
     return logs.event_rows(parsed_logs(spark, data_dir))
 
 
@@ -20,7 +19,6 @@ def device_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coupon_alerts(spark: SparkSession, data_dir: str, min_accounts: int = alerts.MIN_ACCOUNTS) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return alerts.coupon_alerts(_events(spark, data_dir), min_accounts)
 
 
