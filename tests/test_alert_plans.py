@@ -1,6 +1,7 @@
 """Alerts over a long span: what is shuffled and broadcast doesn't grow with the number of windows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.operators import alerts, logs
 
@@ -27,3 +28,10 @@ def test_alerts_broadcast_nothing(busy):
     assert "Broadcast" not in plan_of(found)
     # Starts of windows that hold four claims in a row: from minute -2 (excluded) to minute 56.
     assert found.count() == 40 * 580
+
+
+def test_an_event_is_shuffled_at_most_twice(busy):
+    """Copies are made for stretches of windows, not for each of the 50 windows that hold an event."""
+    gathered = alerts._gathered(busy, 50, alerts.SLIDE_MS)
+    held = gathered.agg(F.sum(F.size("evs"))).first()[0]
+    assert busy.count() <= held <= 2 * busy.count()
