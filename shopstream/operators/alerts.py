@@ -111,18 +111,31 @@ def alerting_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS, window
     return stretches.where((F.col("accounts") >= min_accounts) & (F.col("clicks") == 0)).select("mid", F.explode(F.sequence("k", F.col("next") - 1)).alias("k"))
 
 
+def _crowded_windows(gathered: DataFrame, min_accounts: int, n: int, slide_ms: int, holding: str = "panes") -> DataFrame:
+    """Windows with at least ``min_accounts`` coupon accounts.  Only stretches with that many are split."""
+    crowded = gathered.where(F.size(_values("uids")) >= min_accounts)
+    return _windows(crowded, n, slide_ms, holding).where(F.size("uids") >= min_accounts).withColumn("ts", F.unix_millis("window_end"))
+
+
 def coupon_alerts(events: DataFrame, min_accounts: int = MIN_ACCOUNTS,
                   window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Windows with at least ``min_accounts`` coupon accounts and no click, with their
-    evidence and ``ts``, the window end in epoch milliseconds.
+    evidence and ``ts``, the window end in epoch milliseconds."""
+    n = _panes_per_window(window_ms, slide_ms)
+    return _crowded_windows(_gathered(events, n, slide_ms), min_accounts, n, slide_ms).where(~F.col("clicked")).select(
+        "mid", "window_end", "uids", "itemIds", "events", "ts")
 
-    Only stretches with that many accounts are split into windows."""
+
+def changed_windows(new: DataFrame, earlier: DataFrame, min_accounts: int = MIN_ACCOUNTS,
+                    window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """The windows with at least ``min_accounts`` coupon accounts that hold a ``new`` event, as they are
+    with the ``earlier`` events.  ``alerting`` is false if an item was viewed; evidence is then left out."""
     n = _panes_per_window(window_ms, slide_ms)
-    crowded = _gathered(events, n, slide_ms).where(F.size(_values("uids")) >= min_accounts)
-    return _windows(crowded, n, slide_ms).where((F.size("uids") >= min_accounts) & ~F.col("clicked")).select(
-        "mid", "window_end", "uids", "itemIds", "events",
-        F.unix_millis("window_end").alias("ts"),
-    )
+    both = new.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
+    gathered = _gathered(both, n, slide_ms, F.collect_set(F.when(F.col("new"), F.col("pane"))).alias("changed"))
+    found = _crowded_windows(gathered.where(F.size("changed") > 0), min_accounts, n, slide_ms, "changed")
+    shown = [F.when(~F.col("clicked"), F.col(name)).alias(name) for name in ("uids", "itemIds", "events")]
+    return found.select("mid", "ts", "window_end", *shown, (~F.col("clicked")).alias("alerting"))
 
 
 def alerts_per_minute(alerts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from shopstream.functions import json as js
 from shopstream.functions.time import day_of
 from shopstream.schemas import (
-    B, DAU_TABLE, I, L, ORDER_FACTS, S, SALE_TABLE, STRINGS, T, WAITING_LINES, WAITING_ORDERS, struct_of,
+    B, CLAIM_EVENTS, DAU_TABLE, I, L, ORDER_FACTS, S, SALE_TABLE, STRINGS, T, WAITING_LINES, WAITING_ORDERS, struct_of,
 )
 from shopstream.sources import tables
 from shopstream.operators import activity, alerts, changes, logs, orders, sales, users
@@ -35,12 +35,6 @@ AVAILABLE_NOW = "available_now"
 COMPACT_EVERY = 200
 
 
-def _watermarked(df: DataFrame, time: str, lateness: str | None) -> DataFrame:
-    """Without a lateness nothing is dropped and state is kept for good.  With one, state older
-    than that is forgotten, and rows that come later are dropped."""
-    return df.withWatermark(time, lateness) if lateness else df
-
-
 def _start(df: DataFrame, root: str, name: str, process: Callable[[DataFrame, int], None],
            trigger: str, output_mode: str = "append") -> StreamingQuery:
     writer = (
@@ -307,42 +301,55 @@ def window_status_table(root: str) -> KeyedTable:
     return KeyedTable(os.path.join(root, "window_status"), ("mid", "ts"), (F.col("batch_id").desc(),))
 
 
+def alert_events_table(root: str) -> StoredTable:
+    """The events that alerts are found in, by slot of event time.  Copies of an event count once."""
+    return StoredTable(os.path.join(root, "alert_events"), CLAIM_EVENTS, tuple(CLAIM_EVENTS.names), (F.col("log_seq").asc(),), "slot")
+
+
+def _open_since(clock: AppendLog, spark: SparkSession, batch_id: int, lateness: str) -> int | None:
+    """Windows that end by this time (epoch milliseconds) are closed: ``lateness`` before the newest event
+    of all earlier batches."""
+    earlier = clock.read(spark, struct_of(("batch", L), ("newest", T))).where(F.col("batch") < batch_id)
+    return earlier.agg(F.unix_millis(F.max("newest") - F.expr(f"INTERVAL {lateness}"))).first()[0]
+
+
 def start_coupon_alert_stream(log_stream: DataFrame, root: str, trigger: str = DEFAULT_TRIGGER,
                               lateness: str | None = None, min_accounts: int = alerts.MIN_ACCOUNTS,
                               window_ms: int = alerts.WINDOW_MS, slide_ms: int = alerts.SLIDE_MS,
-                              parse: ParsedLogs = logs.parse_logs) -> StreamingQuery:
+                              parse: ParsedLogs = logs.parse_logs, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Coupon-abuse job on event time (the stamped receive time).
 
-    A sliding-window aggregation in update mode emits every window a micro-batch
-    changed, with its full profile so far.  Windows that reach ``min_accounts`` are
-    recorded per ``(mid, window end)``, the latest batch winning, so a late click can
-    still veto a window.  Alerts are read as the latest alerting window per device and
-    minute, and every alerting window also goes to an append-only alert log."""
-    events = _watermarked(logs.event_rows(parse(log_stream)).where(F.col("mid").isNotNull()).withColumn(
-        "event_time", F.timestamp_millis("ts")), "event_time", lateness)
-    is_coupon = F.col("eventId") == alerts.COUPON
-    prof = events.groupBy("mid", F.window("event_time", f"{window_ms // 1000} seconds",
-                                          f"{slide_ms // 1000} seconds")).agg(
-        F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
-        F.collect_set(F.when(is_coupon, F.col("itemId"))).alias("items"),
-        F.collect_set(F.when(F.col("eventId").isNotNull(), F.struct("ts", "eventId", "log_seq"))).alias("evs"),
-        F.coalesce(F.bool_or(F.col("eventId") == alerts.CLICK), F.lit(False)).alias("clicked"),
-    )
-    status = window_status_table(root)
-    alert_log = AppendLog(os.path.join(root, "alert_log"))
+    Events are stored once, in slots of event time, and nothing is held in memory.  A micro-batch reads
+    the slots around its events and derives the windows that it changes.  Windows that reach
+    ``min_accounts`` are recorded per ``(mid, window end)``, the latest batch winning, so a late click can
+    still veto a window.  Alerts are read as the latest alerting window per device and minute, and every
+    alerting window also goes to an append-only alert log.
+
+    Without a ``lateness`` no event is too late.  With one (``"10 minutes"``), windows that ended that long
+    before the newest event of earlier batches stay as they are."""
+    events, status = alert_events_table(root), window_status_table(root)
+    alert_log, clock = AppendLog(os.path.join(root, "alert_log")), AppendLog(os.path.join(root, "alert_clock"))
+    slot = lambda ts: F.floor(ts / (SLOT_SECONDS * 1000))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.size("uids") >= min_accounts).select(
-            "mid", F.unix_millis(F.col("window.end")).alias("ts"), F.col("window.end").alias("window_end"),
-            F.array_sort("uids").alias("uids"), F.array_sort("items").alias("itemIds"),
-            F.transform(F.array_sort("evs"), lambda e: e["eventId"]).alias("events"),
-            (~F.col("clicked")).alias("alerting"),
-        ).persist()
-        status.write_batch(rows, batch_id)
-        alert_log.write_batch(rows.where("alerting").select("mid", "ts", "uids", "itemIds", "events"), batch_id)
-        rows.unpersist()
+        spark = batch.sparkSession
+        rows = logs.event_rows(parse(batch)).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+        events.write_batch(rows.withColumn("slot", slot(F.col("ts")).cast("string")), batch_id)
+        new = events.read_batch(spark, batch_id)
+        reach = F.sequence(slot(F.col("ts") - window_ms), slot(F.col("ts") + window_ms))
+        near = {str(r.slot) for r in new.select(F.explode(reach).alias("slot")).distinct().collect()}
+        changed = alerts.changed_windows(new, events.read(spark, near, as_of=batch_id - 1), min_accounts, window_ms, slide_ms)
+        if lateness:
+            since = _open_since(clock, spark, batch_id, lateness)
+            changed = changed if since is None else changed.where(F.col("ts") > since)
+            clock.write_batch(new.agg(F.timestamp_millis(F.max("ts")).alias("newest")).select(F.lit(batch_id).cast("long").alias("batch"), "newest"), batch_id)
+        status.write_batch(changed, batch_id)
+        written = status.read_batch(spark, WINDOW_STATUS, batch_id)
+        alert_log.write_batch(written.where("alerting").select("mid", "ts", "uids", "itemIds", "events"), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            events.compact(spark, batch_id)
 
-    return _start(prof, root, "coupon_alert_stream", process, trigger, output_mode="update")
+    return _start(log_stream, root, "coupon_alert_stream", process, trigger)
 
 
 WINDOW_STATUS = struct_of(("mid", S), ("ts", L), ("window_end", T), ("uids", STRINGS), ("itemIds", STRINGS),

@@ -72,6 +72,11 @@ class KeyedTable:
             latest = latest.where(where)
         return latest
 
+    def read_batch(self, spark: SparkSession, schema: StructType, batch_id: int) -> DataFrame:
+        """The rows of one batch as written."""
+        full = StructType(schema.fields + [_batch_field()])
+        return read_parquet_or_empty(spark, full, self.path).where(F.col(BATCH_COL) == int(batch_id)).drop(BATCH_COL)
+
     def compact(self, spark: SparkSession, schema: StructType, new_path: str) -> "KeyedTable":
         """Rewrite to one row per key in a new folder (as batch 0) and return it."""
         target = KeyedTable(new_path, self.keys, self.order, self.partition_by)

@@ -147,6 +147,25 @@ def test_coupon_alert_stream_equals_batch(spark, split_dir):
     assert same(batch, jobs.stored_alerts_table(spark, root))
 
 
+def test_alerts_follow_late_events_and_hold_no_state(spark):
+    """Made-up claims of four accounts in the first batch; a late click in the third vetoes their windows."""
+    claims = [(i, i * 10, {"logType": "event", "mid": "d", "uid": f"u{i}", "eventId": "coupon", "itemId": 1}) for i in range(4)]
+    later = [(8, 7200, {"logType": "event", "mid": "e", "uid": "u1", "eventId": "search"})]
+    click = [(9, 15, {"logType": "event", "mid": "d", "uid": "u9", "eventId": "clickItem"})]
+    intake, found = tempfile.mkdtemp(prefix="late-"), {None: [], "10 minutes": []}
+    roots = {lateness: tempfile.mkdtemp(prefix="late-alerts-") for lateness in found}
+    for piece in (claims, later, click):
+        app_logs(spark, piece).coalesce(1).write.mode("append").parquet(intake)
+        for lateness, root in roots.items():
+            stream = tables.stream_table(spark, intake, tables.TABLE_SCHEMAS["app_logs"])
+            query = jobs.start_coupon_alert_stream(stream, root, jobs.AVAILABLE_NOW, lateness, compact_every=2)
+            query.awaitTermination()
+            assert not any(p.stateOperators for p in query.recentProgress)
+            found[lateness].append(jobs.stored_alerts_table(spark, root).count())
+    assert found == {None: [6, 6, 0], "10 minutes": [6, 6, 6]}
+    assert jobs.alert_log_table(spark, roots[None]).count() == 45
+
+
 def test_log_collect_route_equals_batch(spark, split_dir):
     root = tempfile.mkdtemp(prefix="collect-")
     run(jobs.start_log_collect_route, tables.stream_input(spark, split_dir, "app_logs", max_files_per_trigger=1),
