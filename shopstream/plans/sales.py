@@ -151,18 +151,19 @@ def sale_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged sale_detail request: match count, gender and age charts, and
     the ids of the requested page.
 
-    Identical requests are answered once: distinct ``(day, keyword, page, size)``
-    searches get a ``qkey``, are matched and ranked together in one set-based plan, and
-    the answers are joined back to every request that asked."""
+    Identical requests are answered once, and rows are matched and ranked once for each
+    ``qkey``: a day with a keyword's distinct tokens.  Searches that differ only in page, size
+    or spelling share it.  All are handled together in one set-based plan, and the answers
+    are joined back to every request that asked."""
     ensure_checkpoint_dir(spark)
     req = tables.dash_requests(spark, data_dir).where(F.col("endpoint") == "sale_detail").select(
         "req_id", strict_date(F.col("date_param")).cast("string").alias("dt"), "keyword",
         F.col("startpage").alias("page"), "size")
     valid = F.col("dt").isNotNull() & (F.col("page") >= 1) & (F.col("size") >= 1)
     searches = req.where(valid).select("dt", "keyword", "page", "size").distinct().withColumn(
-        "qkey", F.to_json(F.struct("dt", "keyword", "page", "size")))
+        "qkey", F.concat_ws(" ", "dt", F.array_sort(search.keyword_tokens(F.col("keyword")))))
     sd = day_sales(spark, data_dir, searches.select("dt").distinct())
-    scored = search.bm25_scores(sd, searches.select("qkey", "dt", "keyword"))
+    scored = search.bm25_scores(sd, searches.groupBy("qkey", "dt").agg(F.min("keyword").alias("keyword")))
     matched = scored.join(
         sd.select(*search.ROW_KEY, "user_gender", "user_age"), list(search.ROW_KEY))
     # Totals and age bands: one aggregation per search.
@@ -179,13 +180,14 @@ def sale_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                          x["value"].alias("value"))).alias("gender"))
     # Requested page: ranks are numbered without sending a whole search to one task.
     ranked = search.rank_scored(scored)
-    ranked = ranked.join(searches.select("qkey", "page", "size"), "qkey")
+    ranked = ranked.join(searches.select("qkey", "page", "size").distinct(), "qkey")
     lo, hi = search.page_bounds(F.col("page"), F.col("size"))
-    page = ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi)).groupBy("qkey").agg(
+    asked = ["qkey", "page", "size"]
+    page = ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi)).groupBy(*asked).agg(
         F.sort_array(F.collect_list(F.struct("rank", *search.ROW_KEY))).alias("_p"))
-    page = page.select("qkey", F.transform("_p", lambda x: F.struct(
+    page = page.select(*asked, F.transform("_p", lambda x: F.struct(
         x["order_id"].alias("order_id"), x["order_detail_id"].alias("order_detail_id"))).alias("detail_ids"))
-    answers = searches.join(counts, "qkey", "left").join(gender, "qkey", "left").join(page, "qkey", "left")
+    answers = searches.join(counts, "qkey", "left").join(gender, "qkey", "left").join(page, asked, "left")
     empty_gender = F.array().cast("array<struct<name:string,value:bigint>>")
     empty_ids = F.array().cast("array<struct<order_id:string,order_detail_id:string>>")
     out = req.join(answers, ["dt", "keyword", "page", "size"], "left")

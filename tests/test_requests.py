@@ -75,6 +75,21 @@ def test_sale_requests_match_single_searches(spark, data):
     sd.unpersist()
 
 
+def test_searches_that_differ_in_page_or_spelling_are_ranked_once(spark, data, monkeypatch):
+    """Made-up requests for the same products: two spellings, and pages of two sizes."""
+    from shopstream.operators import search
+
+    asked = [("lumo", 1, 1), ("LUMO", 2, 1), ("lumo lumo", 3, 1), ("Lumo", 1, 3)]
+    rows = [(i, "sale_detail", "2026-05-07", *a) for i, a in enumerate(asked)]
+    requests = spark.createDataFrame(rows, "req_id long, endpoint string, date_param string, keyword string, startpage int, size int")
+    monkeypatch.setattr(tables, "dash_requests", lambda *_: requests)
+    scored, score = [], search.bm25_scores
+    monkeypatch.setattr(search, "bm25_scores", lambda sold, searches: scored.append(searches.count()) or score(sold, searches))
+    first, second, third, whole = (r.detail_ids for r in sales.sale_report_requests(spark, data).orderBy("req_id").collect())
+    assert scored == [1]
+    assert len(whole) == 3 and first + second + third == whole
+
+
 def test_dau_approx_is_within_five_percent(spark, data):
     from shopstream.plans import logs
 
