@@ -5,11 +5,11 @@ coupons on it and no event in the window viewed an item.  Windows are
 ``[start, start + 300 s)`` with ``start`` a multiple of the 6 s slide, so every
 event lies in 50 windows.
 
-Rather than copy every event into its 50 windows, events are gathered by device and
-stretch: as many successive windows as one window has slides.  An event lies in the
-windows of at most two stretches, so at most two copies are shuffled, and even the
-busiest device's stretches spread over all tasks.  The task that holds a stretch then
-derives its windows one by one.
+Rather than copy every event into its 50 windows, events are dealt by device and block
+of windows, an hour's worth at the default slide.  Few events lie in the windows of two
+blocks, so most are shuffled once, as narrow rows, and even the busiest device's blocks
+spread over all tasks.  Within its task, a block is cut into stretches: as many successive
+windows as one window has slides.  The windows of a stretch are then derived one by one.
 """
 
 from __future__ import annotations
@@ -31,22 +31,39 @@ def _panes_per_window(window_ms: int, slide_ms: int) -> int:
     return window_ms // slide_ms
 
 
-def _gathered(events: DataFrame, n: int, slide_ms: int, *more: Column) -> DataFrame:
-    """Per ``(mid, stretch)``, where stretch ``s`` has the windows ``s * n`` to ``s * n + n - 1``, counted
-    in slides since the epoch: all that these windows hold.  ``panes`` and ``clicks`` are slides with an
-    event and with a click, ``uids`` and ``items`` the accounts and items of claims by slide, and ``evs``
-    the events as ``(ts, eventId, log_seq)``, so redelivered copies collapse."""
+#: Stretches of windows in a block.
+BLOCK = 12
+
+
+def _dealt(events: DataFrame, n: int, slide_ms: int) -> DataFrame:
+    """Events by device and block, with a copy for each block whose windows hold them.  Only claims keep
+    their account and item."""
     pane = F.floor(F.col("ts") / F.lit(slide_ms))
-    copies = events.where(F.col("mid").isNotNull()).withColumn("pane", pane).withColumn(
-        "stretch", F.explode(F.sequence(F.floor((F.col("pane") - (n - 1)) / n), F.floor(F.col("pane") / n))))
-    claimed = lambda name: F.collect_set(F.when(
-        (F.col("eventId") == COUPON) & F.col(name).isNotNull(), F.struct("pane", F.col(name).alias("value"))))
-    return copies.groupBy("mid", "stretch").agg(
-        F.collect_set("pane").alias("panes"),
-        F.collect_set(F.when(F.col("eventId") == CLICK, F.col("pane"))).alias("clicks"),
-        claimed("uid").alias("uids"), claimed("itemId").alias("items"),
-        F.collect_set(F.when(F.col("eventId").isNotNull(), F.struct("ts", "eventId", "log_seq"))).alias("evs"),
-        *more,
+    blocks = F.sequence(F.floor((pane - (n - 1)) / (n * BLOCK)), F.floor(pane / (n * BLOCK)))
+    claimed = lambda name: F.when(F.col("eventId") == COUPON, F.col(name))
+    rows = events.where(F.col("mid").isNotNull()).withColumns({"uid": claimed("uid"), "itemId": claimed("itemId")})
+    return rows.withColumn("block", F.explode(blocks)).repartition("mid", "block")
+
+
+def _gathered(events: DataFrame, n: int, slide_ms: int, new: Column | None = None) -> DataFrame:
+    """Per ``(mid, stretch)``, where stretch ``s`` has the windows ``s * n`` to ``s * n + n - 1``, counted
+    in slides since the epoch: all that these windows hold.  ``panes``, ``clicks`` and ``changed`` are
+    slides with an event, with a click and with a ``new`` event, ``uids`` and ``items`` the accounts and
+    items of claims by slide, and ``evs`` the events in order, where redelivered copies count once."""
+    event = F.struct("ts", "eventId", "log_seq", "uid", "itemId", "new")
+    blocks = _dealt(events.withColumn("new", F.lit(True) if new is None else new), n, slide_ms).groupBy("mid", "block").agg(F.array_sort(F.collect_set(event)).alias("block_evs"))
+    begin = F.col("stretch") * n * slide_ms
+    stretches = blocks.withColumn("stretch", F.explode(F.sequence(F.col("block") * BLOCK, F.col("block") * BLOCK + (BLOCK - 1)))).select(
+        "mid", "stretch", F.filter("block_evs", lambda e: (e["ts"] >= begin) & (e["ts"] < begin + (2 * n - 1) * slide_ms)).alias("held"))
+    pane = lambda e: F.floor(e["ts"] / F.lit(slide_ms))
+    panes = lambda kept: F.array_distinct(F.transform(F.filter("held", kept), pane))
+    claims = lambda name: F.transform(F.filter("held", lambda e: e[name].isNotNull()), lambda e: F.struct(pane(e).alias("pane"), e[name].alias("value")))
+    same = lambda e, before: e["ts"].eqNullSafe(before["ts"]) & e["eventId"].eqNullSafe(before["eventId"]) & e["log_seq"].eqNullSafe(before["log_seq"])
+    return stretches.where(F.size("held") > 0).select(
+        "mid", "stretch",
+        panes(lambda e: F.lit(True)).alias("panes"), panes(lambda e: e["eventId"] == CLICK).alias("clicks"), panes(lambda e: e["new"]).alias("changed"),
+        claims("uid").alias("uids"), claims("itemId").alias("items"),
+        F.filter("held", lambda e, i: e["eventId"].isNotNull() & ((i == 0) | ~same(e, F.get("held", i - 1)))).alias("evs"),
     )
 
 
@@ -62,7 +79,7 @@ def _windows(gathered: DataFrame, n: int, slide_ms: int, holding: str = "panes")
                     lambda first: F.exists(holding, lambda pane: pane.between(first, first + (n - 1))))
     in_window = lambda name: F.filter(name, lambda e: within(e["pane"]))
     events = F.filter("evs", lambda e: (e["ts"] >= start_ms) & (e["ts"] < start_ms + n * slide_ms))
-    return gathered.withColumn("evs", F.array_sort("evs")).withColumn("k", F.explode(held)).select(
+    return gathered.withColumn("k", F.explode(held)).select(
         "mid",
         F.timestamp_millis(start_ms).alias("window_start"),
         F.timestamp_millis(start_ms + n * slide_ms).alias("window_end"),
@@ -132,7 +149,7 @@ def changed_windows(new: DataFrame, earlier: DataFrame, min_accounts: int = MIN_
     with the ``earlier`` events.  ``alerting`` is false if an item was viewed; evidence is then left out."""
     n = _panes_per_window(window_ms, slide_ms)
     both = new.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
-    gathered = _gathered(both, n, slide_ms, F.collect_set(F.when(F.col("new"), F.col("pane"))).alias("changed"))
+    gathered = _gathered(both, n, slide_ms, F.col("new"))
     found = _crowded_windows(gathered.where(F.size("changed") > 0), min_accounts, n, slide_ms, "changed")
     shown = [F.when(~F.col("clicked"), F.col(name)).alias(name) for name in ("uids", "itemIds", "events")]
     return found.select("mid", "ts", "window_end", *shown, (~F.col("clicked")).alias("alerting"))

@@ -35,3 +35,10 @@ def test_an_event_is_shuffled_at_most_twice(busy):
     gathered = alerts._gathered(busy, 50, alerts.SLIDE_MS)
     held = gathered.agg(F.sum(F.size("evs"))).first()[0]
     assert busy.count() <= held <= 2 * busy.count()
+
+
+def test_most_events_are_shuffled_once(busy):
+    """Only events within a window's length of a block's start lie in the windows of two blocks."""
+    assert busy.count() <= alerts._dealt(busy, 50, alerts.SLIDE_MS).count() <= 1.1 * busy.count()
+    plan = plan_of(alerts.device_window_profile(busy)).split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
