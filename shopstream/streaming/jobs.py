@@ -67,6 +67,7 @@ def topic_read_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 ROUTED = struct_of(("log_seq", L), ("dt", S), ("value", S), ("topic", S))
+PUBLISHED = struct_of(*((f.name, f.dataType) for f in ROUTED.fields), ("batch_id", L))
 REJECTS = struct_of(("log_seq", L), ("reason", S), ("body", S))
 
 
@@ -80,19 +81,19 @@ def start_log_collect_route(log_stream: DataFrame, root: str, trigger: str = DEF
     rejects = AppendLog(os.path.join(root, "rejects"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = logs.parse_logs(seen.first_seen(batch, batch_id)).persist()
+        parsed = logs.parse_logs(seen.first_seen(batch, batch_id))
         stamped = parsed.where(F.col("obj").isNotNull()).select(
             "log_seq", "topic", day_of(F.col("ts")).alias("dt"),
             js.with_field(F.col("obj"), "ts", F.col("ts")).alias("value"),
-        ).persist()
+        )
         (stamped.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy("topic", "batch_id").parquet(topics))
-        write_text_batch(stamped.select("dt", "value"), archive, "dt", batch_id)
-        rejects.write_batch(
-            parsed.where(F.col("reason") == logs.UNPARSEABLE).select("log_seq", "reason", "body"), batch_id)
-        stamped.unpersist()
-        parsed.unpersist()
+        # The archive is copied from what was published, so no parsed log is held in memory or on a local disk.
+        published = read_parquet_or_empty(batch.sparkSession, PUBLISHED, topics).where(F.col("batch_id") == int(batch_id))
+        write_text_batch(published.select("dt", "value"), archive, "dt", batch_id)
+        unparseable = logs.parse_logs(batch).where(F.col("reason") == logs.UNPARSEABLE).select("log_seq", "recv_ts", "reason", "body")
+        rejects.write_batch(seen.unseen(unparseable, batch_id).select("log_seq", "reason", "body"), batch_id)
 
     return _start(log_stream, root, "log_collect_route", process, trigger)
 

@@ -33,8 +33,8 @@ def read_parquet_or_empty(spark: SparkSession, schema: StructType, path: str) ->
         return spark.createDataFrame([], schema)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet", **options) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
        .partitionBy(*partition_cols).format(fmt).save(path))
 
 
@@ -116,24 +116,31 @@ class SeenKeys:
     key: str
     time: str
 
-    def first_seen(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """One row for each key of the batch that no earlier batch had; remembers those keys."""
-        spark = df.sparkSession
-        rows = df.dropDuplicates([self.key]).withColumn("_day", F.to_date(self.time).cast("string"))
+    def _unseen(self, df: DataFrame, batch_id: int) -> DataFrame:
+        # Dealt by key first: copies are then found among few rows, not by sorting all that a task reads.
+        rows = df.repartition(self.key).dropDuplicates([self.key]).withColumn("_day", F.to_date(self.time).cast("string"))
         days = [r[0] for r in rows.select("_day").distinct().collect()]
         schema = StructType([df.schema[self.key], StructField("_day", StringType()), _batch_field()])
-        earlier = read_parquet_or_empty(spark, schema, self.path).where(F.col("_day").isin(days) & (F.col(BATCH_COL) < int(batch_id)))
+        earlier = read_parquet_or_empty(df.sparkSession, schema, self.path).where(F.col("_day").isin(days) & (F.col(BATCH_COL) < int(batch_id)))
+        return rows.join(earlier.select(self.key), self.key, "left_anti")
+
+    def unseen(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each key of ``df`` that no batch before ``batch_id`` had; remembers nothing."""
+        return self._unseen(df, batch_id).drop("_day").select(df.columns)
+
+    def first_seen(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each key of the batch that no earlier batch had; remembers those keys."""
         # Not cached: nobody could tell when the caller is done with it, and the comparison is cheap to repeat.
-        fresh = rows.join(earlier.select(self.key), self.key, "left_anti")
+        fresh = self._unseen(df, batch_id)
         _overwrite_partitions(fresh.select(self.key, "_day", F.lit(int(batch_id)).cast("long").alias(BATCH_COL)), self.path, ["_day", BATCH_COL])
         return fresh.drop("_day").select(df.columns)
 
 
 def write_text_batch(df: DataFrame, path: str, partition_by: str, batch_id: int) -> None:
-    """Write a one-column text frame as lines under ``partition_by`` and batch folders;
+    """Write a one-column text frame as compressed lines under ``partition_by`` and batch folders;
     replaying the batch rewrites the same folders."""
     _overwrite_partitions(df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long")),
-                          path, [partition_by, BATCH_COL], fmt="text")
+                          path, [partition_by, BATCH_COL], fmt="text", compression="gzip")
 
 
 def preview(df: DataFrame, n: int = 1000) -> None:

@@ -184,6 +184,19 @@ def test_log_collect_route_equals_batch(spark, split_dir):
     assert {r.reason for r in rejects.collect()} <= {"unparseable"}
 
 
+def test_log_archive_takes_less_room_than_its_lines(spark, tmp_path):
+    """Made-up clicks, one of them delivered twice, and a body that is cut off."""
+    click = {"logType": "event", "mid": "d1", "uid": "u1", "os": "android", "area": "x", "eventId": "clickItem", "itemId": 1}
+    rows = [*((i, i, click) for i in range(2000)), (7, 7, click), (5000, 9, '{"mid": "d')]
+    app_logs(spark, rows).coalesce(2).write.parquet(str(tmp_path / "app_logs.parquet"))
+    run(jobs.start_log_collect_route, tables.stream_input(spark, str(tmp_path), "app_logs"), str(tmp_path / "job"))
+    lines = [r.line for r in jobs.archive_table(spark, str(tmp_path / "job")).collect()]
+    assert len(lines) == 2000
+    files = [f for f in (tmp_path / "job" / "archive").rglob("part-*") if f.is_file()]
+    assert sum(f.stat().st_size for f in files) < sum(map(len, lines)) / 3
+    assert [tuple(r) for r in jobs.rejects_table(spark, str(tmp_path / "job")).collect()] == [(5000, "unparseable", '{"mid": "d')]
+
+
 def test_replayed_batches_change_nothing(spark):
     root = tempfile.mkdtemp(prefix="keyed-")
     table = KeyedTable(root, ("id",), (F.col("v").desc(),), "day")
