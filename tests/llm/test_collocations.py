@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from shopstream.llm import collocations
 
 
@@ -58,3 +60,17 @@ def test_large_counts_stay_exact(spark):
 def test_no_texts_have_no_phrases(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations.top_collocations(docs).collect() == []
+
+
+def test_word_places_take_little_room():
+    """Words are numbered from the most frequent one, so most numbers fit one or two bytes."""
+    rng = random.Random(9)
+    words = [f"w{int(rng.paretovariate(0.8))}" for _ in range(200_000)]
+    gathered = collocations._Gathered()
+    gathered.add(pa.array([" ".join(words)]))
+    codes, distinct, counts = gathered.block()
+    assert [distinct[i - 1].as_py() for i in codes[:-1].tolist()] == words and codes[-1] == 0
+    assert counts.tolist() == sorted(Counter(words).values(), reverse=True)
+    packed = collocations._packed(codes)
+    assert (collocations._unpacked(packed) == codes).all()
+    assert len(packed) < 0.7 * len(codes)
